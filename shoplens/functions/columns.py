@@ -129,3 +129,8 @@ def short_number_label(value: Column, plain_text: Column) -> Column:
     return (F.when(value >= 1_000_000, F.format_string("%.2fM", value / 1_000_000))
             .when(value >= 1_000, F.format_string("%.2fK", value / 1_000))
             .otherwise(plain_text))
+
+
+def quarter_of(ts: str | Column) -> Column:
+    """Quarter of the year, 1-4, years pooled."""
+    return F.quarter(col_(ts)).cast("int")

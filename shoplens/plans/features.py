@@ -45,14 +45,23 @@ def refund_totals(refunds: DataFrame) -> DataFrame:
 
 
 def orders360(orders: DataFrame, refunds: DataFrame, products: DataFrame,
-              sessions: DataFrame) -> DataFrame:
+              sessions: DataFrame, with_traffic: bool = True) -> DataFrame:
+    """One row per distinct order id.
+
+    ``with_traffic=False`` leaves out the session join (traffic columns are null)
+    for callers that only need money, product and refund columns.
+    """
     o = distinct_orders(orders, "user_id", "website_session_id", "created_at", "price_usd",
                         "cogs_usd", "items_purchased", "primary_product_id")
     names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
     traffic = distinct_sessions(sessions, *ORDER_TRAFFIC_ATTRIBUTES)
     with_refunds = o.join(refund_totals(refunds), "order_id", "left").join(
         names, o["primary_product_id"] == names["product_id"], "left")
-    joined = left_join_spread_nulls(with_refunds, traffic, "website_session_id")
+    if with_traffic:
+        joined = left_join_spread_nulls(with_refunds, traffic, "website_session_id")
+    else:
+        joined = with_refunds.select("*", *[F.lit(None).cast(traffic.schema[c].dataType).alias(c)
+                                            for c in ORDER_TRAFFIC_ATTRIBUTES])
     return joined.select(
         "order_id", "user_id", "website_session_id", F.col("created_at").alias("order_date"),
         "price_usd", "cogs_usd", "items_purchased",
@@ -139,6 +148,16 @@ def product360(products: DataFrame, items: DataFrame, refunds: DataFrame,
 
 # --- reference SQL (DuckDB) over the raw tables -----------------------------
 
+
+def with_views(sql: str, *views: str) -> str:
+    """Prefix ``sql`` with the feature tables it reads, as common table expressions."""
+    bodies = {"orders360": ORDERS360_SQL, "session360": SESSION360_SQL,
+              "product360": PRODUCT360_SQL}
+    if not views:
+        return sql
+    return "WITH " + ",\n".join(f"{v} AS ({bodies[v]})" for v in views) + "\n" + sql
+
+
 ORDERS360_SQL = """
 SELECT o.order_id, o.user_id, o.website_session_id, o.created_at AS order_date,
        o.price_usd, o.cogs_usd, o.items_purchased,

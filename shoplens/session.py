@@ -48,23 +48,24 @@ def create_session(master: str = "local[*]", app_name: str = "shoplens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``default`` only when none is set."""
+    """Return the session's shared folder for checkpoints and written tables.
+
+    Order: the context's checkpoint folder, ``spark.checkpoint.dir``, then
+    ``default`` (used by local runs), then the session's warehouse folder. The
+    chosen folder is also set as the context's checkpoint folder, so
+    ``DataFrame.checkpoint()`` writes there too.
+    """
     current = spark.sparkContext.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    folder = configured or default
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs")
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or default
+              or spark.conf.get("spark.sql.warehouse.dir"))
     spark.sparkContext.setCheckpointDir(folder)
-    if not configured:
-        spark.conf.set("spark.checkpoint.dir", folder)
     return spark.sparkContext.getCheckpointDir() or folder
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder, for written tables and stream state."""
+    """A path under the shared folder, for written tables and stream state."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "shoplens", *parts)
 

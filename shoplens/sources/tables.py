@@ -46,12 +46,15 @@ class ShopTables:
     def spark(self) -> SparkSession:
         return self.sessions.sparkSession
 
-    def orders360(self) -> DataFrame:
-        """One row per order with refund total, product name and session attributes."""
+    def orders360(self, with_traffic: bool = True) -> DataFrame:
+        """One row per order with refund total, product name and session attributes.
+
+        ``with_traffic=False`` skips the session join when no traffic column is read.
+        """
         if self.orders360_override is not None:
             return self.orders360_override
         from shoplens.plans.features import orders360
-        return orders360(self.orders, self.refunds, self.products, self.sessions)
+        return orders360(self.orders, self.refunds, self.products, self.sessions, with_traffic)
 
     def session360(self) -> DataFrame:
         """One row per stored session with pageview, duration, order and funnel facts."""
