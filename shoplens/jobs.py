@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (approx, conversion, engagement, filters, kpis, pages, products,
                             revenue, traffic)
-from shoplens.plans import features
+from shoplens.plans import features, reports
 from shoplens.session import input_tag, shared_path
-from shoplens.sources.sinks import write_table
-from shoplens.sources.tables import load_tables
+from shoplens.sources import csv_exports, quality
+from shoplens.sources.sinks import export_table, write_table
+from shoplens.sources.tables import load_tables, read_table
 
 
 def _out(spark: SparkSession, root: str, name: str) -> str:
@@ -343,3 +344,51 @@ def approx_users_by_month(spark, root):
 
 def approx_buyers_by_source(spark, root):
     return approx.approx_buyers_by_source(load_tables(spark, root))
+
+
+# --- sources, checks and exports ---------------------------------------------------
+
+def load_csv_order_exports(spark, root):
+    """Parse the CSV export lines; write parsed orders and the quarantine table."""
+    classified = csv_exports.classify_lines(read_table(spark, root, "csv_export_lines"))
+    write_table(csv_exports.rejected_lines(classified), _out(spark, root, "csv_export_rejects"))
+    return write_table(csv_exports.parsed_orders(classified), _out(spark, root, "csv_orders360"))
+
+
+def csv_export_rejects(spark, root):
+    classified = csv_exports.classify_lines(read_table(spark, root, "csv_export_lines"))
+    return csv_exports.rejected_lines(classified)
+
+
+def load_source_tables(spark, root):
+    return quality.load_source_tables(spark, root, _out(spark, root, "clean"))
+
+
+def source_quality_report(spark, root):
+    report = quality.quality_report(load_tables(spark, root))
+    return write_table(report, _out(spark, root, "source_quality_report"))
+
+
+def export_result_tables(spark, root):
+    """Export the channel matrix for display: a CSV folder and a rounded Parquet table."""
+    matrix = conversion.channel_kpi_matrix(load_tables(spark, root))
+    export_table(matrix, _out(spark, root, "exports/channel_kpi_matrix_csv"), fmt="csv")
+    return export_table(matrix, _out(spark, root, "exports/channel_kpi_matrix"))
+
+
+# --- reports ---------------------------------------------------------------------
+
+def ceo_report(spark, root):
+    return reports.ceo_report(load_tables(spark, root), _out(spark, root, "reports/ceo"))
+
+
+def marketing_report(spark, root):
+    return reports.marketing_report(load_tables(spark, root), _out(spark, root, "reports/marketing"))
+
+
+def website_report(spark, root):
+    return reports.website_report(load_tables(spark, root), _out(spark, root, "reports/website"))
+
+
+def investor_report(spark, root):
+    return reports.investor_report(load_tables(spark, root), _out(spark, root, "reports/investor"))

@@ -53,8 +53,10 @@ DEFAULT_ORDER_SEGMENT = OrderSegment(sources=("gsearch", "bsearch"), devices=("m
 
 
 def filter_orders(t: ShopTables, segment: OrderSegment) -> ShopTables:
-    """Bundle whose order table keeps only the segment; sessions, pageviews and refunds stay whole."""
-    return t.replace(orders360_override=t.orders360().where(segment.condition()))
+    """Bundle whose orders keep only the segment; sessions, pageviews and refunds stay whole."""
+    kept = t.orders360().where(segment.condition())
+    orders = t.orders.join(kept.select("order_id"), "order_id", "left_semi")
+    return t.replace(orders=orders, orders360_override=kept)
 
 
 def order_segment_filter(t: ShopTables, segment: OrderSegment = DEFAULT_ORDER_SEGMENT

@@ -48,20 +48,21 @@ def create_session(master: str = "local[*]", app_name: str = "shoplens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
-    """Return the session's shared folder for checkpoints and written tables.
+    """Return the session's shared folder for checkpoints, written tables and stream state.
 
-    Order: the context's checkpoint folder, ``spark.checkpoint.dir``, then
-    ``default`` (used by local runs), then the session's warehouse folder. The
-    chosen folder is also set as the context's checkpoint folder, so
-    ``DataFrame.checkpoint()`` writes there too.
+    Order: ``spark.checkpoint.dir``, then ``default`` (local runs set it), then
+    the session's warehouse folder. The folder name is stable across sessions,
+    so a restarted job finds its earlier state. The context's checkpoint folder
+    is pointed there too when it has none, so ``DataFrame.checkpoint()`` works.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = (spark.conf.get("spark.checkpoint.dir", None) or default
-              or spark.conf.get("spark.sql.warehouse.dir"))
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = default or spark.conf.get("spark.sql.warehouse.dir")
+        if default:
+            spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:

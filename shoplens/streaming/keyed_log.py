@@ -1,0 +1,54 @@
+"""A result table kept current by micro-batches: one partition per batch, latest row per key.
+
+Each micro-batch writes only the rows it changed, into its own partition
+``batch_id=N``. Writing a partition replaces it, so a batch that runs again
+after a failure or restart writes the same rows again and changes nothing. The
+current table is the latest row of every key over all partitions, which is a
+single aggregation keyed by the table key (``max_by`` merges map-side).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH_COLUMN = "batch_id"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the partition of ``batch_id`` under ``path`` with ``df``."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType,
+             before: int | None = None) -> DataFrame:
+    """All logged rows with their batch id; only batches below ``before`` when given."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if before is not None:
+        df = df.where(F.col(BATCH_COLUMN) < before)
+    return df
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """Current table: for each key, the row written by the latest batch."""
+    log = read_log(spark, path, schema, before)
+    others = [f.name for f in schema.fields if f.name not in keys]
+    if not others:
+        return log.select(*keys).distinct()
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
