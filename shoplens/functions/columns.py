@@ -119,11 +119,6 @@ def shorten(c: str | Column, width: int = 60) -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width), F.lit("..."))).otherwise(c)
 
 
-def page_key(c: str | Column) -> Column:
-    """URL compared ignoring letter case and one trailing slash."""
-    return F.lower(F.regexp_replace(col_(c), "/$", ""))
-
-
 def short_number_label(value: Column, plain_text: Column) -> Column:
     """Display label: x.xxM from a million, x.xxK from a thousand, else ``plain_text``."""
     return (F.when(value >= 1_000_000, F.format_string("%.2fM", value / 1_000_000))

@@ -10,21 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import page_key
-
 CHECKOUT_PAGES = ("/shipping", "/billing")
 CART_PAGE = "/cart"
 
 
+def page_in(url, pages: tuple[str, ...]):
+    """URL equal to one of ``pages`` ignoring letter case and one trailing slash.
+
+    Written as a plain IN over the lower-cased URL (each page with and without
+    its slash), which is cheaper per row than a regular expression.
+    """
+    variants = [v for p in pages for v in (p, p + "/")]
+    return F.lower(url).isin(*variants)
+
+
 def pageview_rollup(pageviews: DataFrame) -> DataFrame:
     """Per session id in pageviews: distinct pageviews, first and last view, checkout/cart visits."""
-    key = page_key("pageview_url")
+    url = F.col("pageview_url")
     return (pageviews.groupBy("website_session_id").agg(
         F.countDistinct("website_pageview_id").alias("total_pageviews"),
         F.min("created_at").alias("first_view_at"),
         F.max("created_at").alias("last_view_at"),
-        F.max(F.when(key.isin(*CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
-        F.max(F.when(key == CART_PAGE, 1).otherwise(0)).alias("saw_cart")))
+        F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
+        F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart")))
 
 
 def pageviews_per_session(pageviews: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.columns import minutes_between, page_key
-from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES
+from shoplens.functions.columns import minutes_between
+from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_in
 from shoplens.plans.features import SESSION_ATTRIBUTES, funnel_stage, orders360
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.streaming import keyed_log
@@ -167,12 +167,12 @@ def session360_table_path(folder: str) -> str:
 
 
 def _view_delta(new_views: DataFrame) -> DataFrame:
-    key = page_key("pageview_url")
+    url = F.col("pageview_url")
     return new_views.groupBy("website_session_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.min("created_at").alias("first_view_at"), F.max("created_at").alias("last_view_at"),
-        F.max(F.when(key.isin(*CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
-        F.max(F.when(key == CART_PAGE, 1).otherwise(0)).alias("saw_cart"))
+        F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
+        F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart"))
 
 
 def _add_views(old: DataFrame, delta: DataFrame) -> DataFrame:
