@@ -29,6 +29,6 @@ def approx_users_by_month(t: ShopTables, rsd: float = SKETCH_RSD) -> DataFrame:
 
 
 def approx_buyers_by_source(t: ShopTables, rsd: float = SKETCH_RSD) -> DataFrame:
-    return (t.orders360().where(F.col("utm_source").isNotNull()).groupBy("utm_source")
+    return (t.orders_traffic().where(F.col("utm_source").isNotNull()).groupBy("utm_source")
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_buyers"),
                  F.count(F.lit(1)).alias("orders")))

@@ -54,7 +54,7 @@ FROM s LEFT JOIN o USING (year_month)
 def conversion_by_month_product(t: ShopTables,
                                 products: Sequence[str] = DEFAULT_CONVERSION_PRODUCTS
                                 ) -> DataFrame:
-    o = t.orders360(with_traffic=False)
+    o = t.orders360(traffic=False, refunds=False)
     if not products:
         o = o.where(F.lit(False))
     converted = (o.where(F.col("product_name").isin(*products))
@@ -83,7 +83,7 @@ FROM c LEFT JOIN s USING (year_month)
 def _sessions_and_orders_by_label(t: ShopTables) -> DataFrame:
     sessions = (t.sessions.groupBy(others_label("utm_source").alias("source_label"))
                 .agg(F.countDistinct("website_session_id").alias("sessions")))
-    orders = (t.orders360().groupBy(others_label("utm_source").alias("source_label"))
+    orders = (t.orders_traffic().groupBy(others_label("utm_source").alias("source_label"))
               .agg(F.count(F.lit(1)).alias("orders")))
     return sessions.join(orders, "source_label", "full")
 
@@ -126,7 +126,7 @@ def _conversion_by_pair(t: ShopTables, second: str) -> DataFrame:
     sessions = (t.sessions.where(F.col("utm_source").isNotNull() & F.col(second).isNotNull())
                 .groupBy("utm_source", second)
                 .agg(F.countDistinct("website_session_id").alias("sessions")))
-    orders = (t.orders360().where(F.col("utm_source").isNotNull() & F.col(second).isNotNull())
+    orders = (t.orders_traffic().where(F.col("utm_source").isNotNull() & F.col(second).isNotNull())
               .groupBy("utm_source", second).agg(F.count(F.lit(1)).alias("orders")))
     n_orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     return (sessions.join(orders, ["utm_source", second], "left")
@@ -169,7 +169,7 @@ def channel_kpi_matrix(t: ShopTables, item_revenue: bool = False) -> DataFrame:
                    F.count(F.lit(1)).alias("total_sessions"),
                    F.countDistinct("user_id").alias("total_users"),
                    F.count("bounced").alias("bounce_sessions")))
-    orders = t.orders360().where(F.col("utm_source").isNotNull())
+    orders = t.orders_traffic().where(F.col("utm_source").isNotNull())
     order_side = orders.groupBy("utm_source").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price_usd").cast("decimal(18,2)").alias("revenue"),

@@ -37,36 +37,54 @@ ORDERS360_COLUMNS = ("order_id", "user_id", "website_session_id", "order_date",
 
 
 def refund_totals(refunds: DataFrame) -> DataFrame:
-    """Per order id: sum of non-null refund amounts over distinct refund ids."""
+    """Per order id: sum of non-null refund amounts over distinct refund ids.
+
+    Refunds are hash-partitioned by order once; the de-duplication (keyed by
+    order and refund id) and the sum (keyed by order) both run on that one
+    partitioning. An order has a handful of refunds, so no key is hot.
+    """
     return (refunds.select("order_item_refund_id", "order_id", "refund_amount_usd")
-            .dropDuplicates(["order_item_refund_id"])
+            .repartition("order_id")
+            .groupBy("order_id", "order_item_refund_id")
+            .agg(F.first("refund_amount_usd").alias("refund_amount_usd"))
             .groupBy("order_id")
             .agg(F.sum("refund_amount_usd").alias("refund_amount_usd")))
 
 
 def orders360(orders: DataFrame, refunds: DataFrame, products: DataFrame,
-              sessions: DataFrame, with_traffic: bool = True) -> DataFrame:
-    """One row per distinct order id.
+              sessions: DataFrame, with_traffic: bool = True, with_refunds: bool = True,
+              with_product: bool = True) -> DataFrame:
+    """One row per distinct order id, with the columns of ``ORDERS360_COLUMNS``.
 
-    ``with_traffic=False`` leaves out the session join (traffic columns are null)
-    for callers that only need money, product and refund columns.
+    The switches leave out joins whose columns a caller does not read (those
+    columns are then null): ``with_traffic`` the session attributes,
+    ``with_refunds`` the refund total, ``with_product`` the product name.
+    Catalyst cannot drop an unused left join by itself.
     """
     o = distinct_orders(orders, "user_id", "website_session_id", "created_at", "price_usd",
                         "cogs_usd", "items_purchased", "primary_product_id")
-    names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
+    if with_refunds:
+        o = o.join(refund_totals(refunds), "order_id", "left")
+    else:
+        o = o.withColumn("refund_amount_usd", F.lit(None).cast("decimal(28,2)"))
+    if with_product:
+        names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
+        o = o.join(names, o["primary_product_id"] == names["product_id"], "left")
+    else:
+        o = o.withColumn("product_name", F.lit(None).cast("string"))
     traffic = distinct_sessions(sessions, *ORDER_TRAFFIC_ATTRIBUTES)
-    with_refunds = o.join(refund_totals(refunds), "order_id", "left").join(
-        names, o["primary_product_id"] == names["product_id"], "left")
     if with_traffic:
-        joined = left_join_spread_nulls(with_refunds, traffic, "website_session_id")
+        o = left_join_spread_nulls(o, traffic, "website_session_id")
     else:
-        joined = with_refunds.select("*", *[F.lit(None).cast(traffic.schema[c].dataType).alias(c)
-                                            for c in ORDER_TRAFFIC_ATTRIBUTES])
-    return joined.select(
+        o = o.select("*", *[F.lit(None).cast(traffic.schema[c].dataType).alias(c)
+                            for c in ORDER_TRAFFIC_ATTRIBUTES])
+    refund = F.col("refund_amount_usd")
+    if with_refunds:
+        refund = F.coalesce(refund, F.lit(0))
+    return o.select(
         "order_id", "user_id", "website_session_id", F.col("created_at").alias("order_date"),
         "price_usd", "cogs_usd", "items_purchased",
-        F.coalesce(F.col("refund_amount_usd"), F.lit(0)).cast("decimal(18,2)").alias(
-            "refund_amount_usd"),
+        refund.cast("decimal(18,2)").alias("refund_amount_usd"),
         "product_name", "utm_source", "utm_campaign", "utm_content", "device_type",
         "is_repeat_session")
 

@@ -54,14 +54,14 @@ DEFAULT_ORDER_SEGMENT = OrderSegment(sources=("gsearch", "bsearch"), devices=("m
 
 def filter_orders(t: ShopTables, segment: OrderSegment) -> ShopTables:
     """Bundle whose orders keep only the segment; sessions, pageviews and refunds stay whole."""
-    kept = t.orders360().where(segment.condition())
+    kept = t.orders360(refunds=False).where(segment.condition())
     orders = t.orders.join(kept.select("order_id"), "order_id", "left_semi")
     return t.replace(orders=orders, orders360_override=kept)
 
 
 def order_segment_filter(t: ShopTables, segment: OrderSegment = DEFAULT_ORDER_SEGMENT
                          ) -> DataFrame:
-    return (t.orders360().where(segment.condition())
+    return (t.orders360(refunds=False).where(segment.condition())
             .select("order_id", "utm_source", "device_type", "product_name", "utm_campaign"))
 
 
@@ -203,7 +203,7 @@ WHERE website_session_id IN (SELECT website_session_id FROM s)
 
 
 def filter_domains(t: ShopTables) -> DataFrame:
-    o = t.orders360()
+    o = t.orders360(refunds=False)
     order_dims = (o.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value"))
         for c in ("utm_source", "device_type", "product_name", "utm_campaign")])).alias("d"))

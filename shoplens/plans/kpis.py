@@ -54,7 +54,7 @@ FROM a, b
 
 
 def kpi_financial(t: ShopTables) -> DataFrame:
-    o = t.orders360(with_traffic=False)
+    o = t.orders360(traffic=False, product=False)
     pack = o.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.coalesce(F.sum("items_purchased"), F.lit(0)).cast("bigint").alias("total_units_sold"),
@@ -111,7 +111,7 @@ FROM a, b
 
 def revenue_per_channel(t: ShopTables) -> DataFrame:
     """Gross revenue per attributed source, largest first (null and any-case 'NULL' dropped)."""
-    o = t.orders360()
+    o = t.orders_traffic()
     src = F.col("utm_source")
     return (o.where(src.isNotNull() & (F.upper(src) != "NULL"))
             .groupBy("utm_source").agg(money_sum("price_usd").alias("gross_revenue"))
@@ -213,7 +213,7 @@ FROM o, r
 def ceo_engagement_kpis(t: ShopTables) -> DataFrame:
     sessions = t.session360().agg(F.count(F.lit(1)).alias("total_sessions"),
                                   F.sum("is_bounce").alias("bounced"))
-    orders = t.orders360().agg(
+    orders = t.orders_traffic().agg(
         F.count(F.lit(1)).alias("orders"),
         F.countDistinct(F.when(F.col("is_repeat_session") == 1, F.col("website_session_id"))
                         ).alias("repeat_order_sessions"))
@@ -364,7 +364,7 @@ def search_channel_kpis(t: ShopTables, sources: Sequence[str] = DEFAULT_SEARCH_S
               .groupBy("utm_source").agg(F.sum("w").cast("bigint").alias("sessions")))
     counts = counts.withColumn("total_sessions",
                                F.sum("sessions").over(Window.partitionBy()).cast("bigint"))
-    orders = (t.orders360().where(src.isin(*sources)).groupBy("utm_source")
+    orders = (t.orders_traffic().where(src.isin(*sources)).groupBy("utm_source")
               .agg(F.count(F.lit(1)).alias("orders")))
     return (counts.where(src.isNotNull()).join(orders, "utm_source", "left")
             .select("utm_source", "sessions",

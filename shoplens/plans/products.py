@@ -95,7 +95,7 @@ def _top_value(base: DataFrame, column: str, out: str) -> DataFrame:
 def product_top_channels(t: ShopTables) -> DataFrame:
     product_orders = (t.items.select("product_id", "order_id").where(F.col("product_id").isNotNull())
                       .distinct())
-    orders = t.orders360().select("order_id", "website_session_id", "user_id", "utm_source",
+    orders = t.orders_traffic().select("order_id", "website_session_id", "user_id", "utm_source",
                                   "device_type")
     base = product_orders.join(orders, "order_id")
     reach = base.groupBy("product_id").agg(

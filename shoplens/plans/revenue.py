@@ -56,7 +56,7 @@ FROM o LEFT JOIN m USING (user_id) GROUP BY 1
 
 
 def revenue_by_source(t: ShopTables) -> DataFrame:
-    return (t.orders360().where(F.col("utm_source").isNotNull()).groupBy("utm_source")
+    return (t.orders_traffic().where(F.col("utm_source").isNotNull()).groupBy("utm_source")
             .agg(money_sum("price_usd").alias("gross_revenue")))
 
 
@@ -113,7 +113,7 @@ FROM (SELECT DISTINCT order_id, created_at, price_usd FROM shop_orders) GROUP BY
 
 
 def product_revenue_by_month(t: ShopTables) -> DataFrame:
-    return (t.orders360(with_traffic=False).where(F.col("product_name").isNotNull())
+    return (t.orders360(traffic=False, refunds=False).where(F.col("product_name").isNotNull())
             .groupBy(year_month("order_date").alias("year_month"), "product_name")
             .agg(money_sum("price_usd").alias("gross_revenue"),
                  F.count(F.lit(1)).alias("total_orders")))
@@ -127,7 +127,7 @@ FROM orders360 WHERE product_name IS NOT NULL GROUP BY 1, 2
 
 
 def units_by_product(t: ShopTables) -> DataFrame:
-    units = (t.orders360(with_traffic=False).where(F.col("product_name").isNotNull())
+    units = (t.orders360(traffic=False, refunds=False).where(F.col("product_name").isNotNull())
              .groupBy("product_name")
              .agg(F.coalesce(F.sum("items_purchased"), F.lit(0)).cast("bigint").alias("units_sold")))
     return with_share(units, "units_sold")
@@ -142,7 +142,7 @@ FROM u
 
 
 def refund_amount_by_product(t: ShopTables) -> DataFrame:
-    return (t.orders360(with_traffic=False).where(F.col("product_name").isNotNull())
+    return (t.orders360(traffic=False).where(F.col("product_name").isNotNull())
             .groupBy("product_name").agg(money_sum("refund_amount_usd").alias("refund_amount")))
 
 

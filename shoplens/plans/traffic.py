@@ -124,7 +124,7 @@ SELECT device_type, users, 100.0::DOUBLE * users / NULLIF(SUM(users) OVER (), 0)
 
 
 def buyers_by_device(t: ShopTables) -> DataFrame:
-    counts = (t.orders360().where(_non_null("device_type")).groupBy("device_type")
+    counts = (t.orders_traffic().where(_non_null("device_type")).groupBy("device_type")
               .agg(F.countDistinct("user_id").alias("buyers")))
     return with_share(counts, "buyers")
 
@@ -138,7 +138,7 @@ FROM c
 
 
 def converted_sessions_by_source(t: ShopTables) -> DataFrame:
-    return (t.orders360().where(_non_null("utm_source")).groupBy("utm_source")
+    return (t.orders_traffic().where(_non_null("utm_source")).groupBy("utm_source")
             .agg(F.countDistinct("website_session_id").alias("converted_sessions")))
 
 
@@ -149,7 +149,7 @@ WHERE utm_source IS NOT NULL GROUP BY 1
 
 
 def orders_by_source(t: ShopTables) -> DataFrame:
-    return (t.orders360().where(_non_null("utm_source")).groupBy("utm_source")
+    return (t.orders_traffic().where(_non_null("utm_source")).groupBy("utm_source")
             .agg(F.count(F.lit(1)).alias("orders")))
 
 

@@ -46,15 +46,23 @@ class ShopTables:
     def spark(self) -> SparkSession:
         return self.sessions.sparkSession
 
-    def orders360(self, with_traffic: bool = True) -> DataFrame:
+    def orders360(self, traffic: bool = True, refunds: bool = True,
+                  product: bool = True) -> DataFrame:
         """One row per order with refund total, product name and session attributes.
 
-        ``with_traffic=False`` skips the session join when no traffic column is read.
+        The flags say which of the three joins the caller reads; the others are
+        left out of the plan (their columns are null). A supplied order table,
+        e.g. a filtered one, is returned whole.
         """
         if self.orders360_override is not None:
             return self.orders360_override
         from shoplens.plans.features import orders360
-        return orders360(self.orders, self.refunds, self.products, self.sessions, with_traffic)
+        return orders360(self.orders, self.refunds, self.products, self.sessions,
+                         with_traffic=traffic, with_refunds=refunds, with_product=product)
+
+    def orders_traffic(self) -> DataFrame:
+        """Orders with their session's traffic attributes only (no refund or product join)."""
+        return self.orders360(refunds=False, product=False)
 
     def session360(self) -> DataFrame:
         """One row per stored session with pageview, duration, order and funnel facts."""
