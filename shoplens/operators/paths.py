@@ -9,8 +9,8 @@ tail, so the path is built in two levels:
 2. group by session: join the already built pieces in hour order.
 
 Views with no time sort after all timed views, in pageview id order. Identical
-repeated rows are removed by the set collected in level 1 (copies share their
-id, time and URL, so they fall into the same group).
+repeated rows are removed after the sort in level 1 (copies share their id,
+time and URL, so they fall into the same group and sort next to each other).
 """
 
 from __future__ import annotations
@@ -25,23 +25,28 @@ _UNTIMED_BUCKET = 2 ** 62
 
 
 def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
-                  separator: str = PATH_SEPARATOR) -> DataFrame:
+                  separator: str = PATH_SEPARATOR, only: DataFrame | None = None) -> DataFrame:
     """One row per session id in ``pageviews``.
 
     Columns: website_session_id, pageview_url (the path), session_start,
-    session_end, session_duration_min.
+    session_end, session_duration_min. ``only`` (a frame of session ids) keeps
+    just those sessions; it is applied to the per-hour pieces, where a crawler
+    session is already spread over many rows, not to the raw pageviews.
     """
     pv = pageviews.select("website_session_id", "website_pageview_id", "created_at", "pageview_url")
     bucket = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED_BUCKET)).otherwise(
         F.floor(epoch_micros("created_at") / F.lit(bucket_seconds * 1_000_000)))
-    views = F.array_sort(F.collect_set(F.struct(
+    views = F.array_distinct(F.array_sort(F.collect_list(F.struct(
         F.col("created_at").alias("t"), F.col("website_pageview_id").alias("id"),
-        F.col("pageview_url").alias("url"))))
+        F.col("pageview_url").alias("url")))))
     level1 = (pv.withColumn("bucket", bucket)
               .groupBy("website_session_id", "bucket")
               .agg(views.alias("views"),
                    F.min("created_at").alias("start"), F.max("created_at").alias("end")))
     urls = F.filter(F.transform("views", lambda v: v["url"]), lambda u: u.isNotNull())
+    if only is not None:
+        level1 = level1.join(only.select("website_session_id").distinct(), "website_session_id",
+                             "left_semi")
     pieces = level1.select(
         "website_session_id", "bucket", "start", "end",
         F.when(F.size(urls) > 0, F.array_join(urls, separator)).alias("piece"))

@@ -48,12 +48,16 @@ def _orphans(df: DataFrame, key: str, ref_col: str, parent: DataFrame, parent_ke
              ) -> DataFrame:
     """Distinct ``key`` values whose non-null ``ref_col`` has no row in ``parent``.
 
-    Rows are first reduced to distinct (reference, key) pairs, so a reference that
-    is very common is one row per key before the anti join.
+    Keys are first counted per reference (each key carries one reference, as
+    rows equal in the key are copies), so a very common reference is a single
+    row when it meets the anti join; the distinct count itself spreads that
+    reference's rows over (reference, key).
     """
-    refs = df.where(F.col(ref_col).isNotNull()).select(ref_col, key).distinct()
+    per_ref = (df.where(F.col(ref_col).isNotNull()).groupBy(ref_col)
+               .agg(F.countDistinct(key).alias("keys")))
     parents = parent.select(F.col(parent_key).alias(ref_col)).distinct()
-    return refs.join(parents, ref_col, "left_anti").agg(F.countDistinct(key).alias("n"))
+    return (per_ref.join(parents, ref_col, "left_anti")
+            .agg(F.coalesce(F.sum("keys"), F.lit(0)).alias("n")))
 
 
 def quality_report(t: ShopTables) -> DataFrame:
