@@ -392,3 +392,21 @@ def website_report(spark, root):
 
 def investor_report(spark, root):
     return reports.investor_report(load_tables(spark, root), _out(spark, root, "reports/investor"))
+
+
+# --- further shop analyses ------------------------------------------------------------
+
+def landing_page_conversion(spark, root):
+    return pages.landing_page_conversion(load_tables(spark, root))
+
+
+def repeat_purchase_interval(spark, root):
+    return revenue.repeat_purchase_interval(load_tables(spark, root))
+
+
+def launch_sales_curve(spark, root):
+    return products.launch_sales_curve(load_tables(spark, root))
+
+
+def sessions_by_weekday_hour(spark, root):
+    return traffic.sessions_by_weekday_hour(load_tables(spark, root))

@@ -164,7 +164,7 @@ def product360(products: DataFrame, items: DataFrame, refunds: DataFrame,
             "primary_product_orders"))
 
 
-# --- reference SQL (DuckDB) over the raw tables -----------------------------
+# --- the same tables in DuckDB SQL, over the raw tables ------------------------
 
 
 def with_views(sql: str, *views: str) -> str:

@@ -5,7 +5,7 @@ aggregation in every task and a tiny final merge, so the packs scale with the
 input without any large shuffle. Packs that read several tables aggregate each
 table on its own and put the one-row results side by side.
 
-Where the dashboards use one label for different formulas (net revenue, gross
+Where one business label has several formulas (net revenue, gross
 profit, conversion, order value), each variant has its own column name.
 """
 

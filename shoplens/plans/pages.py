@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import shorten
+from shoplens.functions.columns import pct, shorten, year_month
 from shoplens.operators import paths
 from shoplens.sources.tables import ShopTables
 
@@ -108,3 +108,41 @@ WHERE pageview_url IS NOT NULL
   AND website_session_id IN (SELECT website_session_id FROM website_sessions)
 GROUP BY 1
 """
+
+
+def landing_page_conversion(t: ShopTables) -> DataFrame:
+    """Per landing page and month of session start: sessions, converted sessions and rate.
+
+    The landing page is the session's first page as in ``landing_pages``; a session
+    converts when any order carries its id. Both sides are one row per session
+    before they are joined.
+    """
+    first_page = (t.pageviews.where(F.col("pageview_url").isNotNull()
+                                    & F.col("created_at").isNotNull())
+                  .groupBy("website_session_id")
+                  .agg(F.min_by("pageview_url", F.struct("created_at", "website_pageview_id"))
+                       .alias("landing_page")))
+    starts = t.sessions.select("website_session_id", "created_at").dropDuplicates(
+        ["website_session_id"])
+    converted = (t.orders.where(F.col("website_session_id").isNotNull())
+                 .select("website_session_id").distinct().withColumn("converted", F.lit(1)))
+    per_session = (first_page.join(starts, "website_session_id")
+                   .join(converted, "website_session_id", "left"))
+    return (per_session.groupBy("landing_page", year_month("created_at").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("converted").alias("converted_sessions"))
+            .withColumn("conversion_rate_pct", pct("converted_sessions", "sessions")))
+
+
+LANDING_PAGE_CONVERSION_SQL = """
+WITH f AS (SELECT website_session_id,
+                  arg_min(pageview_url, (created_at, website_pageview_id)) AS landing_page
+           FROM website_pageviews WHERE pageview_url IS NOT NULL AND created_at IS NOT NULL
+           GROUP BY 1),
+s AS (SELECT DISTINCT website_session_id, created_at FROM website_sessions),
+c AS (SELECT DISTINCT website_session_id FROM shop_orders WHERE website_session_id IS NOT NULL)
+SELECT f.landing_page, strftime(s.created_at, '%Y-%m') AS year_month, COUNT(*) AS sessions,
+       COUNT(c.website_session_id) AS converted_sessions,
+       100.0::DOUBLE * COUNT(c.website_session_id) / COUNT(*) AS conversion_rate_pct
+FROM f JOIN s USING (website_session_id) LEFT JOIN c USING (website_session_id)
+GROUP BY 1, 2
+"""

@@ -129,3 +129,34 @@ FROM r LEFT JOIN ts USING (product_id) LEFT JOIN td USING (product_id)
 
 def build_product360(t: ShopTables) -> DataFrame:
     return product360(t.products, t.items, t.refunds, t.orders)
+
+
+def launch_sales_curve(t: ShopTables) -> DataFrame:
+    """Per product and whole weeks since its launch: items, orders and item revenue.
+
+    Weeks are counted from the product's launch time to the item's order time
+    (floor of days / 7); items ordered before the launch fall in negative weeks.
+    The product table is a small dimension joined to the items.
+    """
+    items = _distinct_items(t, "order_id", "product_id", "created_at", "price_usd")
+    launches = t.products.select("product_id", "product_name",
+                                 F.col("created_at").alias("launched_at")).dropDuplicates(
+        ["product_id"])
+    week = F.floor(days_between("launched_at", "created_at") / 7).cast("int")
+    return (items.join(launches, "product_id")
+            .groupBy("product_id", "product_name", week.alias("weeks_since_launch"))
+            .agg(F.count(F.lit(1)).alias("items"), F.countDistinct("order_id").alias("orders"),
+                 F.sum("price_usd").cast("decimal(18,2)").alias("revenue")))
+
+
+LAUNCH_SALES_CURVE_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, order_id, product_id, created_at, price_usd
+           FROM order_items)
+SELECT i.product_id, p.product_name,
+       CAST(floor(date_diff('microsecond', p.created_at, i.created_at) / 8.64e10 / 7) AS INTEGER)
+           AS weeks_since_launch,
+       COUNT(*) AS items, COUNT(DISTINCT i.order_id) AS orders,
+       CAST(SUM(i.price_usd) AS DECIMAL(18,2)) AS revenue
+FROM i JOIN products p USING (product_id)
+GROUP BY 1, 2, 3
+"""

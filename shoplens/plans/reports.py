@@ -1,4 +1,4 @@
-"""The four dashboard reports as sets of named result tables.
+"""The four reports (executive, marketing, website, investor) as named result tables.
 
 A report filters the table bundle once, writes the shared per-order and
 per-session tables (so every section reads the same cut and the lineage is

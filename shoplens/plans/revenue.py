@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import money_sum, year_month, year_quarter
+from shoplens.functions.columns import days_between, money_sum, pct, year_month, year_quarter
 from shoplens.operators.combine import with_share
 from shoplens.operators.rollups import distinct_orders
 from shoplens.plans.features import with_views
@@ -150,3 +150,45 @@ REFUND_AMOUNT_BY_PRODUCT_SQL = with_views("""
 SELECT product_name, CAST(SUM(refund_amount_usd) AS DECIMAL(18,2)) AS refund_amount FROM orders360
 WHERE product_name IS NOT NULL GROUP BY 1
 """, "orders360")
+
+
+def repeat_purchase_interval(t: ShopTables) -> DataFrame:
+    """Per primary product of buyers' first orders: buyers, repeat buyers and days between orders.
+
+    A buyer's mean gap between consecutive orders is (last - first) / (orders - 1),
+    so it is an aggregate per buyer: no window over a buyer's orders, and a buyer
+    with a very large share of orders is merged map-side like any other.
+    The first order is the earliest, ties broken by the smallest order id.
+    """
+    o = distinct_orders(t.orders, "user_id", "created_at", "primary_product_id").where(
+        F.col("user_id").isNotNull())
+    per_buyer = o.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+        F.min_by("primary_product_id", F.struct("created_at", "order_id")).alias("product_id"))
+    gap = F.when(F.col("n") > 1, days_between("first_at", "last_at") / (F.col("n") - 1))
+    names = t.products.select("product_id", "product_name").dropDuplicates(["product_id"])
+    return (per_buyer.groupBy("product_id").agg(
+                F.count(F.lit(1)).alias("buyers"),
+                F.count_if(F.col("n") > 1).alias("repeat_buyers"),
+                F.avg(gap).alias("avg_days_between_orders"))
+            .withColumn("repeat_buyer_pct", pct("repeat_buyers", "buyers"))
+            .join(names, "product_id", "left")
+            .select("product_id", "product_name", "buyers", "repeat_buyers", "repeat_buyer_pct",
+                    "avg_days_between_orders"))
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, created_at, primary_product_id FROM shop_orders
+           WHERE user_id IS NOT NULL),
+b AS (SELECT user_id, COUNT(*) AS n, MIN(created_at) AS first_at, MAX(created_at) AS last_at,
+             arg_min(primary_product_id, (created_at, order_id)) AS product_id
+      FROM o GROUP BY 1),
+g AS (SELECT product_id, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE n > 1) AS repeat_buyers,
+             AVG(CASE WHEN n > 1 THEN date_diff('microsecond', first_at, last_at) / 8.64e10
+                      / (n - 1) END) AS avg_days_between_orders
+      FROM b GROUP BY 1)
+SELECT g.product_id, p.product_name, g.buyers, g.repeat_buyers,
+       100.0::DOUBLE * g.repeat_buyers / g.buyers AS repeat_buyer_pct, g.avg_days_between_orders
+FROM g LEFT JOIN products p USING (product_id)
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import (is_null_word, others_label, quarter_of, unknown_label,
-                                        year_month)
+from shoplens.functions.columns import (is_null_word, others_label, pct, quarter_of,
+                                        unknown_label, weekday_name, year_month)
 from shoplens.operators.combine import with_share
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
@@ -157,3 +157,33 @@ ORDERS_BY_SOURCE_SQL = with_views("""
 SELECT utm_source, COUNT(DISTINCT order_id) AS orders FROM orders360
 WHERE utm_source IS NOT NULL GROUP BY 1
 """, "orders360")
+
+
+def sessions_by_weekday_hour(t: ShopTables) -> DataFrame:
+    """Sessions, converted sessions and conversion per weekday and hour of session start.
+
+    Weekday numbers run from 1 (Monday) to 7 (Sunday). Sessions are one row per
+    id before the conversion flag is joined, so the join meets one row per key.
+    """
+    starts = t.sessions.select("website_session_id", "created_at").dropDuplicates(
+        ["website_session_id"])
+    converted = (t.orders.where(F.col("website_session_id").isNotNull())
+                 .select("website_session_id").distinct().withColumn("converted", F.lit(1)))
+    iso_day = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
+    return (starts.join(converted, "website_session_id", "left")
+            .groupBy(iso_day.alias("weekday"), weekday_name("created_at").alias("weekday_name"),
+                     F.hour("created_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count("converted").alias("converted_sessions"))
+            .withColumn("conversion_rate_pct", pct("converted_sessions", "sessions")))
+
+
+SESSIONS_BY_WEEKDAY_HOUR_SQL = """
+WITH s AS (SELECT DISTINCT website_session_id, created_at FROM website_sessions),
+c AS (SELECT DISTINCT website_session_id FROM shop_orders WHERE website_session_id IS NOT NULL)
+SELECT CAST(isodow(s.created_at) AS INTEGER) AS weekday, dayname(s.created_at) AS weekday_name,
+       CAST(hour(s.created_at) AS INTEGER) AS hour, COUNT(*) AS sessions,
+       COUNT(c.website_session_id) AS converted_sessions,
+       100.0::DOUBLE * COUNT(c.website_session_id) / COUNT(*) AS conversion_rate_pct
+FROM s LEFT JOIN c USING (website_session_id) GROUP BY 1, 2, 3
+"""

@@ -6,7 +6,7 @@
 * ``run_conversion_by_month``: monthly sessions and converted sessions from two
   streams, late rows updating past months.
 
-There is no lateness cut-off: the contracts count every row, so de-duplication
+There is no lateness cut-off: every row counts however late, so de-duplication
 state keeps every key seen (RocksDB state store, spread over the shuffle
 partitions by key). Progress and state live in the checkpoint folder, so a
 restarted query resumes after the last committed batch; sinks are idempotent per

@@ -16,7 +16,7 @@ INT_FIELDS = (0, 1, 2, 6, 13)
 DEC_FIELDS = (4, 5, 7)
 
 
-def reference_parse(lines):
+def line_parse(lines):
     """Return (orders by id, rejects by (file, line)) following the export rules."""
     rejects, best = {}, {}
     for file, number, text in lines:
@@ -64,7 +64,7 @@ def reference_parse(lines):
 def test_exports_match_line_parser(spark, scale):
     lines_df = read_table(spark, data_root(scale), "csv_export_lines")
     lines = [(r.export_file, r.line_number, r.line_text) for r in lines_df.collect()]
-    best, rejects = reference_parse(lines)
+    best, rejects = line_parse(lines)
 
     classified = csv_exports.classify_lines(lines_df)
     got_rejects = {(r.export_file, r.line_number): r.reason

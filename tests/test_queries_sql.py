@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement must return the same rows as DuckDB.
+"""Every query with a DuckDB statement beside it must return the same rows as DuckDB.
 
 Run on the sf0.01 tables and on the small table copy with nulls, repeated rows
 and repeated keys.
@@ -103,6 +103,12 @@ CASES = {
     "channel_unknown_cleanup": (jobs.channel_unknown_cleanup, filters.CHANNEL_UNKNOWN_CLEANUP_SQL),
     "attributed_sessions": (jobs.attributed_sessions, filters.ATTRIBUTED_SESSIONS_SQL),
     "calendar_enrichment": (jobs.calendar_enrichment, filters.CALENDAR_ENRICHMENT_SQL),
+    "landing_page_conversion": (jobs.landing_page_conversion, pages.LANDING_PAGE_CONVERSION_SQL),
+    "repeat_purchase_interval": (jobs.repeat_purchase_interval,
+                                 revenue.REPEAT_PURCHASE_INTERVAL_SQL),
+    "launch_sales_curve": (jobs.launch_sales_curve, products.LAUNCH_SALES_CURVE_SQL),
+    "sessions_by_weekday_hour": (jobs.sessions_by_weekday_hour,
+                                 traffic.SESSIONS_BY_WEEKDAY_HOUR_SQL),
 }
 
 SCALES = [s for s in ("sf0.01", "odd")
