@@ -27,6 +27,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of Parquet input.
+
+    Shuffles carry projected, partially aggregated rows, far fewer bytes than
+    the input, so shuffle partitions start at one per 4 GiB of input (at least
+    three per core, at most 65536); adaptive execution then merges partitions
+    below the advisory size and splits skewed ones. Scans read 512 MiB splits,
+    so a 100 TB input is about 200k scan tasks and 25600 shuffle partitions.
+    """
+    cores = executor_cores * executors
+    partitions = max(3 * cores, min(input_bytes // (4 * 1024 ** 3), 65536))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def create_session(master: str = "local[*]", app_name: str = "shoplens",
                    shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                    extra_conf: dict[str, str] | None = None) -> SparkSession:
