@@ -21,14 +21,25 @@ def bounce_by_page(t: ShopTables) -> DataFrame:
     """Mean session bounce flag over all views of each URL, in percent; zero rates dropped.
 
     Views are first counted per (URL, session), so a session with very many views
-    meets the session table as a handful of rows, not as all of its views.
+    meets the session flags as a handful of rows, not as all of its views. Unless
+    a session table is supplied, the flags come from the same per-(URL, session)
+    counts (a session's views are the sum over its URLs, copies sharing one URL),
+    so the pageviews are scanned once.
     """
-    per_page_session = (t.pageviews.where(F.col("pageview_url").isNotNull())
-                        .groupBy("pageview_url", "website_session_id")
+    per_page_session = (t.pageviews.groupBy("pageview_url", "website_session_id")
                         .agg(F.countDistinct("website_pageview_id").alias("views")))
-    flags = t.session360().select("website_session_id", "is_bounce")
+    if t.session360_override is not None:
+        flags = t.session360_override.select("website_session_id", "is_bounce")
+    else:
+        stored = t.sessions.select("website_session_id")
+        flags = (per_page_session.groupBy("website_session_id")
+                 .agg(F.sum("views").alias("total"))
+                 .join(stored, "website_session_id", "left_semi")
+                 .select("website_session_id",
+                         F.when(F.col("total") == 1, 1).otherwise(0).alias("is_bounce")))
     rate = pct(F.sum(F.col("views") * F.col("is_bounce")), F.sum("views"))
-    return (per_page_session.join(flags, "website_session_id")
+    return (per_page_session.where(F.col("pageview_url").isNotNull())
+            .join(flags, "website_session_id")
             .groupBy("pageview_url").agg(rate.alias("bounce_rate_pct"))
             .where(F.col("bounce_rate_pct") != 0))
 

@@ -211,8 +211,16 @@ FROM o, r
 
 
 def ceo_engagement_kpis(t: ShopTables) -> DataFrame:
-    sessions = t.session360().agg(F.count(F.lit(1)).alias("total_sessions"),
-                                  F.sum("is_bounce").alias("bounced"))
+    if t.session360_override is not None:
+        sessions = t.session360_override.agg(F.count(F.lit(1)).alias("total_sessions"),
+                                             F.sum("is_bounce").alias("bounced"))
+    else:
+        # The session table's bounce flag without building the rest of the table.
+        stored = t.sessions.select("website_session_id")
+        sessions = side_by_side(
+            stored.agg(F.countDistinct("website_session_id").alias("total_sessions")),
+            bounced_sessions(t.pageviews).join(stored, "website_session_id", "left_semi")
+            .agg(F.count(F.lit(1)).alias("bounced")))
     orders = t.orders_traffic().agg(
         F.count(F.lit(1)).alias("orders"),
         F.countDistinct(F.when(F.col("is_repeat_session") == 1, F.col("website_session_id"))
