@@ -43,9 +43,15 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                before: int | None = None) -> DataFrame:
-    """Current table: for each key, the row written by the latest batch."""
+                before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Current table: for each key, the row written by the latest batch.
+
+    ``only`` (a frame of key values) restricts the read to those keys before the
+    rows are aggregated, so a batch that touches few keys shuffles only theirs.
+    """
     log = read_log(spark, path, schema, before)
+    if only is not None:
+        log = log.join(only.select(*keys).distinct(), keys, "left_semi")
     others = [f.name for f in schema.fields if f.name not in keys]
     if not others:
         return log.select(*keys).distinct()

@@ -1,21 +1,22 @@
 """Keeping the order and session tables current as raw rows arrive, late or repeated.
 
-Both jobs read their raw tables as file streams and handle each micro-batch in
-``foreachBatch``:
-
-1. land the batch's raw rows in a landing log (one partition per batch);
-2. find the keys the batch touches;
-3. rebuild or extend those keys' rows and write them to the table's log.
+Both jobs read their raw tables as file streams, tag each row with its table
+and key, and drop keys already seen with the stream's own de-duplication state
+(RocksDB, spread by key, versioned with the checkpoint). Each micro-batch
+therefore holds only new orders, refunds, sessions or pageviews, and
+``foreachBatch`` extends the affected rows:
+
+* per-key running totals (refund sums per order; pageview count, first and
+  last view and page flags per session; orders per session) are kept as keyed
+  logs and merged with the batch's new rows;
+* the result rows of the touched keys are rebuilt from those totals and written
+  to the table's log.
 
 Every write replaces the partition of its batch id, and every read of earlier
-state is limited to batches below the current one, so a batch that runs again
-after a restart computes and writes exactly what it wrote before. The written
-tables are read as the latest row per key (see ``keyed_log``).
-
-Orders are rebuilt per touched order from the landed rows (an order has few
-refunds). Sessions are extended incrementally: only pageviews and orders not
-seen before are aggregated and added to the session's stored rollup, so a
-crawler session that keeps growing costs only its new views in each batch.
+state is limited to batches below the current one and to the touched keys, so a
+batch re-run after a restart writes exactly what it wrote before and a batch
+costs in proportion to its own rows and the keys they touch. The written tables
+are read as the latest row per key (see ``keyed_log``).
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.columns import minutes_between
 from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_in
-from shoplens.plans.features import SESSION_ATTRIBUTES, funnel_stage, orders360
+from shoplens.plans.features import ORDER_TRAFFIC_ATTRIBUTES, SESSION_ATTRIBUTES, funnel_stage
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.streaming import keyed_log
 from shoplens.streaming.sources import table_stream
@@ -68,44 +69,38 @@ ORDER_COUNT_SCHEMA = T.StructType([
     T.StructField("website_session_id", T.LongType()), T.StructField("orders", T.LongType()),
 ])
 
+REFUND_TOTAL_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("refund_amount_usd", T.DecimalType(28, 2)),
+])
+
+TRAFFIC_SCHEMA = T.StructType(
+    [T.StructField("website_session_id", T.LongType())]
+    + [f for f in RAW_TABLES["website_sessions"][0].fields if f.name in ORDER_TRAFFIC_ATTRIBUTES])
+
 
-def _tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
-    """One stream of (kind, <table struct columns>) so a single foreachBatch sees all tables."""
+def new_keys_stream(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of (kind, key, <table struct columns>), each (kind, key) once ever.
+
+    Rows equal in a table's key are copies, so keeping the first row of each key
+    keeps every distinct row; repeats arriving later, or read again after a
+    restart, are dropped by the de-duplication state.
+    """
     parts = []
     for kind, df in streams.items():
-        cols = [F.lit(kind).alias("kind")]
+        key = RAW_TABLES[kind][1]
+        cols = [F.lit(kind).alias("kind"), F.col(key).alias("key")]
         for other, odf in streams.items():
             value = F.struct(*df.columns) if other == kind else F.lit(None).cast(
                 T.StructType(odf.schema.fields))
             cols.append(value.alias(other))
         parts.append(df.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["kind", "key"])
 
 
 def _rows(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
 
-class _Landing:
-    """Landed raw rows of one table, one partition per batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, table: str):
-        self.spark, self.path = spark, os.path.join(folder, "landing", table)
-        self.schema = RAW_TABLES[table][0]
-
-    def land(self, rows: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(rows, self.path, batch_id)
-
-    def upto(self, batch_id: int) -> DataFrame:
-        """Rows landed by this batch and all earlier ones (later partitions ignored)."""
-        return keyed_log.read_log(self.spark, self.path, self.schema, before=batch_id + 1).drop(
-            keyed_log.BATCH_COLUMN)
-
-    def before(self, batch_id: int) -> DataFrame:
-        return keyed_log.read_log(self.spark, self.path, self.schema, before=batch_id).drop(
-            keyed_log.BATCH_COLUMN)
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -126,29 +121,55 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
                          available_now: bool = True):
     """Merge arriving orders, refunds and sessions into the order table by order_id."""
     names = ("shop_orders", "order_item_refunds", "website_sessions")
-    stream = _tagged_union({n: table_stream(spark, location, n, max_files_per_trigger)
-                            for n in names})
-    landing = {n: _Landing(spark, folder, n) for n in names}
+    stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
+                              for n in names})
     table = orders360_table_path(folder)
+    refunds_log = os.path.join(folder, "state", "refund_totals")
+    traffic_log = os.path.join(folder, "state", "session_traffic")
+    names_dim = products.select("product_id", "product_name").dropDuplicates(["product_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for n in names:
-            landing[n].land(_rows(batch, n), batch_id)
-        orders = landing["shop_orders"].upto(batch_id)
-        refunds = landing["order_item_refunds"].upto(batch_id)
-        sessions = landing["website_sessions"].upto(batch_id)
-        new_sessions = _rows(batch, "website_sessions").select("website_session_id").distinct()
-        touched = (_rows(batch, "shop_orders").select("order_id")
-                   .unionByName(_rows(batch, "order_item_refunds").select("order_id"))
-                   .unionByName(orders.join(new_sessions, "website_session_id", "left_semi")
-                                .select("order_id"))
-                   .where(F.col("order_id").isNotNull()).distinct())
-        their_orders = orders.join(touched, "order_id", "left_semi")
-        rebuilt = orders360(their_orders, refunds.join(touched, "order_id", "left_semi"),
-                            products,
-                            sessions.join(their_orders.select("website_session_id").distinct(),
-                                          "website_session_id", "left_semi"))
+        new_orders = _rows(batch, "shop_orders")
+        new_refunds = _rows(batch, "order_item_refunds")
+        new_traffic = _rows(batch, "website_sessions").select(
+            "website_session_id", *ORDER_TRAFFIC_ATTRIBUTES)
+
+        # Refund totals per order, extended by the batch's new refunds.
+        delta = new_refunds.groupBy("order_id").agg(
+            F.sum("refund_amount_usd").alias("refund_amount_usd"))
+        old = keyed_log.read_latest(spark, refunds_log, REFUND_TOTAL_SCHEMA, ["order_id"],
+                                    before=batch_id, only=delta)
+        totals = (old.unionByName(delta).groupBy("order_id")
+                  .agg(F.sum("refund_amount_usd").cast("decimal(28,2)").alias("refund_amount_usd")))
+        keyed_log.write_batch(totals, refunds_log, batch_id)
+        keyed_log.write_batch(new_traffic, traffic_log, batch_id)
+
+        # Orders to rebuild: new ones, and earlier ones with a new refund or session row.
+        earlier = keyed_log.read_log(spark, table, ORDERS360_SCHEMA, before=batch_id).drop(
+            keyed_log.BATCH_COLUMN)
+        touched_earlier = (earlier.join(delta.select("order_id"), "order_id", "left_semi")
+                           .unionByName(earlier.join(new_traffic.select("website_session_id"),
+                                                     "website_session_id", "left_semi"))
+                           .select("order_id").distinct())
+        earlier_rows = keyed_log.read_latest(spark, table, ORDERS360_SCHEMA, ["order_id"],
+                                             before=batch_id, only=touched_earlier)
+        base_new = (new_orders.join(names_dim, new_orders["primary_product_id"]
+                                    == names_dim["product_id"], "left")
+                    .select("order_id", "user_id", "website_session_id",
+                            F.col("created_at").alias("order_date"), "price_usd", "cogs_usd",
+                            "items_purchased", "product_name"))
+        base = base_new.unionByName(earlier_rows.select(*base_new.columns))
+        refund_now = keyed_log.read_latest(spark, refunds_log, REFUND_TOTAL_SCHEMA, ["order_id"],
+                                           before=batch_id + 1, only=base)
+        traffic_now = keyed_log.read_latest(spark, traffic_log, TRAFFIC_SCHEMA,
+                                            ["website_session_id"], before=batch_id + 1,
+                                            only=base.where(F.col("website_session_id").isNotNull()))
+        rebuilt = (base.join(refund_now, "order_id", "left")
+                   .join(traffic_now, "website_session_id", "left")
+                   .select(*[F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
+                             if f.name == "refund_amount_usd" else F.col(f.name)
+                             for f in ORDERS360_SCHEMA.fields]))
         keyed_log.write_batch(rebuilt, table, batch_id)
         batch.unpersist()
 
@@ -176,8 +197,7 @@ def _view_delta(new_views: DataFrame) -> DataFrame:
 
 
 def _add_views(old: DataFrame, delta: DataFrame) -> DataFrame:
-    both = old.unionByName(delta)
-    return both.groupBy("website_session_id").agg(
+    return old.unionByName(delta).groupBy("website_session_id").agg(
         F.sum("views").cast("bigint").alias("views"),
         F.min("first_view_at").alias("first_view_at"), F.max("last_view_at").alias("last_view_at"),
         F.max("saw_checkout").cast("int").alias("saw_checkout"),
@@ -188,60 +208,47 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Merge arriving sessions, pageviews and orders into the session table by session id."""
     names = ("website_sessions", "website_pageviews", "shop_orders")
-    stream = _tagged_union({n: table_stream(spark, location, n, max_files_per_trigger)
-                            for n in names})
-    landing = {n: _Landing(spark, folder, n) for n in names}
+    stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
+                              for n in names})
     views_log = os.path.join(folder, "state", "view_rollup")
     orders_log = os.path.join(folder, "state", "order_counts")
     table = session360_table_path(folder)
+    key = ["website_session_id"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for n in names:
-            landing[n].land(_rows(batch, n), batch_id)
-        # Pageviews and orders not landed by earlier batches, each key once.
-        views = _rows(batch, "website_pageviews").dropDuplicates(["website_pageview_id"])
-        new_views = views.join(landing["website_pageviews"].before(batch_id)
-                               .select("website_pageview_id"), "website_pageview_id", "left_anti")
-        orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
-                  .select("order_id", "website_session_id").dropDuplicates(["order_id"]))
-        new_orders = orders.join(landing["shop_orders"].before(batch_id).select("order_id"),
-                                 "order_id", "left_anti")
-        delta_views = _view_delta(new_views)
-        delta_orders = new_orders.groupBy("website_session_id").agg(
-            F.count(F.lit(1)).alias("orders"))
-        old_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA,
-                                          ["website_session_id"], before=batch_id)
-        old_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA,
-                                           ["website_session_id"], before=batch_id)
-        views_now = _add_views(
-            old_views.join(delta_views.select("website_session_id"), "website_session_id",
-                           "left_semi"), delta_views)
-        orders_now = (old_orders.join(delta_orders.select("website_session_id"),
-                                      "website_session_id", "left_semi")
-                      .unionByName(delta_orders).groupBy("website_session_id")
+        delta_views = _view_delta(_rows(batch, "website_pageviews"))
+        delta_orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
+                        .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders")))
+        old_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA, key,
+                                          before=batch_id, only=delta_views)
+        old_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA, key,
+                                           before=batch_id, only=delta_orders)
+        views_now = _add_views(old_views, delta_views)
+        orders_now = (old_orders.unionByName(delta_orders).groupBy("website_session_id")
                       .agg(F.sum("orders").cast("bigint").alias("orders")))
         keyed_log.write_batch(views_now, views_log, batch_id)
         keyed_log.write_batch(orders_now, orders_log, batch_id)
 
-        touched = (_rows(batch, "website_sessions").select("website_session_id")
-                   .unionByName(views_now.select("website_session_id"))
-                   .unionByName(orders_now.select("website_session_id")).distinct())
-        sessions = (landing["website_sessions"].upto(batch_id)
-                    .join(touched, "website_session_id", "left_semi")
-                    .select("website_session_id", "created_at", *SESSION_ATTRIBUTES)
-                    .dropDuplicates(["website_session_id"]))
-        all_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA,
-                                          ["website_session_id"], before=batch_id + 1)
-        all_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA,
-                                           ["website_session_id"], before=batch_id + 1)
-        rows = (sessions.join(all_views, "website_session_id", "left")
-                .join(all_orders, "website_session_id", "left"))
+        # Session attributes: from the batch for new sessions, else from the table.
+        new_sessions = _rows(batch, "website_sessions").select(
+            "website_session_id", F.col("created_at").alias("session_created_at"),
+            *SESSION_ATTRIBUTES)
+        touched = (new_sessions.select(*key).unionByName(views_now.select(*key))
+                   .unionByName(orders_now.select(*key)).distinct())
+        earlier = keyed_log.read_latest(spark, table, SESSION360_SCHEMA, key, before=batch_id,
+                                        only=touched.join(new_sessions, key, "left_anti"))
+        attrs = new_sessions.unionByName(earlier.select(*new_sessions.columns))
+        all_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA, key,
+                                          before=batch_id + 1, only=attrs)
+        all_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA, key,
+                                           before=batch_id + 1, only=attrs)
+        rows = attrs.join(all_views, key, "left").join(all_orders, key, "left")
         n_views = F.coalesce(F.col("views"), F.lit(0)).cast("bigint")
         n_orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
         rebuilt = rows.select(
-            "website_session_id", "user_id", F.col("created_at").alias("session_created_at"),
-            "is_repeat_session", "utm_source", "utm_campaign", "utm_content", "device_type",
+            "website_session_id", "user_id", "session_created_at", "is_repeat_session",
+            "utm_source", "utm_campaign", "utm_content", "device_type",
             minutes_between("first_view_at", "last_view_at").alias("session_duration_min"),
             n_views.alias("total_pageviews"), n_orders.alias("orders_in_session"),
             F.when(n_views == 1, 1).otherwise(0).alias("is_bounce"),
