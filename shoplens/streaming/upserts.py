@@ -101,6 +101,19 @@ def _rows(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
 
+def _land(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write the micro-batch once and return the written copy.
+
+    Every later step reads the copy, so the stream's stateful plan runs exactly
+    once per batch, and the merge has a short lineage if an executor is lost.
+    """
+    path = os.path.join(folder, "landing")
+    keyed_log.write_batch(batch, path, batch_id)
+    spark = batch.sparkSession
+    return (spark.read.option("basePath", path).parquet(
+        os.path.join(path, f"{keyed_log.BATCH_COLUMN}={batch_id}")).drop(keyed_log.BATCH_COLUMN))
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -129,7 +142,7 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
     names_dim = products.select("product_id", "product_name").dropDuplicates(["product_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _land(batch, folder, batch_id)
         new_orders = _rows(batch, "shop_orders")
         new_refunds = _rows(batch, "order_item_refunds")
         new_traffic = _rows(batch, "website_sessions").select(
@@ -171,7 +184,6 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
                              if f.name == "refund_amount_usd" else F.col(f.name)
                              for f in ORDERS360_SCHEMA.fields]))
         keyed_log.write_batch(rebuilt, table, batch_id)
-        batch.unpersist()
 
     return _start(stream, merge, checkpoint, available_now)
 
@@ -216,7 +228,7 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
     key = ["website_session_id"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _land(batch, folder, batch_id)
         delta_views = _view_delta(_rows(batch, "website_pageviews"))
         delta_orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
                         .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders")))
@@ -255,7 +267,6 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
             funnel_stage(n_views, n_orders, F.col("saw_checkout"), F.col("saw_cart"))
             .alias("funnel_stage"))
         keyed_log.write_batch(rebuilt, table, batch_id)
-        batch.unpersist()
 
     return _start(stream, merge, checkpoint, available_now)
 
