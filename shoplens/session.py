@@ -2,8 +2,9 @@
 
 The library never picks a machine-local folder on its own: checkpoints, result
 tables and streaming state go under the folder named by ``spark.checkpoint.dir``,
-which on a cluster points at shared storage. Only local runs (tests, notebooks)
-set it themselves, through :func:`create_session`.
+which on a cluster points at shared storage, or else under the session's
+warehouse folder. Only local runs (tests, notebooks) name a folder themselves,
+through :func:`create_session`.
 """
 
 from __future__ import annotations
@@ -97,4 +98,5 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 
 def input_tag(root: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    name = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]

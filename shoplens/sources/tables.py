@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources import schemas
+from shoplens.sources.files import path_exists
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,7 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name == "csv_export_lines":
         schema = schemas.CSV_EXPORT_LINES
     path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
+    if not path_exists(spark, path) and path_exists(spark, os.path.join(root, name)):
         path = os.path.join(root, name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

@@ -11,16 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.sources.files import is_directory
 from shoplens.sources.schemas import RAW_TABLES
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def table_stream(spark: SparkSession, location: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of ``table`` under ``location`` (a folder of files or one file)."""
@@ -29,7 +23,7 @@ def table_stream(spark: SparkSession, location: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for candidate in (os.path.join(location, table), os.path.join(location, f"{table}.parquet")):
-        if _is_directory(spark, candidate):
+        if is_directory(spark, candidate):
             return reader.parquet(candidate)
     single = os.path.join(location, f"{table}.parquet")
     return reader.option("pathGlobFilter", os.path.basename(single)).parquet(location)

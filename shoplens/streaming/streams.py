@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import pct, year_month
+from shoplens.sources.files import path_exists
 from shoplens.sources.schemas import SHOP_ORDERS
 from shoplens.streaming import keyed_log
 from shoplens.streaming.sources import table_stream
@@ -85,7 +86,7 @@ def run_order_ingest(spark: SparkSession, location: str, table_path: str, checkp
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
-    if not keyed_log.path_exists(spark, table_path):
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], SHOP_ORDERS)
     return spark.read.schema(SHOP_ORDERS).parquet(table_path)
 
