@@ -46,9 +46,20 @@ def is_attributed(c: str | Column) -> Column:
 
 
 # --- calendar ----------------------------------------------------------------
+# Labels are built from year, month, day and weekday numbers, which Spark reads
+# from zone-less timestamps without the session time zone; formatting patterns
+# would shift wall times that fall in a daylight-saving gap of that zone.
+
+# English month names, January first.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August",
+               "September", "October", "November", "December")
+# English weekday names, Monday first (ISO weekday 1 to 7).
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def year_month(ts: str | Column) -> Column:
-    return F.date_format(col_(ts), "yyyy-MM")
+    ts = col_(ts)
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
 def year_quarter(ts: str | Column) -> Column:
@@ -56,28 +67,53 @@ def year_quarter(ts: str | Column) -> Column:
     return F.concat(F.year(ts).cast("string"), F.lit("Q"), F.quarter(ts).cast("string"))
 
 
+def iso_weekday(ts: str | Column) -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return ((F.dayofweek(col_(ts)) + 5) % 7 + 1).cast("int")
+
+
 def month_name(ts: str | Column) -> Column:
-    return F.date_format(col_(ts), "MMMM")
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(col_(ts)))
 
 
 def weekday_name(ts: str | Column) -> Column:
-    return F.date_format(col_(ts), "EEEE")
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), iso_weekday(ts))
+
+
+def timestamp_text(ts: str | Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a zone-less timestamp (fractions of a second dropped)."""
+    ts = col_(ts)
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
+                           F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock seconds (fractional) from ``start`` to ``end`` of zone-less timestamps.
+
+    Subtracting two zone-less timestamps gives a day-to-second interval that
+    never involves the session time zone, so daylight-saving changes of the
+    session zone cannot shift a duration. Null when either side is null.
+    """
+    iv = col_(end) - col_(start)
+    return (F.extract(F.lit("DAY"), iv).cast("bigint") * 86400
+            + F.extract(F.lit("HOUR"), iv).cast("bigint") * 3600
+            + F.extract(F.lit("MINUTE"), iv).cast("bigint") * 60
+            + F.extract(F.lit("SECOND"), iv)).cast("double")
 
 
-def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            col_(ts))
+def epoch_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp."""
+    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; null when either is null."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)).cast("double") / F.lit(6e7)
+    return seconds_between(start, end) / F.lit(60.0)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Fractional days from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)).cast("double") / F.lit(8.64e10)
+    return seconds_between(start, end) / F.lit(86400.0)
 
 
 # --- ratios --------------------------------------------------------------------

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import PATH_SEPARATOR, epoch_micros, minutes_between
+from shoplens.functions.columns import PATH_SEPARATOR, epoch_seconds, minutes_between
 
 # Views without a time go into a bucket that sorts after every real hour.
 _UNTIMED_BUCKET = 2 ** 62
@@ -35,7 +35,7 @@ def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
     """
     pv = pageviews.select("website_session_id", "website_pageview_id", "created_at", "pageview_url")
     bucket = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED_BUCKET)).otherwise(
-        F.floor(epoch_micros("created_at") / F.lit(bucket_seconds * 1_000_000)))
+        F.floor(epoch_seconds("created_at") / F.lit(float(bucket_seconds))))
     views = F.array_distinct(F.array_sort(F.collect_list(F.struct(
         F.col("created_at").alias("t"), F.col("website_pageview_id").alias("id"),
         F.col("pageview_url").alias("url")))))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (is_attributed, is_null_word, month_name, others_label,
-                                        quarter_of, short_number_label, unknown_label,
-                                        weekday_name, year_month, year_quarter)
+                                        quarter_of, short_number_label, timestamp_text,
+                                        unknown_label, weekday_name, year_month, year_quarter)
 from shoplens.operators.rollups import distinct_sessions
 from shoplens.plans.features import with_views
 from shoplens.plans.kpis import ceo_financial_kpis
@@ -218,9 +218,8 @@ def filter_domains(t: ShopTables) -> DataFrame:
         F.struct(F.lit("session_device").alias("dimension"), F.col("device_type").alias("value")),
         F.struct(F.lit("session_source").alias("dimension"), F.col("utm_source").alias("value")),
     )).alias("d")).select("d.dimension", "d.value"))
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    bounds = o.agg(F.date_format(F.min("order_date"), fmt).alias("min_order_date"),
-                   F.date_format(F.max("order_date"), fmt).alias("max_order_date")).select(
+    bounds = o.agg(timestamp_text(F.min("order_date")).alias("min_order_date"),
+                   timestamp_text(F.max("order_date")).alias("max_order_date")).select(
         F.explode(F.array(
             F.struct(F.lit("min_order_date").alias("dimension"), F.col("min_order_date").alias("value")),
             F.struct(F.lit("max_order_date").alias("dimension"), F.col("max_order_date").alias("value"))

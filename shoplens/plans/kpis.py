@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import flag_if, money_sum, or_zero, pct, ratio, year_month
+from shoplens.functions.columns import (flag_if, minutes_between, money_sum, or_zero, pct, ratio,
+                                        year_month)
 from shoplens.operators.combine import side_by_side
 from shoplens.operators.rollups import (bounced_sessions, distinct_orders, distinct_sessions,
                                         pageviews_per_session)
@@ -132,7 +133,7 @@ def kpi_session_duration(t: ShopTables) -> DataFrame:
     buyer_sessions = (t.orders.where(F.col("website_session_id").isNotNull())
                       .select("website_session_id").distinct()
                       .withColumn("has_order", F.lit(1)))
-    dur = F.timestamp_diff("MICROSECOND", F.col("s"), F.col("e")).cast("double") / F.lit(6e7)
+    dur = minutes_between("s", "e")
     return (timed.join(buyer_sessions, "website_session_id", "left")
             .agg(F.avg(dur).alias("avg_session_duration_min"),
                  F.avg(F.when(F.col("has_order") == 1, dur)).alias("avg_buyer_session_duration_min")))

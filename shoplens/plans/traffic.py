@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import (is_null_word, others_label, pct, quarter_of,
-                                        unknown_label, weekday_name, year_month)
+from shoplens.functions.columns import (is_null_word, iso_weekday, others_label, pct,
+                                        quarter_of, unknown_label, weekday_name, year_month)
 from shoplens.operators.combine import with_share
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
@@ -169,7 +169,7 @@ def sessions_by_weekday_hour(t: ShopTables) -> DataFrame:
         ["website_session_id"])
     converted = (t.orders.where(F.col("website_session_id").isNotNull())
                  .select("website_session_id").distinct().withColumn("converted", F.lit(1)))
-    iso_day = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
+    iso_day = iso_weekday("created_at")
     return (starts.join(converted, "website_session_id", "left")
             .groupBy(iso_day.alias("weekday"), weekday_name("created_at").alias("weekday_name"),
                      F.hour("created_at").alias("hour"))

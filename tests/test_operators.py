@@ -121,3 +121,44 @@ def test_short_number_labels(spark):
     out = [r.l for r in df.select(short_number_label(F.col("v"), F.col("v").cast("string"))
                                   .alias("l")).collect()]
     assert out == ["1.25M", "1.00K", "999.5", "-2500000.0"]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from shoplens.functions.columns import days_between, minutes_between
+    # Wall times around both daylight-saving changes of New York in 2023.
+    rows = [(dt.datetime(2023, 3, 12, 1, 30), dt.datetime(2023, 3, 12, 2, 30)),
+            (dt.datetime(2023, 11, 5, 0, 30), dt.datetime(2023, 11, 5, 2, 30)),
+            (dt.datetime(2021, 1, 1, 0, 0), dt.datetime(2023, 12, 31, 23, 59, 59, 500000))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(minutes_between("a", "b").alias("m"), days_between("a", "b").alias("d")).collect()
+        paths = {r.website_session_id: r.session_duration_min for r in session_paths(
+            spark.createDataFrame([(1, a, 7, "/x") for a, _ in rows[:1]] + [(2, rows[0][1], 7, "/y")],
+                                  schemas.WEBSITE_PAGEVIEWS)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for (a, b), r in zip(rows, got):
+        assert r.m == pytest.approx((b - a).total_seconds() / 60)
+        assert r.d == pytest.approx((b - a).total_seconds() / 86400)
+    assert paths == {7: pytest.approx(60.0)}
+
+
+def test_calendar_labels_ignore_the_session_time_zone(spark):
+    from shoplens.functions.columns import (month_name, timestamp_text, weekday_name, year_month,
+                                            year_quarter)
+    # 02:30 on 2023-03-12 does not exist in New York; as a zone-less time it must stay as is.
+    df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30),), (dt.datetime(2024, 12, 31, 23, 59),)],
+                               "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(timestamp_text("t").alias("s"), year_month("t").alias("ym"),
+                        month_name("t").alias("m"), weekday_name("t").alias("w"),
+                        year_quarter("t").alias("q")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [
+        ("2023-03-12 02:30:00", "2023-03", "March", "Sunday", "2023Q1"),
+        ("2024-12-31 23:59:00", "2024-12", "December", "Tuesday", "2024Q4")]
