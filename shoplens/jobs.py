@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (approx, conversion, engagement, filters, kpis, pages, products,
                             revenue, traffic)
+from shoplens.functions.columns import year_month
 from shoplens.plans import features, reports
 from shoplens.session import input_tag, shared_path
 from shoplens.sources import csv_exports, quality
@@ -25,11 +26,17 @@ def _out(spark: SparkSession, root: str, name: str) -> str:
 # --- feature tables (written) ---------------------------------------------------
 
 def build_session360(spark: SparkSession, root: str) -> DataFrame:
-    return write_table(load_tables(spark, root).session360(), _out(spark, root, "session360"))
+    """Write the session table partitioned by month of session start."""
+    df = load_tables(spark, root).session360()
+    return write_table(df.withColumn("session_month", year_month("session_created_at")),
+                       _out(spark, root, "session360"), ["session_month"]).drop("session_month")
 
 
 def build_orders360(spark: SparkSession, root: str) -> DataFrame:
-    return write_table(load_tables(spark, root).orders360(), _out(spark, root, "orders360"))
+    """Write the order table partitioned by month of order."""
+    df = load_tables(spark, root).orders360()
+    return write_table(df.withColumn("order_month", year_month("order_date")),
+                       _out(spark, root, "orders360"), ["order_month"]).drop("order_month")
 
 
 def build_product360(spark: SparkSession, root: str) -> DataFrame:

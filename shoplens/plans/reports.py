@@ -9,6 +9,7 @@ short if an executor is lost), then builds its sections from that bundle.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,13 +120,23 @@ def investor_sections(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
+# Sections written at the same time; each is a small job, so a few run side by side.
+PARALLEL_SECTIONS = 4
+
+
 def write_report(spark: SparkSession, sections: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each section under ``folder``; return (section, rows, path) for each."""
-    index = []
-    for name, df in sections.items():
+    """Write each section under ``folder``; return (section, rows, path) for each.
+
+    Sections are independent jobs, submitted from a few threads so the cluster
+    runs them side by side instead of one after another.
+    """
+    def write(item):
+        name, df = item
         path = os.path.join(folder, name)
-        written = write_table(df, path)
-        index.append((name, written.count(), path))
+        return name, write_table(df, path).count(), path
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_SECTIONS) as pool:
+        index = list(pool.map(write, sections.items()))
     return spark.createDataFrame(index, "section string, rows bigint, path string")
 
 
