@@ -121,3 +121,17 @@ def parsed_orders(classified: DataFrame) -> DataFrame:
 def rejected_lines(classified: DataFrame) -> DataFrame:
     return (classified.where(F.col("reason").isNotNull())
             .select("export_file", "line_number", "reason", "line_text"))
+
+
+def export_lines_from_files(spark, path: str) -> DataFrame:
+    """Lines of CSV export files under ``path`` as (export_file, line_number, line_text).
+
+    Each file is read whole by one task (an export holds one month of orders), so
+    line numbers are exact; files are spread over tasks. The result feeds
+    ``classify_lines`` like the stored line table does.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("export_file"), F.col("value"))
+    lines = files.select("export_file", F.posexplode(F.split("value", "\n")).alias("pos", "line_text"))
+    return lines.select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_number"),
+                        "line_text")

@@ -116,3 +116,20 @@ def test_made_up_edge_lines(spark):
     assert r.order_date == dt.datetime(2014, 2, 5, 10, 0)
     assert r.product_name == 'Fox, "Duo" Pack'
     assert r.refund_amount_usd is None and r.utm_campaign is None and r.utm_content is None
+
+
+def test_export_files_round_trip_to_the_line_table(spark, tmp_path):
+    lines_df = read_table(spark, data_root("sf0.01"), "csv_export_lines")
+    by_file = {}
+    for r in lines_df.collect():
+        by_file.setdefault(r.export_file, []).append((r.line_number, r.line_text))
+    for name, lines in by_file.items():
+        text = "\n".join(t for _, t in sorted(lines)) + "\n"
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    from_files = csv_exports.export_lines_from_files(spark, str(tmp_path))
+    a = csv_exports.classify_lines(from_files)
+    b = csv_exports.classify_lines(lines_df)
+    assert sorted(map(tuple, csv_exports.rejected_lines(a).collect())) == \
+        sorted(map(tuple, csv_exports.rejected_lines(b).collect()))
+    assert sorted(map(tuple, csv_exports.parsed_orders(a).collect())) == \
+        sorted(map(tuple, csv_exports.parsed_orders(b).collect()))

@@ -162,3 +162,13 @@ def test_calendar_labels_ignore_the_session_time_zone(spark):
     assert [tuple(r) for r in got] == [
         ("2023-03-12 02:30:00", "2023-03", "March", "Sunday", "2023Q1"),
         ("2024-12-31 23:59:00", "2024-12", "December", "Tuesday", "2024Q4")]
+
+
+def test_to_wide_fills_missing_pairs(spark):
+    from shoplens.operators.reshape import to_wide
+    df = spark.createDataFrame([("gsearch", "brand", 4), ("gsearch", "nonbrand", 9),
+                                ("bsearch", "brand", 2)], "s string, c string, n long")
+    rows = {r.s: (r.brand, r.nonbrand) for r in to_wide(df, "s", "c", "n").collect()}
+    assert rows == {"gsearch": (4, 9), "bsearch": (2, 0)}
+    fixed = to_wide(df, "s", "c", "n", values=["nonbrand", "pilot"])
+    assert fixed.columns == ["s", "nonbrand", "pilot"]
