@@ -27,7 +27,7 @@ from shoplens.sources.schemas import ORDERS360
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "nan", "NaN", "None")
 # A comma that is followed by an even number of double quotes is outside any quoted field.
 FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-EXPORT_DATE_FORMAT = "dd-MM-yyyy HH:mm"
+# Export times are day-first, dd-MM-yyyy HH:mm, with two-digit fields and a four-digit year.
 EXPORT_DATE_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$"
 INTEGER_SHAPE = r"^[+-]?\d+$"
 DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -53,6 +53,20 @@ def _null_token(f: Column) -> Column:
     return F.when(f.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(f)
 
 
+def _export_time(d: Column) -> Column:
+    """Zone-less time from a ``dd-MM-yyyy HH:mm`` text, or null when it is not a real time.
+
+    The digits are taken by position after a shape check and the time is built
+    from them, so the result depends neither on date parser settings nor on the
+    session time zone; impossible days or hours (31 February, hour 25) give null.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(d, start, length).cast("int")
+
+    return F.when(d.rlike(EXPORT_DATE_SHAPE), F.try_make_timestamp_ntz(
+        part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0)))
+
+
 def _int_ok(f: Column, type_name: str) -> Column:
     return f.isNull() | (f.rlike(INTEGER_SHAPE) & f.try_cast(type_name).isNotNull())
 
@@ -72,8 +86,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     names = [f.name for f in ORDERS360.fields]
     field = {name: F.col("fields")[i] for i, name in enumerate(names)}
     date = field["order_date"]
-    date_ok = (date.isNotNull() & date.rlike(EXPORT_DATE_SHAPE)
-               & F.try_to_timestamp(date, F.lit(EXPORT_DATE_FORMAT)).isNotNull())
+    date_ok = date.isNotNull() & _export_time(date).isNotNull()
     numbers_ok = F.lit(True)
     for name in INTEGER_FIELDS:
         numbers_ok = numbers_ok & _int_ok(field[name], "int" if name == "is_repeat_session"
@@ -89,11 +102,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed(field: dict[str, Column]) -> list[Column]:
-    d = field["order_date"]
-    stamp = F.make_timestamp_ntz(
-        F.substring(d, 7, 4).cast("int"), F.substring(d, 4, 2).cast("int"),
-        F.substring(d, 1, 2).cast("int"), F.substring(d, 12, 2).cast("int"),
-        F.substring(d, 15, 2).cast("int"), F.lit(0))
+    stamp = _export_time(field["order_date"])
     out = []
     for f in ORDERS360.fields:
         c = field[f.name]
