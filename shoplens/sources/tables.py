@@ -8,7 +8,6 @@ caller supplies its own, e.g. a filtered copy.
 
 from __future__ import annotations
 
-import dataclasses
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +28,68 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-@dataclasses.dataclass(frozen=True)
+# Bundle field -> raw table name.
+TABLE_OF_FIELD = {
+    "sessions": "website_sessions",
+    "pageviews": "website_pageviews",
+    "orders": "shop_orders",
+    "items": "order_items",
+    "refunds": "order_item_refunds",
+    "products": "products",
+}
+
+
 class ShopTables:
-    sessions: DataFrame
-    pageviews: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    refunds: DataFrame
-    products: DataFrame
-    orders360_override: DataFrame | None = None
-    session360_override: DataFrame | None = None
-
-    def replace(self, **changes) -> "ShopTables":
-        return dataclasses.replace(self, **changes)
+    """The raw shop tables, plus optional supplied per-order and per-session tables.
+
+    Tables given to the constructor are used as they are; the others are opened
+    from ``root`` on first use, so a query lists and opens only the files of the
+    tables it reads. Instances are not changed in place: ``replace`` returns a
+    new bundle.
+    """
+
+    FIELDS = tuple(TABLE_OF_FIELD) + ("orders360_override", "session360_override")
+
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None,
+                 **frames: DataFrame | None):
+        unknown = set(frames) - set(self.FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark, self._root = spark, root
+        self._frames = {k: v for k, v in frames.items() if v is not None}
+
+    def _table(self, field: str) -> DataFrame:
+        if field not in self._frames:
+            if self._spark is None or self._root is None:
+                raise ValueError(f"table {field!r} was not given and there is no folder to read")
+            self._frames[field] = read_table(self._spark, self._root, TABLE_OF_FIELD[field])
+        return self._frames[field]
+
+    sessions = property(lambda self: self._table("sessions"))
+    pageviews = property(lambda self: self._table("pageviews"))
+    orders = property(lambda self: self._table("orders"))
+    items = property(lambda self: self._table("items"))
+    refunds = property(lambda self: self._table("refunds"))
+    products = property(lambda self: self._table("products"))
+
+    @property
+    def orders360_override(self) -> DataFrame | None:
+        return self._frames.get("orders360_override")
+
+    @property
+    def session360_override(self) -> DataFrame | None:
+        return self._frames.get("session360_override")
+
+    def replace(self, **changes: DataFrame | None) -> "ShopTables":
+        """A new bundle with some tables swapped; ``None`` drops a supplied table."""
+        frames = {**self._frames, **changes}
+        return ShopTables(self._spark, self._root, **frames)
 
     @property
     def spark(self) -> SparkSession:
-        return self.sessions.sparkSession
+        if self._spark is not None:
+            return self._spark
+        return next(iter(self._frames.values())).sparkSession
 
     def orders360(self, traffic: bool = True, refunds: bool = True,
                   product: bool = True) -> DataFrame:
@@ -74,12 +118,5 @@ class ShopTables:
 
 
 def load_tables(spark: SparkSession, root: str) -> ShopTables:
-    """Open the six raw shop tables under ``root`` with their declared schemas."""
-    return ShopTables(
-        sessions=read_table(spark, root, "website_sessions"),
-        pageviews=read_table(spark, root, "website_pageviews"),
-        orders=read_table(spark, root, "shop_orders"),
-        items=read_table(spark, root, "order_items"),
-        refunds=read_table(spark, root, "order_item_refunds"),
-        products=read_table(spark, root, "products"),
-    )
+    """The shop tables under ``root``, each opened with its declared schema on first use."""
+    return ShopTables(spark, root)
