@@ -13,7 +13,15 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table.
+
+    A partitioned write is rebalanced by the partition columns first: adaptive
+    execution then sizes each writing task to the advisory partition size,
+    splitting large partitions and merging small ones, so each folder gets a few
+    well-sized files rather than one small file from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
