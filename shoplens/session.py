@@ -56,7 +56,9 @@ def create_session(master: str = "local[*]", app_name: str = "shoplens",
                    extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Build a session for local runs with the library's recommended settings.
 
-    On a cluster, submit with these settings in the job configuration instead.
+    ``checkpoint_dir`` is used only when the environment names no
+    ``spark.checkpoint.dir``. On a cluster, submit with these settings in the
+    job configuration instead.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -64,8 +66,6 @@ def create_session(master: str = "local[*]", app_name: str = "shoplens",
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, checkpoint_dir)

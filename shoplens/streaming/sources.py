@@ -27,3 +27,27 @@ def table_stream(spark: SparkSession, location: str, table: str,
             return reader.parquet(candidate)
     single = os.path.join(location, f"{table}.parquet")
     return reader.option("pathGlobFilter", os.path.basename(single)).parquet(location)
+
+
+def start_query(writer, spark: SparkSession, checkpoint: str, available_now: bool = True,
+                state_partitions: int | None = None):
+    """Start a streaming write; with an available-now trigger, wait until the input is drained.
+
+    ``state_partitions`` sets the number of state partitions of a new query (a
+    restarted query keeps the number recorded in its checkpoint). The session
+    setting is changed only while the query starts: the stream runs on its own
+    copy of the session, and other jobs keep the session's value.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
+    if available_now:
+        query.awaitTermination()
+    return query

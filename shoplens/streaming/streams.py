@@ -23,7 +23,7 @@ from shoplens.functions.columns import pct, year_month
 from shoplens.sources.files import path_exists
 from shoplens.sources.schemas import SHOP_ORDERS
 from shoplens.streaming import keyed_log
-from shoplens.streaming.sources import table_stream
+from shoplens.streaming.sources import start_query, table_stream
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("website_session_id", T.LongType()),
@@ -39,16 +39,6 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    """Start a query and, for an available-now trigger, wait until the input is drained."""
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
 def session_rollup(pageviews: DataFrame) -> DataFrame:
     """Streaming aggregate: distinct pageviews and first/last view per session."""
     return (pageviews.select("website_pageview_id", "website_session_id", "created_at")
@@ -60,15 +50,16 @@ def session_rollup(pageviews: DataFrame) -> DataFrame:
 
 
 def run_session_rollup(spark: SparkSession, location: str, table_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       state_partitions: int | None = None):
     stream = session_rollup(table_stream(spark, location, "website_pageviews",
                                          max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(batch, table_path, batch_id)
 
-    return _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
-                available_now)
+    return start_query(stream.writeStream.outputMode("update").foreachBatch(merge), spark,
+                       checkpoint, available_now, state_partitions)
 
 
 def read_session_rollup(spark: SparkSession, table_path: str) -> DataFrame:
@@ -77,12 +68,14 @@ def read_session_rollup(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_order_ingest(spark: SparkSession, location: str, table_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True):
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     state_partitions: int | None = None):
     """Append each new order id once to a Parquet table (file sink, exactly once)."""
     stream = table_stream(spark, location, "shop_orders", max_files_per_trigger)
     deduped = stream.dropDuplicates(["order_id"])
-    return _run(deduped.writeStream.outputMode("append").format("parquet")
-                .option("path", table_path), checkpoint, available_now)
+    return start_query(deduped.writeStream.outputMode("append").format("parquet")
+                       .option("path", table_path), spark, checkpoint, available_now,
+                       state_partitions)
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -102,7 +95,8 @@ def monthly_keys(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_conversion_by_month(spark: SparkSession, location: str, table_path: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            state_partitions: int | None = None):
     keys = monthly_keys(table_stream(spark, location, "website_sessions", max_files_per_trigger),
                         table_stream(spark, location, "shop_orders", max_files_per_trigger))
     counts = (keys.dropDuplicates(["kind", "year_month", "id"])
@@ -111,8 +105,8 @@ def run_conversion_by_month(spark: SparkSession, location: str, table_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(batch, table_path, batch_id)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
-                available_now)
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(merge), spark,
+                       checkpoint, available_now, state_partitions)
 
 
 def read_conversion_by_month(spark: SparkSession, table_path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_in
 from shoplens.plans.features import ORDER_TRAFFIC_ATTRIBUTES, SESSION_ATTRIBUTES, funnel_stage
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.streaming import keyed_log
-from shoplens.streaming.sources import table_stream
+from shoplens.streaming.sources import start_query, table_stream
 
 ORDERS360_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -114,15 +114,6 @@ def _land(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
         os.path.join(path, f"{keyed_log.BATCH_COLUMN}={batch_id}")).drop(keyed_log.BATCH_COLUMN))
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
 # --- orders ------------------------------------------------------------------------------
 
 def orders360_table_path(folder: str) -> str:
@@ -131,7 +122,7 @@ def orders360_table_path(folder: str) -> str:
 
 def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame, folder: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, state_partitions: int | None = None):
     """Merge arriving orders, refunds and sessions into the order table by order_id."""
     names = ("shop_orders", "order_item_refunds", "website_sessions")
     stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
@@ -185,7 +176,8 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
                              for f in ORDERS360_SCHEMA.fields]))
         keyed_log.write_batch(rebuilt, table, batch_id)
 
-    return _start(stream, merge, checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
+                       state_partitions)
 
 
 def read_orders360(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +209,8 @@ def _add_views(old: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def run_session360_upsert(spark: SparkSession, location: str, folder: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          state_partitions: int | None = None):
     """Merge arriving sessions, pageviews and orders into the session table by session id."""
     names = ("website_sessions", "website_pageviews", "shop_orders")
     stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
@@ -268,7 +261,8 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
             .alias("funnel_stage"))
         keyed_log.write_batch(rebuilt, table, batch_id)
 
-    return _start(stream, merge, checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
+                       state_partitions)
 
 
 def read_session360(spark: SparkSession, folder: str) -> DataFrame:
