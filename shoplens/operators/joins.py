@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "__null_key_salt"
 
+def left_join_nulls_apart(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` in which rows with a null key never enter the join.
 
-def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str,
-                           spread: int = 256) -> DataFrame:
-    """Left join on ``key`` where left rows with a null key are spread over many tasks.
-
-    A null key never matches, but a plain shuffle would send every null-key row
-    to the same task. A second join column, 0 for real keys and a hash bucket
-    for null keys, spreads those rows without changing the result.
+    A null key matches nothing, yet a shuffle would send every null-key row to
+    one task. Those rows are instead passed through with null right-hand columns
+    and appended, so the join itself only sees real keys and can reuse an
+    existing partitioning of ``right`` by ``key``.
     """
-    others = [c for c in left.columns if c != key]
-    salt = F.when(F.col(key).isNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(spread)) + 1
-                  ).otherwise(F.lit(0)) if others else F.lit(0)
-    joined = left.withColumn(_SALT, salt).join(right.withColumn(_SALT, F.lit(0)), [key, _SALT], "left")
-    return joined.drop(_SALT)
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    missing = [F.lit(None).cast(right.schema[c].dataType).alias(c)
+               for c in right.columns if c != key]
+    unmatched = left.where(F.col(key).isNull()).select("*", *missing)
+    return matched.unionByName(unmatched.select(*matched.columns))

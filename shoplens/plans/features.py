@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import minutes_between, money_sum, pct
-from shoplens.operators.joins import left_join_spread_nulls
 from shoplens.operators.rollups import (distinct_orders, distinct_sessions, orders_per_session,
                                         pageview_rollup)
 
@@ -60,33 +59,47 @@ def orders360(orders: DataFrame, refunds: DataFrame, products: DataFrame,
     columns are then null): ``with_traffic`` the session attributes,
     ``with_refunds`` the refund total, ``with_product`` the product name.
     Catalyst cannot drop an unused left join by itself.
+
+    Orders without a session id can be very many (a tracker outage), and a null
+    join key would put them all in one task. They are split off from the raw
+    rows and never enter the session join; copies of an order share their
+    session id, so each part is de-duplicated on its own and every order row is
+    shuffled once.
     """
-    o = distinct_orders(orders, "user_id", "website_session_id", "created_at", "price_usd",
-                        "cogs_usd", "items_purchased", "primary_product_id")
-    if with_refunds:
-        o = o.join(refund_totals(refunds), "order_id", "left")
-    else:
-        o = o.withColumn("refund_amount_usd", F.lit(None).cast("decimal(28,2)"))
-    if with_product:
-        names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
-        o = o.join(names, o["primary_product_id"] == names["product_id"], "left")
-    else:
-        o = o.withColumn("product_name", F.lit(None).cast("string"))
+    base = orders.select("order_id", "user_id", "website_session_id", "created_at", "price_usd",
+                         "cogs_usd", "items_purchased", "primary_product_id")
+    totals = refund_totals(refunds) if with_refunds else None
+    names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
     traffic = distinct_sessions(sessions, *ORDER_TRAFFIC_ATTRIBUTES)
-    if with_traffic:
-        o = left_join_spread_nulls(o, traffic, "website_session_id")
-    else:
-        o = o.select("*", *[F.lit(None).cast(traffic.schema[c].dataType).alias(c)
-                            for c in ORDER_TRAFFIC_ATTRIBUTES])
-    refund = F.col("refund_amount_usd")
-    if with_refunds:
-        refund = F.coalesce(refund, F.lit(0))
-    return o.select(
-        "order_id", "user_id", "website_session_id", F.col("created_at").alias("order_date"),
-        "price_usd", "cogs_usd", "items_purchased",
-        refund.cast("decimal(18,2)").alias("refund_amount_usd"),
-        "product_name", "utm_source", "utm_campaign", "utm_content", "device_type",
-        "is_repeat_session")
+
+    def build(part: DataFrame, join_traffic: bool) -> DataFrame:
+        o = part.dropDuplicates(["order_id"])
+        if with_refunds:
+            o = o.join(totals, "order_id", "left")
+        else:
+            o = o.withColumn("refund_amount_usd", F.lit(None).cast("decimal(28,2)"))
+        if with_product:
+            o = o.join(names, o["primary_product_id"] == names["product_id"], "left")
+        else:
+            o = o.withColumn("product_name", F.lit(None).cast("string"))
+        if join_traffic:
+            o = o.join(traffic, "website_session_id", "left")
+        else:
+            o = o.select("*", *[F.lit(None).cast(traffic.schema[c].dataType).alias(c)
+                                for c in ORDER_TRAFFIC_ATTRIBUTES])
+        refund = F.col("refund_amount_usd")
+        if with_refunds:
+            refund = F.coalesce(refund, F.lit(0))
+        return o.select(
+            "order_id", "user_id", "website_session_id", F.col("created_at").alias("order_date"),
+            "price_usd", "cogs_usd", "items_purchased",
+            refund.cast("decimal(18,2)").alias("refund_amount_usd"),
+            "product_name", *ORDER_TRAFFIC_ATTRIBUTES[:4], "is_repeat_session")
+
+    if not with_traffic:
+        return build(base, False)
+    sid = F.col("website_session_id")
+    return build(base.where(sid.isNotNull()), True).unionByName(build(base.where(sid.isNull()), False))
 
 
 def funnel_stage(total_pageviews, orders_in_session, saw_checkout, saw_cart):

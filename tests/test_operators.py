@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import shorten
-from shoplens.operators.joins import left_join_spread_nulls
+from shoplens.operators.joins import left_join_nulls_apart
 from shoplens.operators.pairs import basket_pair_counts
 from shoplens.operators.paths import session_paths
 from shoplens.operators.standardize import zscores
@@ -87,10 +87,10 @@ def test_zscores_population_deviation_nulls_and_constants(spark):
     assert z[("a", "w")] is None and z[("b", "w")] == pytest.approx(1.0)
 
 
-def test_left_join_spreads_null_keys_without_changing_result(spark):
+def test_left_join_keeps_null_keys_apart_without_changing_result(spark):
     left = spark.createDataFrame([(1, "x"), (None, "y"), (None, "z"), (3, "w")], "k long, v string")
     right = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
-    got = sorted(left_join_spread_nulls(left, right, "k").select("k", "v", "name").collect(),
+    got = sorted(left_join_nulls_apart(left, right, "k").select("k", "v", "name").collect(),
                  key=lambda r: r.v)
     assert [(r.k, r.v, r.name) for r in got] == [(3, "w", None), (1, "x", "one"),
                                                 (None, "y", None), (None, "z", None)]
