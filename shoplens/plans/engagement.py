@@ -21,25 +21,22 @@ def bounce_by_page(t: ShopTables) -> DataFrame:
     """Mean session bounce flag over all views of each URL, in percent; zero rates dropped.
 
     Views are first counted per (URL, session), so a session with very many views
-    meets the session flags as a handful of rows, not as all of its views. Unless
-    a session table is supplied, the flags come from the same per-(URL, session)
-    counts (a session's views are the sum over its URLs, copies sharing one URL),
-    so the pageviews are scanned once.
+    is a handful of rows from then on. Unless a session table is supplied, the
+    session's bounce flag comes from the same counts: a window per session over
+    those rows sums its views (copies share one URL), so pageviews are read once.
     """
     per_page_session = (t.pageviews.groupBy("pageview_url", "website_session_id")
                         .agg(F.countDistinct("website_pageview_id").alias("views")))
+    stored = t.sessions.select("website_session_id")
     if t.session360_override is not None:
         flags = t.session360_override.select("website_session_id", "is_bounce")
+        rows = per_page_session.join(flags, "website_session_id")
     else:
-        stored = t.sessions.select("website_session_id")
-        flags = (per_page_session.groupBy("website_session_id")
-                 .agg(F.sum("views").alias("total"))
-                 .join(stored, "website_session_id", "left_semi")
-                 .select("website_session_id",
-                         F.when(F.col("total") == 1, 1).otherwise(0).alias("is_bounce")))
+        total = F.sum("views").over(Window.partitionBy("website_session_id"))
+        rows = (per_page_session.withColumn("is_bounce", F.when(total == 1, 1).otherwise(0))
+                .join(stored, "website_session_id", "left_semi"))
     rate = pct(F.sum(F.col("views") * F.col("is_bounce")), F.sum("views"))
-    return (per_page_session.where(F.col("pageview_url").isNotNull())
-            .join(flags, "website_session_id")
+    return (rows.where(F.col("pageview_url").isNotNull())
             .groupBy("pageview_url").agg(rate.alias("bounce_rate_pct"))
             .where(F.col("bounce_rate_pct") != 0))
 

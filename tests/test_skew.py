@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_root
 from shoplens import jobs
-from shoplens.plans import features, kpis, pages, products, revenue
+from shoplens.plans import engagement, features, kpis, pages, products, revenue
 from shoplens.sources import quality
 from shoplens.sources.tables import read_table
 
@@ -80,6 +80,8 @@ CASES = {
     "repeat_purchase_interval": (jobs.repeat_purchase_interval,
                                  revenue.REPEAT_PURCHASE_INTERVAL_SQL),
     "visitor_loyalty": (jobs.visitor_loyalty, kpis.VISITOR_LOYALTY_SQL),
+    "bounce_by_page": (jobs.bounce_by_page, engagement.BOUNCE_BY_PAGE_SQL),
+    "landing_pages": (jobs.landing_pages, pages.LANDING_PAGES_SQL),
     "product_top_channels": (jobs.product_top_channels, products.PRODUCT_TOP_CHANNELS_SQL),
     "source_quality_report": (jobs.source_quality_report, quality.QUALITY_REPORT_SQL),
 }
