@@ -83,28 +83,22 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def _top_value(base: DataFrame, column: str, out: str) -> DataFrame:
-    """Per product, the non-null value carried by most orders; ties go to the smallest value."""
-    counts = (base.where(F.col(column).isNotNull()).groupBy("product_id", column)
-              .agg(F.count(F.lit(1)).alias("n")))
-    return counts.groupBy("product_id").agg(
-        F.min_by(column, F.struct((-F.col("n")).alias("neg_n"), F.col(column).alias("v")))
-        .alias(out))
-
-
 def product_top_channels(t: ShopTables) -> DataFrame:
+    """Per product: sessions and buyers reached through its orders, and their top source and device.
+
+    One aggregation over (product, order) rows: distinct counts for the reach,
+    and ``mode`` for the most frequent source and device (nulls ignored, ties to
+    the smallest value), which keeps one small value count per product.
+    """
     product_orders = (t.items.select("product_id", "order_id").where(F.col("product_id").isNotNull())
                       .distinct())
     orders = t.orders_traffic().select("order_id", "website_session_id", "user_id", "utm_source",
-                                  "device_type")
-    base = product_orders.join(orders, "order_id")
-    reach = base.groupBy("product_id").agg(
+                                       "device_type")
+    return (product_orders.join(orders, "order_id").groupBy("product_id").agg(
         F.countDistinct("website_session_id").alias("total_sessions"),
-        F.countDistinct("user_id").alias("unique_buyers"))
-    return (reach.join(_top_value(base, "utm_source", "top_utm_source"), "product_id", "left")
-            .join(_top_value(base, "device_type", "top_device_type"), "product_id", "left")
-            .select("product_id", "total_sessions", "unique_buyers", "top_utm_source",
-                    "top_device_type"))
+        F.countDistinct("user_id").alias("unique_buyers"),
+        F.mode("utm_source", deterministic=True).alias("top_utm_source"),
+        F.mode("device_type", deterministic=True).alias("top_device_type")))
 
 
 PRODUCT_TOP_CHANNELS_SQL = with_views("""

@@ -172,3 +172,20 @@ def test_to_wide_fills_missing_pairs(spark):
     assert rows == {"gsearch": (4, 9), "bsearch": (2, 0)}
     fixed = to_wide(df, "s", "c", "n", values=["nonbrand", "pilot"])
     assert fixed.columns == ["s", "nonbrand", "pilot"]
+
+
+def test_top_value_ties_go_to_the_smallest_value(spark):
+    from fixtures import tables, ts, money
+    # Made-up orders: product 1 has two gsearch and two bsearch orders, one order without source.
+    sessions = [(s, ts("2022-01-01 10:00"), s, 0, src, None, None, dev, None)
+                for s, src, dev in [(1, "gsearch", "mobile"), (2, "gsearch", "desktop"),
+                                    (3, "bsearch", "mobile"), (4, "bsearch", "desktop"),
+                                    (5, None, None)]]
+    orders = [(10 + s, ts("2022-01-01 11:00"), s, 100 + s, 1, 1, money(10), money(4))
+              for s in range(1, 6)]
+    items = [(100 + s, ts("2022-01-01 11:00"), 10 + s, 1, 1, money(10), money(4)) for s in range(1, 6)]
+    t = tables(spark, sessions, [], orders, items, [], [(1, ts("2021-01-01 00:00"), "P1")])
+    from shoplens.plans.products import product_top_channels
+    r = product_top_channels(t).first()
+    assert (r.total_sessions, r.unique_buyers) == (5, 5)
+    assert (r.top_utm_source, r.top_device_type) == ("bsearch", "desktop")
