@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, others_label, pct, ratio, year_month
-from shoplens.operators.rollups import bounced_sessions, distinct_sessions
+from shoplens.operators.rollups import distinct_sessions
 from shoplens.operators.standardize import zscores
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
@@ -163,7 +163,7 @@ def channel_kpi_matrix(t: ShopTables, item_revenue: bool = False) -> DataFrame:
     """
     sessions = distinct_sessions(t.sessions, "utm_source", "user_id").where(
         F.col("utm_source").isNotNull())
-    bounced = bounced_sessions(t.pageviews).withColumn("bounced", F.lit(1))
+    bounced = t.bounced_sessions().withColumn("bounced", F.lit(1))
     traffic = (sessions.join(bounced, "website_session_id", "left")
                .groupBy("utm_source").agg(
                    F.count(F.lit(1)).alias("total_sessions"),

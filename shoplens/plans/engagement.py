@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import others_label, pct, quarter_of
 from shoplens.operators.combine import with_share
-from shoplens.operators.rollups import bounced_sessions, distinct_sessions
+from shoplens.operators.rollups import distinct_sessions
 from shoplens.plans.features import FUNNEL_STAGES, with_views
 from shoplens.sources.tables import ShopTables
 
@@ -85,7 +85,7 @@ FROM r WHERE bounce_rate_pct <> 0
 
 def bounce_count_by_source(t: ShopTables) -> DataFrame:
     sources = distinct_sessions(t.sessions, "utm_source").where(F.col("utm_source").isNotNull())
-    counts = (bounced_sessions(t.pageviews).join(sources, "website_session_id")
+    counts = (t.bounced_sessions().join(sources, "website_session_id")
               .groupBy("utm_source").agg(F.count(F.lit(1)).alias("bounce_sessions")))
     return with_share(counts, "bounce_sessions")
 
@@ -106,7 +106,7 @@ FROM c
 def _bounce_by_pair(t: ShopTables, second: str) -> DataFrame:
     sessions = distinct_sessions(t.sessions, "utm_source", second).where(
         F.col("utm_source").isNotNull() & F.col(second).isNotNull())
-    flagged = sessions.join(bounced_sessions(t.pageviews).withColumn("b", F.lit(1)),
+    flagged = sessions.join(t.bounced_sessions().withColumn("b", F.lit(1)),
                             "website_session_id", "left")
     return (flagged.groupBy("utm_source", second)
             .agg(F.count(F.lit(1)).alias("sessions"), F.count("b").alias("bounced_sessions"))

@@ -110,9 +110,12 @@ def funnel_stage(total_pageviews, orders_in_session, saw_checkout, saw_cart):
             .otherwise(F.lit("Dropped at Product")))
 
 
-def session360(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+def session360(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
+               rollup: DataFrame | None = None) -> DataFrame:
+    """``rollup`` is the per-session pageview rollup when the caller already has it."""
     s = distinct_sessions(sessions, "created_at", *SESSION_ATTRIBUTES)
-    joined = (s.join(pageview_rollup(pageviews), "website_session_id", "left")
+    views = rollup if rollup is not None else pageview_rollup(pageviews)
+    joined = (s.join(views, "website_session_id", "left")
               .join(orders_per_session(orders), "website_session_id", "left"))
     views = F.coalesce(F.col("total_pageviews"), F.lit(0)).cast("bigint")
     n_orders = F.coalesce(F.col("orders_in_session"), F.lit(0)).cast("bigint")

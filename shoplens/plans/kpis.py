@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import (flag_if, minutes_between, money_sum, or_zero, pct, ratio,
                                         year_month)
 from shoplens.operators.combine import side_by_side
-from shoplens.operators.rollups import (bounced_sessions, distinct_orders, distinct_sessions,
-                                        pageviews_per_session)
+from shoplens.operators.rollups import distinct_orders, distinct_sessions
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
 
@@ -127,9 +126,9 @@ GROUP BY utm_source
 
 
 def kpi_session_duration(t: ShopTables) -> DataFrame:
-    timed = (t.pageviews.where(F.col("created_at").isNotNull())
-             .groupBy("website_session_id")
-             .agg(F.min("created_at").alias("s"), F.max("created_at").alias("e")))
+    timed = (t.pageview_rollup().where(F.col("first_view_at").isNotNull())
+             .select("website_session_id", F.col("first_view_at").alias("s"),
+                     F.col("last_view_at").alias("e")))
     buyer_sessions = (t.orders.where(F.col("website_session_id").isNotNull())
                       .select("website_session_id").distinct()
                       .withColumn("has_order", F.lit(1)))
@@ -151,7 +150,7 @@ FROM d LEFT JOIN b USING (website_session_id)
 
 
 def kpi_bounce(t: ShopTables) -> DataFrame:
-    bounced = bounced_sessions(t.pageviews).agg(F.count(F.lit(1)).alias("bounce_sessions"))
+    bounced = t.bounced_sessions().agg(F.count(F.lit(1)).alias("bounce_sessions"))
     sessions = t.sessions.agg(F.countDistinct("website_session_id").alias("total_sessions"))
     return side_by_side(bounced, sessions).select(
         "bounce_sessions", "total_sessions",
@@ -220,7 +219,7 @@ def ceo_engagement_kpis(t: ShopTables) -> DataFrame:
         stored = t.sessions.select("website_session_id")
         sessions = side_by_side(
             stored.agg(F.countDistinct("website_session_id").alias("total_sessions")),
-            bounced_sessions(t.pageviews).join(stored, "website_session_id", "left_semi")
+            t.bounced_sessions().join(stored, "website_session_id", "left_semi")
             .agg(F.count(F.lit(1)).alias("bounced")))
     orders = t.orders_traffic().agg(
         F.count(F.lit(1)).alias("orders"),
@@ -287,7 +286,7 @@ SELECT * FROM a, b
 
 def investor_traffic_kpis(t: ShopTables) -> DataFrame:
     sessions = t.sessions.agg(F.countDistinct("website_session_id").alias("total_sessions"))
-    single = bounced_sessions(t.pageviews).agg(F.count(F.lit(1)).alias("single_pageview_sessions"))
+    single = t.bounced_sessions().agg(F.count(F.lit(1)).alias("single_pageview_sessions"))
     buyers = t.orders.agg(F.countDistinct("user_id").alias("buyers"))
     users = t.sessions.agg(F.countDistinct("user_id").alias("users"))
     return side_by_side(sessions, single, buyers, users).select(
@@ -347,9 +346,9 @@ FROM (SELECT user_id, COUNT(DISTINCT website_session_id) AS n FROM website_sessi
 
 def pageview_kpis(t: ShopTables) -> DataFrame:
     stored = t.sessions.select("website_session_id")
-    per_session = pageviews_per_session(t.pageviews).join(stored, "website_session_id", "left_semi")
+    per_session = t.pageview_rollup().join(stored, "website_session_id", "left_semi")
     return per_session.agg(
-        F.coalesce(F.sum("pageviews"), F.lit(0)).cast("bigint").alias("total_pageviews"),
+        F.coalesce(F.sum("total_pageviews"), F.lit(0)).cast("bigint").alias("total_pageviews"),
         F.count(F.lit(1)).alias("unique_page_views"))
 
 

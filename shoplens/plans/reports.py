@@ -20,7 +20,13 @@ from shoplens.sources.tables import ShopTables
 
 
 def materialize(t: ShopTables, folder: str) -> ShopTables:
-    """Write the bundle's order and session tables under ``folder`` and read them back."""
+    """Write the bundle's shared tables under ``folder`` and read them back.
+
+    The per-session pageview rollup, the session table built on it and the order
+    table are computed once; every section then reads the written copies.
+    """
+    rollup = write_table(t.pageview_rollup(), os.path.join(folder, "_pageview_rollup"))
+    t = t.replace(pageview_rollup_override=rollup)
     orders360 = write_table(t.orders360(), os.path.join(folder, "_orders360"))
     session360 = write_table(t.session360(), os.path.join(folder, "_session360"))
     return t.replace(orders360_override=orders360, session360_override=session360)

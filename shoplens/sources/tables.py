@@ -48,7 +48,8 @@ class ShopTables:
     new bundle.
     """
 
-    FIELDS = tuple(TABLE_OF_FIELD) + ("orders360_override", "session360_override")
+    FIELDS = tuple(TABLE_OF_FIELD) + ("orders360_override", "session360_override",
+                                      "pageview_rollup_override")
 
     def __init__(self, spark: SparkSession | None = None, root: str | None = None,
                  **frames: DataFrame | None):
@@ -80,9 +81,19 @@ class ShopTables:
     def session360_override(self) -> DataFrame | None:
         return self._frames.get("session360_override")
 
+    @property
+    def pageview_rollup_override(self) -> DataFrame | None:
+        return self._frames.get("pageview_rollup_override")
+
     def replace(self, **changes: DataFrame | None) -> "ShopTables":
-        """A new bundle with some tables swapped; ``None`` drops a supplied table."""
+        """A new bundle with some tables swapped; ``None`` drops a supplied table.
+
+        Swapping the pageviews drops a supplied pageview rollup unless a new one
+        is given, since the rollup is derived from them.
+        """
         frames = {**self._frames, **changes}
+        if "pageviews" in changes and "pageview_rollup_override" not in changes:
+            frames.pop("pageview_rollup_override", None)
         return ShopTables(self._spark, self._root, **frames)
 
     @property
@@ -109,12 +120,30 @@ class ShopTables:
         """Orders with their session's traffic attributes only (no refund or product join)."""
         return self.orders360(refunds=False, product=False)
 
+    def pageview_rollup(self) -> DataFrame:
+        """Per session id seen in pageviews: distinct pageviews, first and last view, page flags.
+
+        Sessions missing from the session table are included. A report writes
+        this once and its sections share it, so the largest table is aggregated
+        once per report.
+        """
+        if self.pageview_rollup_override is not None:
+            return self.pageview_rollup_override
+        from shoplens.operators.rollups import pageview_rollup
+        return pageview_rollup(self.pageviews)
+
+    def bounced_sessions(self) -> DataFrame:
+        """Session ids with exactly one distinct pageview (bounces recounted from pageviews)."""
+        from pyspark.sql import functions as F
+        return (self.pageview_rollup().where(F.col("total_pageviews") == 1)
+                .select("website_session_id"))
+
     def session360(self) -> DataFrame:
         """One row per stored session with pageview, duration, order and funnel facts."""
         if self.session360_override is not None:
             return self.session360_override
         from shoplens.plans.features import session360
-        return session360(self.sessions, self.pageviews, self.orders)
+        return session360(self.sessions, self.pageviews, self.orders, self.pageview_rollup())
 
 
 def load_tables(spark: SparkSession, root: str) -> ShopTables:
