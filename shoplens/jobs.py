@@ -417,3 +417,11 @@ def launch_sales_curve(spark, root):
 
 def sessions_by_weekday_hour(spark, root):
     return traffic.sessions_by_weekday_hour(load_tables(spark, root))
+
+
+def funnel_by_source(spark, root):
+    return engagement.funnel_by_source(load_tables(spark, root))
+
+
+def refund_rate_by_month(spark, root):
+    return products.refund_rate_by_month(load_tables(spark, root))

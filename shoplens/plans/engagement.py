@@ -193,3 +193,31 @@ SELECT funnel_stage, CAST(stage_rank AS INTEGER) AS stage_rank, users,
            funnel_stage ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS pct_of_first
 FROM u
 """, "session360")
+
+
+def funnel_by_source(t: ShopTables) -> DataFrame:
+    """Sessions per cleaned source label and funnel stage, with each stage's share of the label.
+
+    Source labels follow the website clean-up (null, 'NULL' and '' become 'Others').
+    Shares are taken within a label over the already aggregated rows.
+    """
+    counts = (t.session360().groupBy(others_label("utm_source").alias("source_label"),
+                                     "funnel_stage")
+              .agg(F.count(F.lit(1)).alias("sessions"))
+              .withColumn("stage_rank", stage_rank(F.col("funnel_stage"))))
+    label_total = F.sum("sessions").over(Window.partitionBy("source_label"))
+    return counts.select("source_label", "funnel_stage", "stage_rank", "sessions",
+                         pct(F.col("sessions"), label_total).alias("share_pct"))
+
+
+FUNNEL_BY_SOURCE_SQL = with_views("""
+, c AS (SELECT CASE WHEN utm_source IS NULL OR utm_source IN ('NULL', '') THEN 'Others'
+                    ELSE utm_source END AS source_label, funnel_stage, COUNT(*) AS sessions
+        FROM session360 GROUP BY 1, 2)
+SELECT source_label, funnel_stage,
+       CAST(CASE funnel_stage WHEN 'Landing Bounce' THEN 1 WHEN 'Dropped at Product' THEN 2
+            WHEN 'Dropped at Checkout' THEN 3 WHEN 'Dropped at Cart' THEN 4
+            WHEN 'Converted Session' THEN 5 END AS INTEGER) AS stage_rank,
+       sessions, 100.0::DOUBLE * sessions / SUM(sessions) OVER (PARTITION BY source_label) AS share_pct
+FROM c
+""", "session360")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import days_between
+from shoplens.functions.columns import days_between, pct, year_month
 from shoplens.operators.pairs import basket_pair_counts
 from shoplens.plans.features import product360, with_views
 from shoplens.sources.tables import ShopTables
@@ -154,3 +154,33 @@ SELECT i.product_id, p.product_name,
 FROM i JOIN products p USING (product_id)
 GROUP BY 1, 2, 3
 """
+
+
+def refund_rate_by_month(t: ShopTables) -> DataFrame:
+    """Per product and month of order: items sold, items refunded and the refund rate in percent.
+
+    Items are distinct item ids; an item counts as refunded once however many
+    refunds it got. Refunds are reduced to distinct refunded item ids before
+    they meet the items, so the join sees one row per item on each side.
+    """
+    items = _distinct_items(t, "product_id", "created_at")
+    refunded = (t.refunds.select("order_item_id").distinct().withColumn("refunded", F.lit(1)))
+    return (items.join(refunded, "order_item_id", "left")
+            .groupBy("product_id", year_month("created_at").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("items"), F.count("refunded").alias("refunded_items"))
+            .withColumn("refund_rate_pct", pct("refunded_items", "items"))
+            .join(_names(t), "product_id", "left")
+            .select("product_id", "product_name", "year_month", "items", "refunded_items",
+                    "refund_rate_pct"))
+
+
+REFUND_RATE_BY_MONTH_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, product_id, created_at FROM order_items),
+r AS (SELECT DISTINCT order_item_id FROM order_item_refunds),
+g AS (SELECT i.product_id, strftime(i.created_at, '%Y-%m') AS year_month, COUNT(*) AS items,
+             COUNT(r.order_item_id) AS refunded_items
+      FROM i LEFT JOIN r USING (order_item_id) GROUP BY 1, 2)
+SELECT g.product_id, p.product_name, g.year_month, g.items, g.refunded_items,
+       100.0::DOUBLE * g.refunded_items / g.items AS refund_rate_pct
+FROM g LEFT JOIN products p USING (product_id)
+"""

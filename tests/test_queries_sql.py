@@ -109,6 +109,8 @@ CASES = {
     "launch_sales_curve": (jobs.launch_sales_curve, products.LAUNCH_SALES_CURVE_SQL),
     "sessions_by_weekday_hour": (jobs.sessions_by_weekday_hour,
                                  traffic.SESSIONS_BY_WEEKDAY_HOUR_SQL),
+    "funnel_by_source": (jobs.funnel_by_source, engagement.FUNNEL_BY_SOURCE_SQL),
+    "refund_rate_by_month": (jobs.refund_rate_by_month, products.REFUND_RATE_BY_MONTH_SQL),
 }
 
 SCALES = [s for s in ("sf0.01", "odd")
