@@ -170,23 +170,21 @@ def channel_kpi_matrix(t: ShopTables, item_revenue: bool = False) -> DataFrame:
                    F.countDistinct("user_id").alias("total_users"),
                    F.count("bounced").alias("bounce_sessions")))
     orders = t.orders_traffic().where(F.col("utm_source").isNotNull())
+    if item_revenue:
+        # Item amounts are totalled per order first, so the orders meet one row
+        # per order and a single aggregation by source gives every order column.
+        per_order = (t.items.select("order_item_id", "order_id", "price_usd", "cogs_usd")
+                     .dropDuplicates(["order_item_id"]).groupBy("order_id")
+                     .agg(F.sum("price_usd").alias("item_price"),
+                          F.sum("cogs_usd").alias("item_cogs")))
+        orders = (orders.drop("price_usd", "cogs_usd").join(per_order, "order_id", "left")
+                  .withColumnRenamed("item_price", "price_usd")
+                  .withColumnRenamed("item_cogs", "cogs_usd"))
     order_side = orders.groupBy("utm_source").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("price_usd").cast("decimal(18,2)").alias("revenue"),
-        F.sum("cogs_usd").cast("decimal(18,2)").alias("cogs"),
+        money_sum("price_usd").alias("revenue"),
+        money_sum("cogs_usd").alias("cogs"),
         F.countDistinct("user_id").alias("buyers"))
-    if item_revenue:
-        items = (t.items.select("order_item_id", "order_id", "price_usd", "cogs_usd")
-                 .dropDuplicates(["order_item_id"])
-                 .join(orders.select("order_id", "utm_source"), "order_id")
-                 .groupBy("utm_source").agg(
-                     money_sum("price_usd").alias("item_revenue"),
-                     money_sum("cogs_usd").alias("item_cogs")))
-        order_side = (order_side.drop("revenue", "cogs").join(items, "utm_source", "left")
-                      .select("utm_source", "orders",
-                              F.coalesce("item_revenue", F.lit(0).cast("decimal(18,2)")).alias("revenue"),
-                              F.coalesce("item_cogs", F.lit(0).cast("decimal(18,2)")).alias("cogs"),
-                              "buyers"))
     j = traffic.join(order_side, "utm_source", "left")
     return j.select(
         "utm_source", "total_sessions", "total_users", "bounce_sessions",
