@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import conversion, engagement, filters, kpis, pages, revenue, traffic
 from shoplens.plans import products as product_plans
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import current_version, write_table
 from shoplens.sources.tables import ShopTables
 
 
@@ -131,7 +131,7 @@ PARALLEL_SECTIONS = 4
 
 
 def write_report(spark: SparkSession, sections: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each section under ``folder``; return (section, rows, path) for each.
+    """Write each section under ``folder``; return (section, rows, path of the written version).
 
     Sections are independent jobs, submitted from a few threads so the cluster
     runs them side by side instead of one after another.
@@ -139,7 +139,8 @@ def write_report(spark: SparkSession, sections: dict[str, DataFrame], folder: st
     def write(item):
         name, df = item
         path = os.path.join(folder, name)
-        return name, write_table(df, path).count(), path
+        written = write_table(df, path)
+        return name, written.count(), current_version(spark, path)
 
     with ThreadPoolExecutor(max_workers=PARALLEL_SECTIONS) as pool:
         index = list(pool.map(write, sections.items()))

@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import RAW_TABLES
+from shoplens.sources.sinks import write_table
 from shoplens.sources.tables import ShopTables, read_table
 
 
 def load_source_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write each raw table de-duplicated under ``out_dir``; one report row per table."""
+    """Write each raw table de-duplicated under ``out_dir``; one report row per table.
+
+    Each table is written as a new version of ``out_dir/<table>`` (see
+    ``sinks.write_table``), so a rerun replaces the clean copies.
+    """
     rows = []
     for name in RAW_TABLES:
         df = read_table(spark, root, name)
-        target = os.path.join(out_dir, name)
-        df.distinct().write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
+        written = write_table(df.distinct(), os.path.join(out_dir, name))
         rows.append((name, df.count(), written.count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 

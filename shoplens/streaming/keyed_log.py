@@ -1,15 +1,19 @@
 """A result table kept current by micro-batches: one partition per batch, latest row per key.
 
 Each micro-batch writes only the rows it changed, into its own partition
-``batch_id=N``. Writing a partition replaces it, so a batch that runs again
-after a failure or restart writes the same rows again and changes nothing. The
-current table is the latest row of every key over all partitions, which is a
-single aggregation keyed by the table key (``max_by`` merges map-side).
+``batch_id=N`` (in a fresh ``attempt=<id>`` folder, so nothing is ever deleted).
+A batch that runs again after a failure or restart computes the same rows, so a
+second attempt of the same batch holds copies of the first. The current table
+is the latest row of every key over all batches, which is a single aggregation
+keyed by the table key (``max_by`` merges map-side) and is indifferent to such
+copies.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +24,15 @@ from shoplens.sources.files import path_exists
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the partition of ``batch_id`` under ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+ATTEMPT_COLUMN = "attempt"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write ``df`` as a new attempt of batch ``batch_id`` under ``path``; return its folder."""
+    target = os.path.join(path, f"{BATCH_COLUMN}={batch_id}",
+                          f"{ATTEMPT_COLUMN}={time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType,
@@ -32,6 +42,8 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType,
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if ATTEMPT_COLUMN in df.columns:
+        df = df.drop(ATTEMPT_COLUMN)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     return df

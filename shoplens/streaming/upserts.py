@@ -107,11 +107,8 @@ def _land(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
     Every later step reads the copy, so the stream's stateful plan runs exactly
     once per batch, and the merge has a short lineage if an executor is lost.
     """
-    path = os.path.join(folder, "landing")
-    keyed_log.write_batch(batch, path, batch_id)
-    spark = batch.sparkSession
-    return (spark.read.option("basePath", path).parquet(
-        os.path.join(path, f"{keyed_log.BATCH_COLUMN}={batch_id}")).drop(keyed_log.BATCH_COLUMN))
+    written = keyed_log.write_batch(batch, os.path.join(folder, "landing"), batch_id)
+    return batch.sparkSession.read.parquet(written)
 
 
 # --- orders ------------------------------------------------------------------------------
