@@ -24,15 +24,20 @@ def page_in(url, pages: tuple[str, ...]):
     return F.lower(url).isin(*variants)
 
 
-def pageview_rollup(pageviews: DataFrame) -> DataFrame:
-    """Per session id in pageviews: distinct pageviews, first and last view, checkout/cart visits."""
+def pageview_rollup(pageviews: DataFrame, checkout_pages: tuple[str, ...] = CHECKOUT_PAGES,
+                    cart_pages: tuple[str, ...] = (CART_PAGE,)) -> DataFrame:
+    """Per session id in pageviews: distinct pageviews, first and last view, checkout/cart visits.
+
+    The page sets that mark a checkout or a cart visit are parameters, so a shop
+    with other page names can keep the funnel rule.
+    """
     url = F.col("pageview_url")
     return (pageviews.groupBy("website_session_id").agg(
         F.countDistinct("website_pageview_id").alias("total_pageviews"),
         F.min("created_at").alias("first_view_at"),
         F.max("created_at").alias("last_view_at"),
-        F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
-        F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart")))
+        F.max(F.when(page_in(url, checkout_pages), 1).otherwise(0)).alias("saw_checkout"),
+        F.max(F.when(page_in(url, cart_pages), 1).otherwise(0)).alias("saw_cart")))
 
 
 def pageviews_per_session(pageviews: DataFrame) -> DataFrame:

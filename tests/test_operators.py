@@ -189,3 +189,13 @@ def test_top_value_ties_go_to_the_smallest_value(spark):
     r = product_top_channels(t).first()
     assert (r.total_sessions, r.unique_buyers) == (5, 5)
     assert (r.top_utm_source, r.top_device_type) == ("bsearch", "desktop")
+
+
+def test_funnel_pages_are_parameters(spark):
+    from shoplens.operators.rollups import pageview_rollup
+    rows = [(1, dt.datetime(2022, 1, 1, 10), 5, "/Basket/"), (2, dt.datetime(2022, 1, 1, 11), 5, "/home")]
+    df = spark.createDataFrame(rows, schemas.WEBSITE_PAGEVIEWS)
+    default = pageview_rollup(df).first()
+    custom = pageview_rollup(df, cart_pages=("/basket",)).first()
+    assert (default.saw_cart, custom.saw_cart) == (0, 1)
+    assert custom.total_pageviews == 2
