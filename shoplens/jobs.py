@@ -357,9 +357,8 @@ def approx_buyers_by_source(spark, root):
 
 def load_csv_order_exports(spark, root):
     """Parse the CSV export lines; write parsed orders and the quarantine table."""
-    classified = csv_exports.classify_lines(read_table(spark, root, "csv_export_lines"))
-    write_table(csv_exports.rejected_lines(classified), _out(spark, root, "csv_export_rejects"))
-    return write_table(csv_exports.parsed_orders(classified), _out(spark, root, "csv_orders360"))
+    return csv_exports.load_order_exports(read_table(spark, root, "csv_export_lines"),
+                                          _out(spark, root, "csv_exports"))
 
 
 def csv_export_rejects(spark, root):

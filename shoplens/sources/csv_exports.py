@@ -144,3 +144,20 @@ def export_lines_from_files(spark, path: str) -> DataFrame:
     lines = files.select("export_file", F.posexplode(F.split("value", "\n")).alias("pos", "line_text"))
     return lines.select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_number"),
                         "line_text")
+
+
+def load_order_exports(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines; write the orders and the quarantined lines under ``out_dir``.
+
+    Writes ``out_dir/orders`` and ``out_dir/rejects`` as new table versions and
+    returns the written orders.
+    """
+    from shoplens.sources.sinks import write_table
+    classified = classify_lines(lines)
+    write_table(rejected_lines(classified), f"{out_dir.rstrip('/')}/rejects")
+    return write_table(parsed_orders(classified), f"{out_dir.rstrip('/')}/orders")
+
+
+def load_order_export_files(spark, files_path: str, out_dir: str) -> DataFrame:
+    """Like ``load_order_exports``, reading the CSV export files under ``files_path``."""
+    return load_order_exports(export_lines_from_files(spark, files_path), out_dir)

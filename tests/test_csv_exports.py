@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import re
+import tempfile
 from decimal import Decimal, InvalidOperation
 
 import pytest
@@ -127,6 +128,9 @@ def test_export_files_round_trip_to_the_line_table(spark, tmp_path):
         text = "\n".join(t for _, t in sorted(lines)) + "\n"
         (tmp_path / name).write_bytes(text.encode("utf-8"))
     from_files = csv_exports.export_lines_from_files(spark, str(tmp_path))
+    loaded = csv_exports.load_order_export_files(spark, str(tmp_path),
+                                                 tempfile.mkdtemp(prefix="shoplens-exports-"))
+    assert loaded.count() == csv_exports.parsed_orders(csv_exports.classify_lines(lines_df)).count()
     a = csv_exports.classify_lines(from_files)
     b = csv_exports.classify_lines(lines_df)
     assert sorted(map(tuple, csv_exports.rejected_lines(a).collect())) == \
