@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import quality_rules
+from shoplens.llm import html_text, personal_data, quality_rules
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,3 +15,26 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text measures and whether the quality rules keep it."""
     return quality_rules.rate_documents(documents(spark, sf_dir).select("doc_id", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data.find_personal_data(documents(spark, sf_dir).select("doc_id", "text"))
+    base = personal_data.KINDS[:4]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def only(*kinds: str):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(only(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(only(*base)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
