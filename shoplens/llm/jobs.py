@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import html_text, personal_data, quality_rules
+from shoplens.llm import html_text, ngram_join, personal_data, quality_rules
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +38,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(only(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(only(*base)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id among its near duplicates."""
+    return ngram_join.link_documents(documents(spark, sf_dir))
