@@ -54,16 +54,29 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word; return the hashes and, per text, where its words start (one more at the end).
-
-    ``lower`` folds A-Z; other letters stay as they are.
-    """
+def _word_begins(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and which of them begin one; a word ends with its text."""
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[1:-1][offsets[1:-1] < len(data)]
     begins[cuts] = inside[cuts]
+    return inside, begins
+
+
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word and the byte after its last."""
+    inside, begins = _word_begins(data, offsets)
+    ends = inside & np.append(~inside[1:] | begins[1:], True)[:len(inside)]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word; return the hashes and, per text, where its words start (one more at the end).
+
+    ``lower`` folds A-Z; other letters stay as they are.
+    """
+    inside, begins = _word_begins(data, offsets)
     starts = np.flatnonzero(begins)
     word_starts = np.searchsorted(starts, offsets)
     if not len(starts):
