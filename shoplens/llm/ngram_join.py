@@ -36,8 +36,8 @@ from shoplens.session import ensure_checkpoint_dir
 
 #: Shingles are counted in blocks of about this many to find frequent ones.
 COUNTED_AT_ONCE = 4_000_000
-#: Shingles found in so many sets are listed last. Which ones are found only affects speed.
-FREQUENT, MOST_FREQUENT = 50, 100_000
+#: Shingles that blocks find repeated so many times in all are listed last. Which ones are found only affects speed.
+FREQUENT, MOST_FREQUENT = 20, 200_000
 #: Larger groups of nodes are compared block by block.
 BLOCK = 1024
 #: Size of the bit filter that spares most sets that no pair needs from being shuffled.
@@ -76,8 +76,8 @@ def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Per document its node, set size and, once a task, bitmap; and the frequent shingles of the task."""
     def frequent(blocks: list[np.ndarray], like: pa.RecordBatch) -> pa.RecordBatch:
         values, times = np.unique(np.concatenate(blocks), return_counts=True)
-        top = np.argsort(-times, kind="stable")[:MOST_FREQUENT // 10]
-        top = top[times[top] > 2]
+        top = np.argsort(-times, kind="stable")[:MOST_FREQUENT]
+        top = top[times[top] > 1]
         none = pa.nulls(len(top))
         return _batch(none.cast(like["doc_id"].type), none, none, none, values[top].view(np.int64), times[top])
 
