@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import html_text, ngram_join, personal_data, quality_rules
+from shoplens.llm import (html_text, license_scan, mixing, ngram_join, packing, personal_data, quality_model,
+                          quality_rules)
+
+#: Share of all words that each language should have in a training corpus.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,3 +49,37 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest doc_id among its near duplicates."""
     return ngram_join.link_documents(documents(spark, sf_dir))
+
+
+def rate_documents(docs: DataFrame) -> DataFrame:
+    """Language memberships and sampling rates of (doc_id, text, domain); the domains are the labels to learn from."""
+    return mixing.mixing_rates(docs.select("doc_id", "text"), docs, LANGUAGE_WEIGHTS)
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to use every document so that languages reach their target weights."""
+    return rate_documents(documents(spark, sf_dir).select("doc_id", "text", F.col("lang").alias("domain")))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.find_licenses(documents(spark, sf_dir).select("doc_id", "text")).drop("text")
+
+
+def tokenizer_path() -> str:
+    """The tokenizer for packing, in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence."""
+    return packing.pack_documents(documents(spark, sf_dir), tokenizer_path())
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; labels of the held-out fold are not learned from."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    model = quality_model.train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality_model.score_documents(docs, model).select(
+        "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))

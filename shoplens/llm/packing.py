@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import WordTokenizer
+from shoplens.llm.tokens import word_tokenizer
 from shoplens.session import ensure_checkpoint_dir
 
 #: A combination of lengths (in grains) with how often each occurs in it, and how many sequences use it.
@@ -102,23 +102,19 @@ def plan_sequences(histogram: dict[int, int], full: int) -> list[Use]:
             use(ways[j], int(times[j]))
     while left.any():
         way: dict[int, int] = {}
-        room = full
-        while room and len(fits := np.flatnonzero(left[:room + 1])):
+        room, free = full, left.copy()
+        while room and len(fits := np.flatnonzero(free[:room + 1])):
             k = int(fits[-1])
-            way[k] = min(int(left[k]), room // k)
+            way[k] = min(int(free[k]), room // k)
             room -= k * way[k]
-            if way[k] == int(left[k]) or room < k:
-                left_k, left[k] = int(left[k]), 0  # out of sight while the others are chosen
-                way[k] = way[k] | left_k << 32
-        for k, packed in way.items():
-            way[k], left[k] = packed & 0xFFFFFFFF, packed >> 32
+            free[k] = 0  # used up, or too long for what is left
         use(way, int(left.sum()))
     return uses
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Tokenize documents and cut them into pieces of at most ``length`` ids."""
-    tokenizer = WordTokenizer(path)
+    tokenizer = word_tokenizer(path)
     for batch in batches:
         rows, starts, lengths, sums, totals = [], [], [], [], []
         row = 0

@@ -95,7 +95,10 @@ class AttentionModel:
 
     def score(self, passages: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability that each text is good."""
-        return _forward(self.weights, (passages - self.mean) / self.scale, bounds)[0]
+        return _forward(self.weights, self.scaled(passages), bounds)[0]
+
+    def scaled(self, passages: np.ndarray) -> np.ndarray:
+        return np.clip((passages - self.mean) / self.scale, -20, 20)
 
 
 def _forward(weights: tuple[np.ndarray, ...], x: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -154,24 +157,22 @@ def train(passages: np.ndarray, bounds: np.ndarray, labels: np.ndarray, width: i
     return AttentionModel(tuple(weights), mean, scale)
 
 
-def train_on(labelled: DataFrame, sample: int = 6000, passages: int = 60_000) -> AttentionModel:
-    """Train on at most ``sample`` rows of ``labelled`` (text, label), chosen by a hash of the text.
+def train_on(labelled: DataFrame, passages: int = 60_000) -> AttentionModel:
+    """Train on a table of (text, label) of bounded size; rows without a label are left out.
 
-    Rows without a label are left out. Of all passages of the sample, whole
-    documents are used until there are ``passages``, which bounds the driver's
-    memory. Without any label the model gives 0.5 for every text.
+    Documents are used until they have so many ``passages``, which bounds the
+    driver's memory; a longer one is passed over. Without any label the model
+    gives 0.5 for every text.
     """
     known = labelled.where("label is not null").select("text", F.col("label").cast("double").alias("label"))
-    chosen = known.orderBy(F.xxhash64("text"), "label").limit(sample)
-    encoded = chosen.mapInArrow(_encode_labelled, "label double, passages binary").toArrow()
+    encoded = known.mapInArrow(_encode_labelled, "label double, passages binary").toArrow()
     parts, labels, total = [], [], 0
-    for label, own in zip(encoded["label"].to_pylist(), encoded["passages"].to_pylist()):
+    for own, label in sorted(zip(encoded["passages"].to_pylist(), encoded["label"].to_pylist())):
         part = np.frombuffer(own, np.float32).reshape(-1, N_FEATURES)
-        if parts and total + len(part) > passages:
-            continue
-        parts.append(part)
-        labels.append(label)
-        total += len(part)
+        if total + len(part) <= passages:
+            parts.append(part)
+            labels.append(label)
+            total += len(part)
     if not parts:
         parts, labels = [np.zeros((1, N_FEATURES), np.float32)], [0.5]
     bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -210,8 +211,12 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> AttentionModel:
-    """Train on the labelled documents outside the held-out fold; ``labels`` has doc_id and quality."""
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
-    known = known.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return train_on(docs.select("doc_id", "text").join(known, "doc_id"))
+def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> AttentionModel:
+    """Train on at most ``sample`` labels outside the held-out fold, chosen by a hash of doc_id.
+
+    ``labels`` has doc_id and quality; only the texts of chosen documents are moved.
+    """
+    doc_id = F.col("doc_id")
+    known = labels.where(F.col("quality").isNotNull() & doc_id.isNotNull() & ~held_out(doc_id))
+    chosen = known.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(sample)
+    return train_on(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(2 * sample))

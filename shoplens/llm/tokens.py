@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ KNOWN_WORDS = 2_000_000
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer file whose words end at white space."""
+    """Ids of texts by a tokenizer file whose words end at white space and that folds case."""
 
     def __init__(self, path: str, separator: str = "<|endoftext|>"):
         """``separator`` is one of the tokenizer's special strings; it is put between words to tell their ids apart."""
@@ -70,14 +71,15 @@ class WordTokenizer:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (ids, offsets) for runs of rows in order; null texts count as empty."""
         for _, data, offsets in text_slices(column):
-            hashes, word_starts = word_hashes(data, offsets, lower=False)
+            # Case matters only where a text may hold special strings; the tokenizer folds it anyway.
+            whole = data.tobytes()
+            hashes, word_starts = word_hashes(data, offsets, lower=b"<|" not in whole)
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self._hashes) + len(distinct) > KNOWN_WORDS:
                 self._forget()
             new = ~np.isin(distinct, self._hashes, assume_unique=True)
             if new.any():
                 begins, ends = word_places(data, offsets)
-                whole = data.tobytes()
                 self._learn(distinct[new], [whole[a:b] for a, b in zip(
                     begins[first[new]].tolist(), ends[first[new]].tolist())])
             at = np.searchsorted(self._hashes, distinct)[which]
@@ -86,3 +88,9 @@ class WordTokenizer:
             total = int(ends[-1]) if len(ends) else 0
             places = np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
             yield self._ids[places], np.concatenate([[0], ends])[word_starts]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer for a file; tasks that follow each other share its known words."""
+    return WordTokenizer(path)
