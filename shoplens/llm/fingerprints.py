@@ -66,6 +66,13 @@ def fingerprint(text: Column) -> Column:
             F.size(found).cast("bigint"))))
 
 
+def _combined(left: Column, right: Column, sign: int) -> Column:
+    """``left`` plus or minus ``right``, each lane modulo its own power of two; the count of runs is a plain number."""
+    masks = [_IDENTITY_MASK] * IDENTITY_LANES + [_LIKENESS_MASK] * LIKENESS_LANES + [-1]
+    sums = F.zip_with(left, right, lambda a, b: a + sign * b)
+    return F.zip_with(sums, F.array(*[F.lit(m).cast("bigint") for m in masks]), lambda x, mask: x.bitwiseAND(mask))
+
+
 def add(left: Column, right: Column) -> Column:
     """Fingerprint of two texts' paragraphs taken together."""
     return _combined(left, right, 1)
