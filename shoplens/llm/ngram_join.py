@@ -14,8 +14,8 @@ threshold. The join finds them without comparing all pairs:
 
 Links only have to connect what belongs together, so a tile first passes on the
 most similar pairs that join its nodes (one pair fewer than nodes). A second
-round passes on every remaining pair whose ends are still in different
-components. No link between components is lost, and a group of thousands of near
+round takes the tiles of which pairs were held back and passes on every pair
+whose ends are still in different components. No link between components is lost, and a group of thousands of near
 copies does not turn into all its pairs.
 """
 
@@ -52,8 +52,8 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles that hash to each bit; at least 4 bits per shingle."""
-    width = max(64, 1 << int(4 * len(shingles) - 1).bit_length())
+    """Parity of the number of shingles that hash to each bit; 2 to 4 bits per shingle."""
+    width = max(64, 1 << int(2 * len(shingles) - 1).bit_length())
     counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -246,32 +246,40 @@ def _joining_pairs(cost: np.ndarray, most: int) -> list[tuple[int, int]]:
 
 
 def _compare(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a tile that the bitmaps do not rule out and whose labels differ: every one, or just enough to join."""
+    """Pairs of a tile that the bitmaps do not rule out and whose labels differ: every one, or just enough to join.
+
+    Tiles of which pairs were held back are named in rows of their own.
+    """
     none = np.iinfo(np.int32).max
 
-    def pairs_of(sizes: np.ndarray, labels: np.ndarray, bitmaps: list[bytes]) -> list[tuple[int, int]]:
+    def pairs_of(sizes: np.ndarray, labels: np.ndarray, bitmaps: list[bytes]) -> tuple[list[tuple[int, int]], bool]:
         both = sizes[:, None] + sizes[None]
         differing = _differing_bits(bitmaps)
         possible = (100 + percent) * differing.astype(np.int64) <= (100 - percent) * both
         possible &= labels[:, None] != labels[None]
         if every or possible.sum() <= 2:
-            return [(i, j) for i, j in np.argwhere(np.triu(possible, 1)).tolist()]
-        return _joining_pairs(np.where(possible, differing, none), none - 1)
+            return [(i, j) for i, j in np.argwhere(np.triu(possible, 1)).tolist()], True
+        joining = _joining_pairs(np.where(possible, differing, none), none - 1)
+        return joining, 2 * len(joining) == possible.sum()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "tile"):
             tiles, nodes, sizes, labels = (table[c].to_numpy() for c in ("tile", "node", "n", "label"))
             bits = table["bits"]
             starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
-            found = []
+            found, unfinished = [], []
             for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(tiles)]):
                 if end - at > 1 and (labels[at:end] != labels[at]).any():
                     own = nodes[at:end]
-                    found += [(int(own[i]), int(own[j])) for i, j in pairs_of(
-                        sizes[at:end], labels[at:end], bits[at:end].to_pylist())]
-            if found:
-                pairs = np.sort(np.array(found, np.int64), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                    pairs, complete = pairs_of(sizes[at:end], labels[at:end], bits[at:end].to_pylist())
+                    found += [sorted((int(own[i]), int(own[j]))) for i, j in pairs]
+                    if not complete:
+                        unfinished.append(int(tiles[at]))
+            blank = [None] * len(unfinished)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*(a for a, _ in found), *blank], pa.int64()),
+                 pa.array([*(b for _, b in found), *blank], pa.int64()),
+                 pa.array([*[None] * len(found), *unfinished], pa.int64())], ["a", "b", "tile"])
 
     return run
 
@@ -349,14 +357,20 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
              .mapInArrow(_tiles(percent), "tile bigint, node bigint").distinct().checkpoint())
     bitmaps = rows.where("bits is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
-    def candidates(labels: DataFrame | None) -> DataFrame:
+    def compared(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
         known = (bitmaps.withColumn("label", F.col("node")) if labels is None else
                  bitmaps.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
         return (tiles.join(known, "node").repartition("tile").sortWithinPartitions("tile", "n", "node")
-                .mapInArrow(_compare(percent, labels is not None), "a bigint, b bigint").distinct().checkpoint())
+                .mapInArrow(_compare(percent, labels is not None), "a bigint, b bigint, tile bigint")
+                .distinct().checkpoint())
+
+    def true_links(found: DataFrame) -> DataFrame:
+        return _true_links(texts, found.where("a is not null").select("a", "b"), words, percent)
 
-    labels = connected_components(_true_links(texts, candidates(None), words, percent))
-    more = _true_links(texts, candidates(labels), words, percent)
+    first = compared(tiles, None)
+    labels = connected_components(true_links(first))
+    unfinished = tiles.join(first.where("tile is not null").select("tile"), "tile", "left_semi")
+    more = true_links(compared(unfinished, labels))
     labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
 
     linked = rows.where("node is not null").select("doc_id", "node", "n")
