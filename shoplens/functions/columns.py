@@ -59,7 +59,7 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 def year_month(ts: str | Column) -> Column:
     ts = col_(ts)
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def year_quarter(ts: str | Column) -> Column:
@@ -83,8 +83,9 @@ def weekday_name(ts: str | Column) -> Column:
 def timestamp_text(ts: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of a zone-less timestamp (fractions of a second dropped)."""
     ts = col_(ts)
-    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
                            F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts))
+    return F.when(ts.isNotNull(), text)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

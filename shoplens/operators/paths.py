@@ -36,14 +36,16 @@ def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
     pv = pageviews.select("website_session_id", "website_pageview_id", "created_at", "pageview_url")
     bucket = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED_BUCKET)).otherwise(
         F.floor(epoch_seconds("created_at") / F.lit(float(bucket_seconds))))
-    views = F.array_distinct(F.array_sort(F.collect_list(F.struct(
+    views = F.array_sort(F.collect_list(F.struct(
         F.col("created_at").alias("t"), F.col("website_pageview_id").alias("id"),
-        F.col("pageview_url").alias("url")))))
+        F.col("pageview_url").alias("url"))))
     level1 = (pv.withColumn("bucket", bucket)
               .groupBy("website_session_id", "bucket")
               .agg(views.alias("views"),
                    F.min("created_at").alias("start"), F.max("created_at").alias("end")))
-    urls = F.filter(F.transform("views", lambda v: v["url"]), lambda u: u.isNotNull())
+    # Equal views are neighbours once sorted, so repeated rows drop out in one pass.
+    fresh = F.filter("views", lambda v, i: (i == 0) | ~v.eqNullSafe(F.get("views", i - 1)))
+    urls = F.filter(F.transform(fresh, lambda v: v["url"]), lambda u: u.isNotNull())
     if only is not None:
         level1 = level1.join(only.select("website_session_id").distinct(), "website_session_id",
                              "left_semi")

@@ -34,8 +34,7 @@ FROM pv GROUP BY website_session_id
 def path_duration_stats(t: ShopTables) -> DataFrame:
     return (session_paths(t).groupBy(F.col("pageview_url").alias("session_path"))
             .agg(F.count(F.lit(1)).alias("session_count"),
-                 F.avg("session_duration_min").alias("avg_duration_min"))
-            .orderBy(F.desc_nulls_last("avg_duration_min"), "session_path"))
+                 F.avg("session_duration_min").alias("avg_duration_min")))
 
 
 PATH_DURATION_STATS_SQL = f"""

@@ -28,9 +28,9 @@ NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "nan", "NaN", "None")
 # A comma that is followed by an even number of double quotes is outside any quoted field.
 FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Export times are day-first, dd-MM-yyyy HH:mm, with two-digit fields and a four-digit year.
-EXPORT_DATE_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$"
-INTEGER_SHAPE = r"^[+-]?\d+$"
-DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+EXPORT_DATE_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
+INTEGER_SHAPE = r"^[+-]?\d+\z"
+DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 FIELD_COUNT = len(ORDERS360.fields)
 INTEGER_FIELDS = ("user_id", "website_session_id", "items_purchased", "is_repeat_session")
@@ -40,7 +40,7 @@ REASONS = ("field_count", "bad_order_id", "bad_date", "bad_number")
 
 
 def _clean_text(line: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def _unquote(f: Column) -> Column:

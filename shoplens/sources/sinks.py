@@ -27,12 +27,13 @@ def new_version(path: str) -> str:
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The newest version folder of the table folder ``path``."""
+    """The newest version folder of the table folder ``path`` whose write has finished."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [st.getPath().getName() for st in fs.listStatus(folder)
-             if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)]
+             if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
+             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     if not names:
         raise FileNotFoundError(f"no table version under {path}")
     return os.path.join(path, max(names))

@@ -199,3 +199,17 @@ def test_funnel_pages_are_parameters(spark):
     custom = pageview_rollup(df, cart_pages=("/basket",)).first()
     assert (default.saw_cart, custom.saw_cart) == (0, 1)
     assert custom.total_pageviews == 2
+
+
+def test_labels_of_a_missing_time_are_null(spark):
+    from shoplens.functions.columns import timestamp_text, year_month, year_quarter
+    row = spark.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS t")
+    assert tuple(row.select(year_month("t"), year_quarter("t"), timestamp_text("t")).first()) == (None, None, None)
+
+
+def test_only_one_trailing_carriage_return_is_ignored(spark):
+    from pyspark.sql import functions as F
+    from shoplens.sources.csv_exports import INTEGER_SHAPE, _clean_text
+    # Made-up damaged lines.
+    rows = spark.createDataFrame([("5\r",), ("5\r\r",)], "line string").select(_clean_text(F.col("line")).alias("c"))
+    assert [r[0] for r in rows.select(F.col("c").rlike(INTEGER_SHAPE)).collect()] == [True, False]

@@ -37,3 +37,10 @@ def test_repeated_batch_attempt_changes_nothing(spark, tmp_path):
     assert latest == [(1, 10), (2, 21), (3, 30)]
     before = sorted(map(tuple, keyed_log.read_latest(spark, path, schema, ["k"], before=1).collect()))
     assert before == [(1, 10), (2, 20)]
+
+
+def test_unfinished_versions_are_passed_over(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "unfinished")
+    write_table(spark.range(3), path)
+    os.makedirs(os.path.join(path, "version=99990101T000000-unfinished"))
+    assert read_current(spark, path).count() == 3
