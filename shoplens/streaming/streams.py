@@ -15,6 +15,7 @@ batch id, so a batch re-run after a failure writes the same result again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from shoplens.functions.columns import pct, year_month
 from shoplens.sources.files import path_exists
 from shoplens.sources.schemas import SHOP_ORDERS
-from shoplens.streaming import keyed_log
+from shoplens.streaming.keyed_table import KeyedTable
 from shoplens.streaming.sources import start_query, table_stream
 
 ROLLUP_SCHEMA = T.StructType([
@@ -30,12 +31,14 @@ ROLLUP_SCHEMA = T.StructType([
     T.StructField("total_pageviews", T.LongType()),
     T.StructField("first_view_at", T.TimestampNTZType()),
     T.StructField("last_view_at", T.TimestampNTZType()),
+    T.StructField("is_bounce", T.IntegerType()),
 ])
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year_month", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("n", T.LongType()),
+    T.StructField("sessions", T.LongType()),
+    T.StructField("converted_sessions", T.LongType()),
+    T.StructField("conversion_rate_pct", T.DoubleType()),
 ])
 
 
@@ -55,16 +58,26 @@ def run_session_rollup(spark: SparkSession, location: str, table_path: str, chec
     stream = session_rollup(table_stream(spark, location, "website_pageviews",
                                          max_files_per_trigger))
 
+    # Counts only grow, so the larger one is the newer.
+    views = F.max("total_pageviews")
+    columns = [views.alias("total_pageviews"), F.min("first_view_at").alias("first_view_at"),
+               F.max("last_view_at").alias("last_view_at"), F.when(views == 1, 1).otherwise(0).alias("is_bounce")]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, table_path, batch_id)
+        rows = batch.persist(StorageLevel.DISK_ONLY)  # computed once, though its ranges are looked up first
+        rollup_table(spark, table_path).merge(rows, batch_id, *columns)
+        rows.unpersist()
 
     return start_query(stream.writeStream.outputMode("update").foreachBatch(merge), spark,
                        checkpoint, available_now, state_partitions)
 
 
+def rollup_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, ROLLUP_SCHEMA, "website_session_id")
+
+
 def read_session_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = keyed_log.read_latest(spark, table_path, ROLLUP_SCHEMA, ["website_session_id"])
-    return latest.withColumn("is_bounce", F.when(F.col("total_pageviews") == 1, 1).otherwise(0))
+    return rollup_table(spark, table_path).read()
 
 
 def run_order_ingest(spark: SparkSession, location: str, table_path: str, checkpoint: str,
@@ -99,23 +112,25 @@ def run_conversion_by_month(spark: SparkSession, location: str, table_path: str,
                             state_partitions: int | None = None):
     keys = monthly_keys(table_stream(spark, location, "website_sessions", max_files_per_trigger),
                         table_stream(spark, location, "shop_orders", max_files_per_trigger))
-    counts = (keys.dropDuplicates(["kind", "year_month", "id"])
-              .groupBy("year_month", "kind").agg(F.count(F.lit(1)).alias("n")))
+    sessions, converted = (F.count_if(F.col("kind") == kind) for kind in ("session", "converted"))
+    counts = (keys.dropDuplicates(["kind", "year_month", "id"]).groupBy("year_month")
+              .agg(sessions.alias("sessions"), converted.alias("converted_sessions")))
+    most = [F.max(c) for c in ("sessions", "converted_sessions")]  # counts only grow
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, table_path, batch_id)
+        rows = batch.where("sessions > 0").persist(StorageLevel.DISK_ONLY)
+        monthly_table(spark, table_path).merge(
+            rows, batch_id, most[0].alias("sessions"), most[1].alias("converted_sessions"),
+            pct(most[1], most[0]).alias("conversion_rate_pct"))
+        rows.unpersist()
 
     return start_query(counts.writeStream.outputMode("update").foreachBatch(merge), spark,
                        checkpoint, available_now, state_partitions)
 
 
+def monthly_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, MONTHLY_SCHEMA, "year_month")
+
+
 def read_conversion_by_month(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = keyed_log.read_latest(spark, table_path, MONTHLY_SCHEMA, ["year_month", "kind"])
-    wide = latest.groupBy("year_month").agg(
-        F.max(F.when(F.col("kind") == "session", F.col("n"))).alias("sessions"),
-        F.max(F.when(F.col("kind") == "converted", F.col("n"))).alias("converted_sessions"))
-    conv = F.coalesce(F.col("converted_sessions"), F.lit(0)).cast("bigint")
-    return (wide.where(F.col("sessions").isNotNull())
-            .select("year_month", F.col("sessions").cast("bigint").alias("sessions"),
-                    conv.alias("converted_sessions"),
-                    pct(conv, "sessions").alias("conversion_rate_pct")))
+    return monthly_table(spark, table_path).read()

@@ -3,20 +3,13 @@
 Both jobs read their raw tables as file streams, tag each row with its table
 and key, and drop keys already seen with the stream's own de-duplication state
 (RocksDB, spread by key, versioned with the checkpoint). Each micro-batch
-therefore holds only new orders, refunds, sessions or pageviews, and
-``foreachBatch`` extends the affected rows:
-
-* per-key running totals (refund sums per order; pageview count, first and
-  last view and page flags per session; orders per session) are kept as keyed
-  logs and merged with the batch's new rows;
-* the result rows of the touched keys are rebuilt from those totals and written
-  to the table's log.
-
-Every write replaces the partition of its batch id, and every read of earlier
-state is limited to batches below the current one and to the touched keys, so a
-batch re-run after a restart writes exactly what it wrote before and a batch
-costs in proportion to its own rows and the keys they touch. The written tables
-are read as the latest row per key (see ``keyed_log``).
+therefore holds only new orders, refunds, sessions or pageviews.
+
+What is known of every order or session so far is kept in a table of facts.
+A batch merges its rows into the ranges of that table which they touch, and then
+writes the same ranges of the result table anew (see ``keyed_table``). So the
+result holds one row per key, and a batch costs in proportion to the ranges it
+touches, however many batches came before.
 """
 
 from __future__ import annotations
@@ -32,7 +25,7 @@ from shoplens.functions.columns import minutes_between
 from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_in
 from shoplens.plans.features import ORDER_TRAFFIC_ATTRIBUTES, SESSION_ATTRIBUTES, funnel_stage
 from shoplens.sources.schemas import RAW_TABLES
-from shoplens.streaming import keyed_log
+from shoplens.streaming.keyed_table import KEYS_PER_RANGE, KeyedTable
 from shoplens.streaming.sources import start_query, table_stream
 
 ORDERS360_SCHEMA = T.StructType([
@@ -58,24 +51,34 @@ SESSION360_SCHEMA = T.StructType([
     T.StructField("is_bounce", T.IntegerType()), T.StructField("funnel_stage", T.StringType()),
 ])
 
-VIEW_ROLLUP_SCHEMA = T.StructType([
-    T.StructField("website_session_id", T.LongType()), T.StructField("views", T.LongType()),
-    T.StructField("first_view_at", T.TimestampNTZType()),
-    T.StructField("last_view_at", T.TimestampNTZType()),
-    T.StructField("saw_checkout", T.IntegerType()), T.StructField("saw_cart", T.IntegerType()),
-])
+def _part(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([schema[n] for n in names])
+
 
-ORDER_COUNT_SCHEMA = T.StructType([
-    T.StructField("website_session_id", T.LongType()), T.StructField("orders", T.LongType()),
+# Columns of the order table that the order's own row and its product give.
+ORDER_COLUMNS = ("user_id", "website_session_id", "order_date", "price_usd", "cogs_usd", "items_purchased",
+                 "product_name")
+
+ORDER_FACTS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order", _part(ORDERS360_SCHEMA, *ORDER_COLUMNS)),
+    T.StructField("refund", T.DecimalType(28, 2)),
+    T.StructField("traffic", _part(ORDERS360_SCHEMA, *ORDER_TRAFFIC_ATTRIBUTES)),
 ])
 
-REFUND_TOTAL_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("refund_amount_usd", T.DecimalType(28, 2)),
+TRAFFIC_SCHEMA = T.StructType([T.StructField("website_session_id", T.LongType()), ORDER_FACTS_SCHEMA["traffic"]])
+
+SESSION_ORDERS_SCHEMA = T.StructType([
+    T.StructField("website_session_id", T.LongType()), T.StructField("order_id", T.LongType()),
 ])
 
-TRAFFIC_SCHEMA = T.StructType(
-    [T.StructField("website_session_id", T.LongType())]
-    + [f for f in RAW_TABLES["website_sessions"][0].fields if f.name in ORDER_TRAFFIC_ATTRIBUTES])
+SESSION_FACTS_SCHEMA = T.StructType([
+    T.StructField("website_session_id", T.LongType()),
+    T.StructField("session", _part(SESSION360_SCHEMA, "session_created_at", *SESSION_ATTRIBUTES)),
+    T.StructField("views", T.LongType()), T.StructField("orders", T.LongType()),
+    T.StructField("first_view_at", T.TimestampNTZType()), T.StructField("last_view_at", T.TimestampNTZType()),
+    T.StructField("saw_checkout", T.IntegerType()), T.StructField("saw_cart", T.IntegerType()),
+])
 
 
 def new_keys_stream(streams: dict[str, DataFrame]) -> DataFrame:
@@ -107,161 +110,118 @@ def _land(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
     Every later step reads the copy, so the stream's stateful plan runs exactly
     once per batch, and the merge has a short lineage if an executor is lost.
     """
-    written = keyed_log.write_batch(batch, os.path.join(folder, "landing"), batch_id)
-    return batch.sparkSession.read.parquet(written)
+    landed = KeyedTable(batch.sparkSession, os.path.join(folder, "landing"), batch.schema, "kind")
+    landed.replace(batch, [0], batch_id)
+    return landed.read(before=batch_id + 1)
 
 
 # --- orders ------------------------------------------------------------------------------
 
-def orders360_table_path(folder: str) -> str:
-    return os.path.join(folder, "orders360")
+def orders360_table(spark: SparkSession, folder: str, keys_per_range: int = KEYS_PER_RANGE) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(folder, "orders360"), ORDERS360_SCHEMA, "order_id", keys_per_range)
 
 
 def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame, folder: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, state_partitions: int | None = None):
+                         available_now: bool = True, state_partitions: int | None = None,
+                         keys_per_range: int = KEYS_PER_RANGE):
     """Merge arriving orders, refunds and sessions into the order table by order_id."""
     names = ("shop_orders", "order_item_refunds", "website_sessions")
     stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
                               for n in names})
-    table = orders360_table_path(folder)
-    refunds_log = os.path.join(folder, "state", "refund_totals")
-    traffic_log = os.path.join(folder, "state", "session_traffic")
-    names_dim = products.select("product_id", "product_name").dropDuplicates(["product_id"])
+
+    def state(name: str, schema: T.StructType, key: str) -> KeyedTable:
+        return KeyedTable(spark, os.path.join(folder, "state", name), schema, key, keys_per_range)
+
+    table = orders360_table(spark, folder, keys_per_range)
+    facts = state("order_facts", ORDER_FACTS_SCHEMA, "order_id")
+    traffic = state("session_traffic", TRAFFIC_SCHEMA, "website_session_id")
+    session_orders = state("session_orders", SESSION_ORDERS_SCHEMA, "website_session_id")
+    product_names = products.select(F.col("product_id").alias("primary_product_id"), "product_name").dropDuplicates(
+        ["primary_product_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = _land(batch, folder, batch_id)
-        new_orders = _rows(batch, "shop_orders")
-        new_refunds = _rows(batch, "order_item_refunds")
-        new_traffic = _rows(batch, "website_sessions").select(
-            "website_session_id", *ORDER_TRAFFIC_ATTRIBUTES)
-
-        # Refund totals per order, extended by the batch's new refunds.
-        delta = new_refunds.groupBy("order_id").agg(
-            F.sum("refund_amount_usd").alias("refund_amount_usd"))
-        old = keyed_log.read_latest(spark, refunds_log, REFUND_TOTAL_SCHEMA, ["order_id"],
-                                    before=batch_id, only=delta)
-        totals = (old.unionByName(delta).groupBy("order_id")
-                  .agg(F.sum("refund_amount_usd").cast("decimal(28,2)").alias("refund_amount_usd")))
-        keyed_log.write_batch(totals, refunds_log, batch_id)
-        keyed_log.write_batch(new_traffic, traffic_log, batch_id)
-
-        # Orders to rebuild: new ones, and earlier ones with a new refund or session row.
-        earlier = keyed_log.read_log(spark, table, ORDERS360_SCHEMA, before=batch_id).drop(
-            keyed_log.BATCH_COLUMN)
-        touched_earlier = (earlier.join(delta.select("order_id"), "order_id", "left_semi")
-                           .unionByName(earlier.join(new_traffic.select("website_session_id"),
-                                                     "website_session_id", "left_semi"))
-                           .select("order_id").distinct())
-        earlier_rows = keyed_log.read_latest(spark, table, ORDERS360_SCHEMA, ["order_id"],
-                                             before=batch_id, only=touched_earlier)
-        base_new = (new_orders.join(names_dim, new_orders["primary_product_id"]
-                                    == names_dim["product_id"], "left")
-                    .select("order_id", "user_id", "website_session_id",
-                            F.col("created_at").alias("order_date"), "price_usd", "cogs_usd",
-                            "items_purchased", "product_name"))
-        base = base_new.unionByName(earlier_rows.select(*base_new.columns))
-        refund_now = keyed_log.read_latest(spark, refunds_log, REFUND_TOTAL_SCHEMA, ["order_id"],
-                                           before=batch_id + 1, only=base)
-        traffic_now = keyed_log.read_latest(spark, traffic_log, TRAFFIC_SCHEMA,
-                                            ["website_session_id"], before=batch_id + 1,
-                                            only=base.where(F.col("website_session_id").isNotNull()))
-        rebuilt = (base.join(refund_now, "order_id", "left")
-                   .join(traffic_now, "website_session_id", "left")
-                   .select(*[F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
-                             if f.name == "refund_amount_usd" else F.col(f.name)
-                             for f in ORDERS360_SCHEMA.fields]))
-        keyed_log.write_batch(rebuilt, table, batch_id)
+        orders = (_rows(batch, "shop_orders").withColumnRenamed("created_at", "order_date")
+                  .join(product_names, "primary_product_id", "left"))
+        refunds = (_rows(batch, "order_item_refunds").groupBy("order_id")
+                   .agg(F.sum("refund_amount_usd").cast("decimal(28,2)").alias("refund")))
+        sessions = _rows(batch, "website_sessions").select(
+            "website_session_id", F.struct(*ORDER_TRAFFIC_ATTRIBUTES).alias("traffic"))
+        placed = orders.where(F.col("website_session_id").isNotNull()).select("website_session_id", "order_id")
+
+        # New sessions meet the orders that came before them, new orders all sessions so far.
+        waiting = session_orders.read(session_orders.ranges_of(sessions), batch_id).join(sessions, "website_session_id")
+        known = traffic.read(traffic.ranges_of(placed), batch_id).unionByName(sessions)
+        tagged = waiting.unionByName(placed.join(known, "website_session_id")).select("order_id", "traffic")
+
+        news = (orders.select("order_id", F.struct(*ORDER_COLUMNS).alias("order"))
+                .unionByName(refunds, allowMissingColumns=True).unionByName(tagged, allowMissingColumns=True))
+        ranges = facts.merge(news, batch_id, F.first("order", ignorenulls=True).alias("order"),
+                             F.sum("refund").cast("decimal(28,2)").alias("refund"),
+                             F.first("traffic", ignorenulls=True).alias("traffic"))
+        session_orders.add(placed, batch_id)
+        traffic.add(sessions, batch_id)
+        refund = F.coalesce("refund", F.lit(0)).cast("decimal(18,2)").alias("refund_amount_usd")
+        table.replace(facts.read(ranges, batch_id + 1).where(F.col("order").isNotNull())
+                      .select("order_id", "order.*", refund, "traffic.*"), ranges, batch_id)
 
     return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
                        state_partitions)
 
 
 def read_orders360(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_log.read_latest(spark, orders360_table_path(folder), ORDERS360_SCHEMA,
-                                 ["order_id"])
+    return orders360_table(spark, folder).read()
 
 
 # --- sessions ------------------------------------------------------------------------------
 
-def session360_table_path(folder: str) -> str:
-    return os.path.join(folder, "session360")
-
-
-def _view_delta(new_views: DataFrame) -> DataFrame:
-    url = F.col("pageview_url")
-    return new_views.groupBy("website_session_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.min("created_at").alias("first_view_at"), F.max("created_at").alias("last_view_at"),
-        F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
-        F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart"))
-
-
-def _add_views(old: DataFrame, delta: DataFrame) -> DataFrame:
-    return old.unionByName(delta).groupBy("website_session_id").agg(
-        F.sum("views").cast("bigint").alias("views"),
-        F.min("first_view_at").alias("first_view_at"), F.max("last_view_at").alias("last_view_at"),
-        F.max("saw_checkout").cast("int").alias("saw_checkout"),
-        F.max("saw_cart").cast("int").alias("saw_cart"))
+def session360_table(spark: SparkSession, folder: str, keys_per_range: int = KEYS_PER_RANGE) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(folder, "session360"), SESSION360_SCHEMA, "website_session_id",
+                      keys_per_range)
 
 
 def run_session360_upsert(spark: SparkSession, location: str, folder: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          state_partitions: int | None = None):
+                          state_partitions: int | None = None, keys_per_range: int = KEYS_PER_RANGE):
     """Merge arriving sessions, pageviews and orders into the session table by session id."""
     names = ("website_sessions", "website_pageviews", "shop_orders")
     stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
                               for n in names})
-    views_log = os.path.join(folder, "state", "view_rollup")
-    orders_log = os.path.join(folder, "state", "order_counts")
-    table = session360_table_path(folder)
-    key = ["website_session_id"]
+    table = session360_table(spark, folder, keys_per_range)
+    facts = KeyedTable(spark, os.path.join(folder, "state", "session_facts"), SESSION_FACTS_SCHEMA,
+                       "website_session_id", keys_per_range)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = _land(batch, folder, batch_id)
-        delta_views = _view_delta(_rows(batch, "website_pageviews"))
-        delta_orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
-                        .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders")))
-        old_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA, key,
-                                          before=batch_id, only=delta_views)
-        old_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA, key,
-                                           before=batch_id, only=delta_orders)
-        views_now = _add_views(old_views, delta_views)
-        orders_now = (old_orders.unionByName(delta_orders).groupBy("website_session_id")
-                      .agg(F.sum("orders").cast("bigint").alias("orders")))
-        keyed_log.write_batch(views_now, views_log, batch_id)
-        keyed_log.write_batch(orders_now, orders_log, batch_id)
-
-        # Session attributes: from the batch for new sessions, else from the table.
-        new_sessions = _rows(batch, "website_sessions").select(
-            "website_session_id", F.col("created_at").alias("session_created_at"),
-            *SESSION_ATTRIBUTES)
-        touched = (new_sessions.select(*key).unionByName(views_now.select(*key))
-                   .unionByName(orders_now.select(*key)).distinct())
-        earlier = keyed_log.read_latest(spark, table, SESSION360_SCHEMA, key, before=batch_id,
-                                        only=touched.join(new_sessions, key, "left_anti"))
-        attrs = new_sessions.unionByName(earlier.select(*new_sessions.columns))
-        all_views = keyed_log.read_latest(spark, views_log, VIEW_ROLLUP_SCHEMA, key,
-                                          before=batch_id + 1, only=attrs)
-        all_orders = keyed_log.read_latest(spark, orders_log, ORDER_COUNT_SCHEMA, key,
-                                           before=batch_id + 1, only=attrs)
-        rows = attrs.join(all_views, key, "left").join(all_orders, key, "left")
-        n_views = F.coalesce(F.col("views"), F.lit(0)).cast("bigint")
-        n_orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-        rebuilt = rows.select(
-            "website_session_id", "user_id", "session_created_at", "is_repeat_session",
-            "utm_source", "utm_campaign", "utm_content", "device_type",
+        url = F.col("pageview_url")
+        views = _rows(batch, "website_pageviews").groupBy("website_session_id").agg(
+            F.count(F.lit(1)).alias("views"),
+            F.min("created_at").alias("first_view_at"), F.max("created_at").alias("last_view_at"),
+            F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
+            F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart"))
+        orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
+                  .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders")))
+        sessions = _rows(batch, "website_sessions").select("website_session_id", F.struct(
+            F.col("created_at").alias("session_created_at"), *SESSION_ATTRIBUTES).alias("session"))
+        news = (sessions.unionByName(views, allowMissingColumns=True)
+                .unionByName(orders, allowMissingColumns=True))
+        ranges = facts.merge(
+            news, batch_id, F.first("session", ignorenulls=True).alias("session"),
+            *[F.sum(c).alias(c) for c in ("views", "orders")], F.min("first_view_at").alias("first_view_at"),
+            *[F.max(c).alias(c) for c in ("last_view_at", "saw_checkout", "saw_cart")])
+        n_views, n_orders = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("views", "orders"))
+        rows = facts.read(ranges, batch_id + 1).where(F.col("session").isNotNull()).select(
+            "website_session_id", "session.*",
             minutes_between("first_view_at", "last_view_at").alias("session_duration_min"),
             n_views.alias("total_pageviews"), n_orders.alias("orders_in_session"),
             F.when(n_views == 1, 1).otherwise(0).alias("is_bounce"),
-            funnel_stage(n_views, n_orders, F.col("saw_checkout"), F.col("saw_cart"))
-            .alias("funnel_stage"))
-        keyed_log.write_batch(rebuilt, table, batch_id)
+            funnel_stage(n_views, n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
+        table.replace(rows, ranges, batch_id)
 
     return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
                        state_partitions)
 
 
 def read_session360(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_log.read_latest(spark, session360_table_path(folder), SESSION360_SCHEMA,
-                                 ["website_session_id"])
+    return session360_table(spark, folder).read()

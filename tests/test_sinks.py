@@ -1,11 +1,13 @@
 """Written tables and keyed logs: reruns replace results without removing files."""
 
 import os
+import pathlib
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.sinks import current_version, export_table, read_current, write_table
-from shoplens.streaming import keyed_log
+from shoplens.streaming.keyed_table import KeyedTable
 
 
 def test_rewrite_adds_a_version_and_readers_take_the_newest(spark, tmp_path):
@@ -26,17 +28,34 @@ def test_export_rounds_for_display(spark, tmp_path):
     assert (out.a, out.b) == (1.23, 2.5)
 
 
-def test_repeated_batch_attempt_changes_nothing(spark, tmp_path):
-    path = str(tmp_path / "log")
+def _counts_table(spark, path):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
-    keyed_log.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), path, 0)
-    batch1 = spark.createDataFrame([(2, 21), (3, 30)], schema)
-    keyed_log.write_batch(batch1, path, 1)
-    keyed_log.write_batch(batch1, path, 1)  # the same batch written again after a restart
-    latest = sorted(map(tuple, keyed_log.read_latest(spark, path, schema, ["k"]).collect()))
-    assert latest == [(1, 10), (2, 21), (3, 30)]
-    before = sorted(map(tuple, keyed_log.read_latest(spark, path, schema, ["k"], before=1).collect()))
-    assert before == [(1, 10), (2, 20)]
+    return KeyedTable(spark, path, schema, "k", keys_per_range=10)
+
+
+def test_keyed_table_holds_one_row_per_key_and_rewrites_touched_ranges_only(spark, tmp_path):
+    table = _counts_table(spark, str(tmp_path / "counts"))
+    total = F.sum("n").alias("n")
+    table.merge(spark.createDataFrame([(1, 10), (12, 20), (25, 5)], "k long, n long"), 0, total)
+    before = table.folders()
+    news = spark.createDataFrame([(12, 1), (13, 30)], "k long, n long")
+    assert table.merge(news, 1, total) == [1]
+    after = table.folders()
+    assert {k for k in after if after[k] != before.get(k)} == {1}
+    stored = spark.read.parquet(*after.values())  # plain Parquet, without the class
+    assert sorted(map(tuple, stored.collect())) == [(1, 10), (12, 21), (13, 30), (25, 5)]
+    table.merge(news, 1, total)  # the same batch again after a restart
+    assert sorted(map(tuple, table.read().collect())) == [(1, 10), (12, 21), (13, 30), (25, 5)]
+
+
+def test_keyed_table_does_not_read_untouched_ranges(spark, tmp_path):
+    table = _counts_table(spark, str(tmp_path / "damaged"))
+    total = F.sum("n").alias("n")
+    table.merge(spark.createDataFrame([(1, 10), (12, 20)], "k long, n long"), 0, total)
+    for file in pathlib.Path(table.folders()[0]).glob("*.parquet"):
+        file.write_bytes(b"damaged for this test")
+    table.merge(spark.createDataFrame([(12, 1)], "k long, n long"), 1, total)
+    assert [tuple(r) for r in table.read([1]).collect()] == [(12, 21)]
 
 
 def test_unfinished_versions_are_passed_over(spark, scratch_dir):
