@@ -156,10 +156,29 @@ def shorten(c: str | Column, width: int = 60) -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width), F.lit("..."))).otherwise(c)
 
 
+def page_of(url: str | Column) -> Column:
+    """The page that a URL shows: lower case, without its query string and one trailing slash; '/' stays."""
+    return F.regexp_replace(F.substring_index(F.lower(col_(url)), "?", 1), r"(?<=.)/\z", "")
+
+
+def comma_label(value: Column, places: int = 2) -> Column:
+    """``value`` with commas between thousands.
+
+    Rounds by the double's exact binary value, exact ties to the even digit:
+    1.005 gives 1.00 (it is stored as a little less) and 3.125 gives 3.12.
+    """
+    return F.format_number(value, places)
+
+
+def plain_label(value: Column, places: int = 2) -> Column:
+    """``comma_label`` without commas."""
+    return F.translate(comma_label(value, places), ",", "")
+
+
 def short_number_label(value: Column, plain_text: Column) -> Column:
     """Display label: x.xxM from a million, x.xxK from a thousand, else ``plain_text``."""
-    return (F.when(value >= 1_000_000, F.format_string("%.2fM", value / 1_000_000))
-            .when(value >= 1_000, F.format_string("%.2fK", value / 1_000))
+    return (F.when(value >= 1_000_000, F.concat(plain_label(value / 1_000_000), F.lit("M")))
+            .when(value >= 1_000, F.concat(plain_label(value / 1_000), F.lit("K")))
             .otherwise(plain_text))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (approx, conversion, engagement, filters, kpis, pages, products,
+from shoplens.plans import (approx, conversion, customers, engagement, filters, kpis, pages, products,
                             revenue, traffic)
 from shoplens.functions.columns import year_month
 from shoplens.plans import features, reports
@@ -45,6 +45,10 @@ def build_product360(spark: SparkSession, root: str) -> DataFrame:
     return write_table(df, _out(spark, root, "product360"))
 
 
+def build_customer360(spark: SparkSession, root: str) -> DataFrame:
+    return write_table(customers.customer360(load_tables(spark, root)), _out(spark, root, "customer360"))
+
+
 # --- KPI packs --------------------------------------------------------------------
 
 def kpi_traffic(spark, root):
@@ -424,3 +428,27 @@ def funnel_by_source(spark, root):
 
 def refund_rate_by_month(spark, root):
     return products.refund_rate_by_month(load_tables(spark, root))
+
+
+def visitor_cohorts(spark, root):
+    return customers.visitor_cohorts(load_tables(spark, root))
+
+
+def multi_touch_attribution(spark, root):
+    return customers.multi_touch_attribution(load_tables(spark, root))
+
+
+def page_transitions(spark, root):
+    return pages.page_transitions(load_tables(spark, root))
+
+
+def product_page_funnel(spark, root):
+    return products.product_page_funnel(load_tables(spark, root))
+
+
+def channel_kpi_heatmap(spark, root):
+    return conversion.channel_kpi_heatmap(load_tables(spark, root))
+
+
+def ceo_metric_tiles(spark, root):
+    return filters.ceo_metric_tiles(load_tables(spark, root))

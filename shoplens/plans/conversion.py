@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, others_label, pct, ratio, year_month
+from shoplens.operators.reshape import to_wide
 from shoplens.operators.rollups import distinct_sessions
 from shoplens.operators.standardize import zscores
 from shoplens.plans.features import with_views
@@ -256,3 +257,23 @@ SELECT l.utm_source, l.kpi,
            AS z_score
 FROM l JOIN st USING (kpi)
 """
+
+
+# Sources that the standing heatmap shows as columns.
+HEATMAP_SOURCES = ("bsearch", "gsearch", "socialbook")
+
+
+def channel_kpi_heatmap(t: ShopTables, sources: tuple[str, ...] | None = HEATMAP_SOURCES) -> DataFrame:
+    """The z-scores of all sources with one row per KPI and a column for each of ``sources``.
+
+    Without ``sources``, every source found becomes a column. Sources match exactly.
+    """
+    return to_wide(channel_kpi_zscores(t), "kpi", "utm_source", "z_score", sources, fill=None)
+
+
+CHANNEL_KPI_HEATMAP_SQL = f"""
+SELECT kpi, MAX(z_score) FILTER (WHERE utm_source = 'bsearch') AS bsearch,
+       MAX(z_score) FILTER (WHERE utm_source = 'gsearch') AS gsearch,
+       MAX(z_score) FILTER (WHERE utm_source = 'socialbook') AS socialbook
+FROM ({CHANNEL_KPI_ZSCORES_SQL}) GROUP BY kpi
+"""

@@ -12,15 +12,16 @@ import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import (is_attributed, is_null_word, month_name, others_label,
-                                        quarter_of, short_number_label, timestamp_text,
+from shoplens.functions.columns import (comma_label, is_attributed, is_null_word, month_name, others_label,
+                                        plain_label, quarter_of, short_number_label, timestamp_text,
                                         unknown_label, weekday_name, year_month, year_quarter)
+from shoplens.operators.combine import side_by_side
 from shoplens.operators.rollups import distinct_sessions
 from shoplens.plans.features import with_views
-from shoplens.plans.kpis import ceo_financial_kpis
+from shoplens.plans.kpis import ceo_engagement_kpis, ceo_financial_kpis
 from shoplens.sources.tables import ShopTables
 
 ALL = "All"
@@ -305,3 +306,28 @@ def kpi_display_labels(t: ShopTables) -> DataFrame:
         entries.append(F.struct(F.lit(field.name).alias("kpi"), value.alias("value"),
                                 short_number_label(value, c.cast("string")).alias("label")))
     return pack.select(F.explode(F.array(*entries)).alias("e")).select("e.kpi", "e.value", "e.label")
+
+
+def ceo_metric_tiles(t: ShopTables) -> DataFrame:
+    """The executive report's number tiles: one row per KPI with its value and the label shown."""
+    pack = side_by_side(ceo_financial_kpis(t), ceo_engagement_kpis(t))
+
+    def dollars(text: Column) -> Column:
+        return F.concat(F.lit("$"), text)
+
+    def count(v: Column) -> Column:
+        return short_number_label(v, plain_label(v, 0))
+
+    def amount(v: Column) -> Column:
+        return dollars(short_number_label(v, plain_label(v)))
+
+    def percent(v: Column) -> Column:
+        return F.concat(plain_label(v), F.lit("%"))
+
+    labels = {"total_customers": count, "total_orders": count, "total_sessions": count,
+              "gross_revenue": amount, "net_revenue": amount, "gross_profit": amount, "net_profit": amount,
+              "avg_order_value": lambda v: dollars(comma_label(v)), "refund_count": lambda v: comma_label(v, 0),
+              "conversion_rate_pct": percent, "bounce_rate_pct": percent}
+    tiles = [F.struct(F.lit(kpi).alias("kpi"), F.col(kpi).cast("double").alias("value"),
+                      label(F.col(kpi).cast("double")).alias("label")) for kpi, label in labels.items()]
+    return pack.select(F.inline(F.array(*tiles)))

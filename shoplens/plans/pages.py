@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import pct, shorten, year_month
+from shoplens.functions.columns import epoch_seconds, page_of, pct, shorten, year_month
 from shoplens.operators import paths
 from shoplens.sources.tables import ShopTables
 
@@ -145,3 +145,43 @@ SELECT f.landing_page, strftime(s.created_at, '%Y-%m') AS year_month, COUNT(*) A
 FROM f JOIN s USING (website_session_id) LEFT JOIN c USING (website_session_id)
 GROUP BY 1, 2
 """
+
+
+# What a visitor's last page leads to.
+EXIT_PAGE = "(exit)"
+
+
+def page_transitions(t: ShopTables, bucket_seconds: int = 600) -> DataFrame:
+    """For each page, the pages viewed right after it or the exit, with counts and shares.
+
+    A crawler's endless session is cut into short spans of time. Views are ordered
+    within a span; only the first and last page of each span meet those of others.
+    """
+    span = ["website_session_id", "bucket"]
+    views = (t.pageviews.where(F.col("pageview_url").isNotNull() & F.col("created_at").isNotNull())
+             .select("website_session_id", "website_pageview_id", "created_at", page_of("pageview_url").alias("from_page"),
+                     F.floor(epoch_seconds("created_at") / bucket_seconds).alias("bucket"))
+             .repartition(*span).dropDuplicates([*span, "website_pageview_id"]))
+    by_time = Window.partitionBy(*span).orderBy("created_at", "website_pageview_id")
+    steps = views.select(*span, "from_page", F.lead("from_page").over(by_time).alias("to_page"),
+                         F.first("from_page").over(by_time).alias("entry"))
+    by_span = Window.partitionBy("website_session_id").orderBy("bucket")
+    lasts = steps.where(F.col("to_page").isNull()).select(
+        "from_page", F.coalesce(F.lead("entry").over(by_span), F.lit(EXIT_PAGE)).alias("to_page"))
+    counts = (steps.where(F.col("to_page").isNotNull()).select("from_page", "to_page").unionByName(lasts)
+              .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
+    total = F.sum("transitions").over(Window.partitionBy("from_page"))
+    return counts.withColumn("share_pct", pct("transitions", total))
+
+
+PAGE_TRANSITIONS_SQL = r"""
+WITH v AS (SELECT DISTINCT website_pageview_id, website_session_id, created_at,
+                  lower(split_part(pageview_url, '?', 1)) AS url
+           FROM website_pageviews WHERE pageview_url IS NOT NULL AND created_at IS NOT NULL),
+p AS (SELECT *, CASE WHEN url <> '/' AND url LIKE '%/' THEN left(url, -1) ELSE url END AS page FROM v),
+n AS (SELECT page AS from_page, COALESCE(LEAD(page) OVER (PARTITION BY website_session_id
+                                         ORDER BY created_at, website_pageview_id), '(exit)') AS to_page FROM p)
+SELECT from_page, to_page, COUNT(*) AS transitions,
+       100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_page) AS share_pct
+FROM n GROUP BY 1, 2
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import days_between, pct, year_month
+from shoplens.functions.columns import days_between, page_of, pct, ratio, year_month
 from shoplens.operators.pairs import basket_pair_counts
+from shoplens.operators.rollups import CART_PAGE, distinct_orders
 from shoplens.plans.features import product360, with_views
 from shoplens.sources.tables import ShopTables
 
@@ -184,3 +185,57 @@ SELECT g.product_id, p.product_name, g.year_month, g.items, g.refunded_items,
        100.0::DOUBLE * g.refunded_items / g.items AS refund_rate_pct
 FROM g LEFT JOIN products p USING (product_id)
 """
+
+
+def product_page_funnel(t: ShopTables) -> DataFrame:
+    """Per product: sessions that viewed its page, reached the cart and ordered it, with step rates.
+
+    Pageviews are reduced to one row per session, and per session and product,
+    before anything is joined to them; only the small page list meets single views.
+    """
+    page_products = t.product_pages.groupBy(page_of("pageview_url").alias("page")).agg(
+        F.collect_set("product_id").alias("shown"))
+    views = t.pageviews.select("website_session_id", "website_pageview_id", page_of("pageview_url").alias("page")
+                               ).dropDuplicates(["website_session_id", "website_pageview_id"])
+    sessions = views.groupBy("website_session_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.max((F.coalesce("page", F.lit("")) == CART_PAGE).cast("int")).alias("cart"))
+    seen = (views.join(page_products, "page").select("website_session_id", F.explode("shown").alias("product_id"))
+            .groupBy("website_session_id", "product_id").agg(F.count(F.lit(1)).alias("views")))
+    placed = distinct_orders(t.orders, "website_session_id").where(F.col("website_session_id").isNotNull())
+    bought = (t.items.select("order_id", "product_id").distinct().join(placed, "order_id")
+              .select("website_session_id", "product_id").distinct().withColumn("bought", F.lit(1)))
+    ordered = F.when((F.col("cart") == 1) & (F.col("bought") == 1), 1)
+    per_product = (seen.join(sessions, "website_session_id").join(bought, ["website_session_id", "product_id"], "left")
+                   .groupBy("product_id").agg(
+                       F.sum("views").alias("product_pageviews"), F.count(F.lit(1)).alias("page_sessions"),
+                       F.sum("cart").alias("cart_sessions"), F.count(ordered).alias("order_sessions"),
+                       F.sum(ordered * F.col("pages")).alias("pages")))
+    counts = ("product_pageviews", "page_sessions", "cart_sessions", "order_sessions")
+    return (t.products.select("product_id", "product_name").dropDuplicates(["product_id"])
+            .join(per_product, "product_id", "left")
+            .select("product_id", "product_name", "pages",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+            .select("product_id", "product_name", *counts, pct("cart_sessions", "page_sessions").alias("cart_rate_pct"),
+                    pct("order_sessions", "cart_sessions").alias("order_rate_pct"),
+                    ratio("pages", "order_sessions").alias("avg_pages_per_session")))
+
+
+PRODUCT_PAGE_FUNNEL_SQL = r"""
+WITH v AS (SELECT DISTINCT website_pageview_id, website_session_id AS sid,
+                  regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') AS page FROM website_pageviews),
+g AS (SELECT DISTINCT product_id, regexp_replace(split_part(lower(pageview_url), '?', 1), '/$', '') AS page
+      FROM product_pages),
+s AS (SELECT sid, COUNT(*) AS pages, COALESCE(BOOL_OR(page = '/cart'), FALSE) AS cart FROM v GROUP BY 1),
+p AS (SELECT product_id, sid, COUNT(*) AS views FROM v JOIN g USING (page) GROUP BY 1, 2),
+b AS (SELECT DISTINCT i.product_id, o.website_session_id AS sid, 1 AS bought FROM shop_orders o JOIN order_items i USING (order_id)),
+f AS (SELECT p.*, s.pages, s.cart, s.cart AND b.bought IS NOT NULL AS ordered
+      FROM p JOIN s USING (sid) LEFT JOIN b ON b.sid = p.sid AND b.product_id = p.product_id),
+c AS (SELECT d.product_id, d.product_name, COALESCE(SUM(views), 0) AS product_pageviews, COUNT(sid) AS page_sessions,
+             COUNT(*) FILTER (WHERE cart) AS cart_sessions, COUNT(*) FILTER (WHERE ordered) AS order_sessions,
+             SUM(pages) FILTER (WHERE ordered) AS pages
+      FROM products d LEFT JOIN f USING (product_id) GROUP BY 1, 2)
+SELECT * EXCLUDE (pages), 100.0::DOUBLE * cart_sessions / NULLIF(page_sessions, 0) AS cart_rate_pct,
+       100.0::DOUBLE * order_sessions / NULLIF(cart_sessions, 0) AS order_rate_pct,
+       pages::DOUBLE / NULLIF(order_sessions, 0) AS avg_pages_per_session
+FROM c
+"""

@@ -36,6 +36,7 @@ TABLE_OF_FIELD = {
     "items": "order_items",
     "refunds": "order_item_refunds",
     "products": "products",
+    "product_pages": "product_pages",
 }
 
 
@@ -72,6 +73,7 @@ class ShopTables:
     items = property(lambda self: self._table("items"))
     refunds = property(lambda self: self._table("refunds"))
     products = property(lambda self: self._table("products"))
+    product_pages = property(lambda self: self._table("product_pages"))
 
     @property
     def orders360_override(self) -> DataFrame | None:

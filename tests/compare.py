@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_items",
-          "order_item_refunds", "products", "csv_export_lines")
+          "order_item_refunds", "products", "product_pages", "csv_export_lines")
 
 
 def data_root(scale: str) -> str:

@@ -4,8 +4,11 @@ import decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows, data_root, duckdb_rows
 from shoplens import jobs
+from shoplens.functions.columns import comma_label, plain_label, short_number_label
 from shoplens.plans import conversion, features, kpis, revenue
 from shoplens.sources.tables import load_tables
 
@@ -69,6 +72,25 @@ def test_display_labels_rebuilt_in_python(spark):
         assert labels[kpi][1] == _label(value), kpi
 
 
+def test_metric_tiles_rebuilt_in_python(spark):
+    root = data_root("sf0.01")
+    tiles = {r.kpi: (r.value, r.label) for r in jobs.ceo_metric_tiles(spark, root).collect()}
+    t = load_tables(spark, root)
+    pack = {**kpis.ceo_financial_kpis(t).first().asDict(), **kpis.ceo_engagement_kpis(t).first().asDict()}
+    expected = {k: _label(pack[k]) for k in ("total_customers", "total_orders", "total_sessions")}
+    expected |= {k: "$" + _label(pack[k]) for k in ("gross_revenue", "net_revenue", "gross_profit", "net_profit")}
+    expected |= {"avg_order_value": f"${pack['avg_order_value']:,.2f}", "refund_count": f"{pack['refund_count']:,}"}
+    expected |= {k: f"{pack[k]:.2f}%" for k in ("conversion_rate_pct", "bounce_rate_pct")}
+    assert tiles == {k: (pytest.approx(float(pack[k])), label) for k, label in expected.items()}
+
+
+def test_labels_round_by_the_exact_binary_value(spark):
+    values = [1005.0, 3.125, 1234567.5, -12.5, 0.005, 2.675, 999999.99]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(
+        comma_label(F.col("v")), short_number_label(F.col("v"), plain_label(F.col("v")))).collect()
+    assert [tuple(r) for r in rows] == [(f"{v:,.2f}", _label(v) if v >= 1000 else f"{v:.2f}") for v in values]
+
+
 def test_export_round_trip(spark):
     root = data_root("sf0.01")
     exported = {r.utm_source: r for r in jobs.export_result_tables(spark, root).collect()}

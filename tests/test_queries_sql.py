@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same_rows, data_root
 from shoplens import jobs
-from shoplens.plans import (conversion, engagement, features, filters, kpis, pages, products,
+from shoplens.plans import (conversion, customers, engagement, features, filters, kpis, pages, products,
                             revenue, traffic)
 
 CASES = {
@@ -110,6 +110,12 @@ CASES = {
     "sessions_by_weekday_hour": (jobs.sessions_by_weekday_hour,
                                  traffic.SESSIONS_BY_WEEKDAY_HOUR_SQL),
     "funnel_by_source": (jobs.funnel_by_source, engagement.FUNNEL_BY_SOURCE_SQL),
+    "build_customer360": (jobs.build_customer360, customers.CUSTOMER360_SQL),
+    "visitor_cohorts": (jobs.visitor_cohorts, customers.VISITOR_COHORTS_SQL),
+    "multi_touch_attribution": (jobs.multi_touch_attribution, customers.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "page_transitions": (jobs.page_transitions, pages.PAGE_TRANSITIONS_SQL),
+    "product_page_funnel": (jobs.product_page_funnel, products.PRODUCT_PAGE_FUNNEL_SQL),
+    "channel_kpi_heatmap": (jobs.channel_kpi_heatmap, conversion.CHANNEL_KPI_HEATMAP_SQL),
     "refund_rate_by_month": (jobs.refund_rate_by_month, products.REFUND_RATE_BY_MONTH_SQL),
 }
 
