@@ -25,13 +25,16 @@ _UNTIMED_BUCKET = 2 ** 62
 
 
 def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
-                  separator: str = PATH_SEPARATOR, only: DataFrame | None = None) -> DataFrame:
+                  separator: str = PATH_SEPARATOR, only: DataFrame | None = None,
+                  longest: int | None = None) -> DataFrame:
     """One row per session id in ``pageviews``.
 
     Columns: website_session_id, pageview_url (the path), session_start,
     session_end, session_duration_min. ``only`` (a frame of session ids) keeps
     just those sessions; it is applied to the per-hour pieces, where a crawler
-    session is already spread over many rows, not to the raw pageviews.
+    session is already spread over many rows, not to the raw pageviews. With
+    ``longest``, only that many first characters of a path are sure to be right:
+    each hour's piece is cut to them before the pieces are joined.
     """
     pv = pageviews.select("website_session_id", "website_pageview_id", "created_at", "pageview_url")
     bucket = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED_BUCKET)).otherwise(
@@ -49,9 +52,9 @@ def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
     if only is not None:
         level1 = level1.join(only.select("website_session_id").distinct(), "website_session_id",
                              "left_semi")
-    pieces = level1.select(
-        "website_session_id", "bucket", "start", "end",
-        F.when(F.size(urls) > 0, F.array_join(urls, separator)).alias("piece"))
+    piece = F.when(F.size(urls) > 0, F.array_join(urls, separator))
+    pieces = level1.select("website_session_id", "bucket", "start", "end",
+                           (piece if longest is None else F.substring(piece, 1, longest)).alias("piece"))
     ordered = F.array_sort(F.collect_list(F.struct(F.col("bucket"), F.col("piece"))))
     level2 = (pieces.groupBy("website_session_id")
               .agg(ordered.alias("pieces"),

@@ -167,12 +167,16 @@ DEFAULT_SESSION_SLICE = SessionSlice(year=2023, month=ALL, weekday="Saturday", d
 
 
 def slice_sessions(t: ShopTables, sl: SessionSlice) -> ShopTables:
-    """Bundle cut to the sliced sessions, with pageviews and orders of those sessions only."""
+    """Bundle cut to the sliced sessions, with pageviews and orders of those sessions only.
+
+    The pageview rollup is cut after it was built, when even an endless session is one row.
+    """
     sessions = t.sessions.where(sl.condition())
     ids = sessions.select("website_session_id")
     pageviews = t.pageviews.join(ids, "website_session_id", "left_semi")
     orders = t.orders.join(ids, "website_session_id", "left_semi")
     return t.replace(sessions=sessions, pageviews=pageviews, orders=orders,
+                     pageview_rollup_override=t.pageview_rollup().join(ids, "website_session_id", "left_semi"),
                      orders360_override=None, session360_override=None)
 
 

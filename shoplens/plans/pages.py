@@ -48,7 +48,7 @@ def orders_by_path(t: ShopTables, top_n: int = TOP_PATHS) -> DataFrame:
     """Top paths by orders placed in sessions with that path, after shortening."""
     orders = (t.orders.where(F.col("website_session_id").isNotNull())
               .select("order_id", "website_session_id").distinct())
-    path_of = paths.session_paths(t.pageviews, only=orders).select(
+    path_of = paths.session_paths(t.pageviews, only=orders, longest=PATH_DISPLAY_WIDTH + 1).select(
         "website_session_id", shorten("pageview_url", PATH_DISPLAY_WIDTH).alias("short_path"))
     top = (orders.join(path_of, "website_session_id")
            .groupBy("short_path").agg(F.countDistinct("order_id").alias("orders"))

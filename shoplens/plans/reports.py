@@ -19,12 +19,16 @@ from shoplens.sources.sinks import current_version, write_table
 from shoplens.sources.tables import ShopTables
 
 
-def materialize(t: ShopTables, folder: str) -> ShopTables:
+def materialize(t: ShopTables, folder: str, filtered: bool = False) -> ShopTables:
     """Write the bundle's shared tables under ``folder`` and read them back.
 
     The per-session pageview rollup, the session table built on it and the order
-    table are computed once; every section then reads the written copies.
+    table are computed once; every section then reads the written copies. Of a
+    ``filtered`` bundle, so are the sessions and orders that the filter keeps.
     """
+    if filtered:
+        t = t.replace(sessions=write_table(t.sessions, os.path.join(folder, "_sessions")),
+                      orders=write_table(t.orders, os.path.join(folder, "_orders")))
     rollup = write_table(t.pageview_rollup(), os.path.join(folder, "_pageview_rollup"))
     t = t.replace(pageview_rollup_override=rollup)
     orders360 = write_table(t.orders360(), os.path.join(folder, "_orders360"))
@@ -155,13 +159,16 @@ def ceo_report(t: ShopTables, folder: str,
 
 def marketing_report(t: ShopTables, folder: str,
                      seg: filters.DateSegment = filters.DEFAULT_DATE_SEGMENT) -> DataFrame:
-    cut = materialize(filters.filter_dates_and_segments(t, seg), folder)
+    cut = materialize(filters.filter_dates_and_segments(t, seg), folder, filtered=True)
     return write_report(t.spark, marketing_sections(cut, t), folder)
 
 
 def website_report(t: ShopTables, folder: str,
                    sl: filters.SessionSlice = filters.DEFAULT_SESSION_SLICE) -> DataFrame:
-    cut = materialize(filters.slice_sessions(t, sl), folder)
+    cut = materialize(filters.slice_sessions(t, sl), folder, filtered=True)
+    # Page sections count views per session before they look up the kept sessions. With the
+    # uncut pageviews, no single view has to be joined to the slice.
+    cut = cut.replace(pageviews=t.pageviews, pageview_rollup_override=cut.pageview_rollup_override)
     return write_report(t.spark, website_sections(cut), folder)
 
 
