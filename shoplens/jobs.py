@@ -7,6 +7,8 @@ also write it under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (approx, conversion, customers, engagement, filters, kpis, pages, products,
@@ -16,13 +18,22 @@ from shoplens.plans import features, reports
 from shoplens.session import input_tag, shared_path
 from shoplens.sources import csv_exports, quality
 from shoplens.sources.sinks import export_table, write_table
-from shoplens.sources.tables import load_tables, read_table
+from shoplens.sources.tables import ShopTables, load_tables, read_table
 
 
 def _out(spark: SparkSession, root: str, name: str) -> str:
     return shared_path(spark, "tables", input_tag(root), name)
 
 
+def _over_tables(plan: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that opens the tables of a folder and runs ``plan`` on them."""
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return plan(load_tables(spark, root))
+
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
+
+
 # --- feature tables (written) ---------------------------------------------------
 
 def build_session360(spark: SparkSession, root: str) -> DataFrame:
@@ -51,310 +62,107 @@ def build_customer360(spark: SparkSession, root: str) -> DataFrame:
 
 # --- KPI packs --------------------------------------------------------------------
 
-def kpi_traffic(spark, root):
-    return kpis.kpi_traffic(load_tables(spark, root))
-
-
-def kpi_financial(spark, root):
-    return kpis.kpi_financial(load_tables(spark, root))
-
-
-def kpi_conversion(spark, root):
-    return kpis.kpi_conversion(load_tables(spark, root))
-
-
-def revenue_per_channel(spark, root):
-    return kpis.revenue_per_channel(load_tables(spark, root))
-
-
-def kpi_session_duration(spark, root):
-    return kpis.kpi_session_duration(load_tables(spark, root))
-
-
-def kpi_bounce(spark, root):
-    return kpis.kpi_bounce(load_tables(spark, root))
-
-
-def ceo_financial_kpis(spark, root):
-    return kpis.ceo_financial_kpis(load_tables(spark, root))
-
-
-def ceo_engagement_kpis(spark, root):
-    return kpis.ceo_engagement_kpis(load_tables(spark, root))
-
-
-def investor_growth_kpis(spark, root):
-    return kpis.investor_growth_kpis(load_tables(spark, root))
-
-
-def investor_revenue_kpis(spark, root):
-    return kpis.investor_revenue_kpis(load_tables(spark, root))
-
-
-def investor_traffic_kpis(spark, root):
-    return kpis.investor_traffic_kpis(load_tables(spark, root))
-
-
-def site_performance_kpis(spark, root):
-    return kpis.site_performance_kpis(load_tables(spark, root))
-
-
-def visitor_loyalty(spark, root):
-    return kpis.visitor_loyalty(load_tables(spark, root))
-
-
-def pageview_kpis(spark, root):
-    return kpis.pageview_kpis(load_tables(spark, root))
-
-
-def search_channel_kpis(spark, root):
-    return kpis.search_channel_kpis(load_tables(spark, root))
+kpi_traffic = _over_tables(kpis.kpi_traffic)
+kpi_financial = _over_tables(kpis.kpi_financial)
+kpi_conversion = _over_tables(kpis.kpi_conversion)
+revenue_per_channel = _over_tables(kpis.revenue_per_channel)
+kpi_session_duration = _over_tables(kpis.kpi_session_duration)
+kpi_bounce = _over_tables(kpis.kpi_bounce)
+ceo_financial_kpis = _over_tables(kpis.ceo_financial_kpis)
+ceo_engagement_kpis = _over_tables(kpis.ceo_engagement_kpis)
+investor_growth_kpis = _over_tables(kpis.investor_growth_kpis)
+investor_revenue_kpis = _over_tables(kpis.investor_revenue_kpis)
+investor_traffic_kpis = _over_tables(kpis.investor_traffic_kpis)
+site_performance_kpis = _over_tables(kpis.site_performance_kpis)
+visitor_loyalty = _over_tables(kpis.visitor_loyalty)
+pageview_kpis = _over_tables(kpis.pageview_kpis)
+search_channel_kpis = _over_tables(kpis.search_channel_kpis)
 
 
 # --- paths and pages -------------------------------------------------------------------
 
-def session_paths(spark, root):
-    return pages.session_paths(load_tables(spark, root))
-
-
-def path_duration_stats(spark, root):
-    return pages.path_duration_stats(load_tables(spark, root))
-
-
-def orders_by_path(spark, root):
-    return pages.orders_by_path(load_tables(spark, root))
-
-
-def landing_pages(spark, root):
-    return pages.landing_pages(load_tables(spark, root))
-
-
-def sessions_by_page(spark, root):
-    return pages.sessions_by_page(load_tables(spark, root))
+session_paths = _over_tables(pages.session_paths)
+path_duration_stats = _over_tables(pages.path_duration_stats)
+orders_by_path = _over_tables(pages.orders_by_path)
+landing_pages = _over_tables(pages.landing_pages)
+sessions_by_page = _over_tables(pages.sessions_by_page)
 
 
 # --- bounce, engagement, funnel ---------------------------------------------------------
 
-def bounce_by_page(spark, root):
-    return engagement.bounce_by_page(load_tables(spark, root))
-
-
-def bounce_by_quarter(spark, root):
-    return engagement.bounce_by_quarter(load_tables(spark, root))
-
-
-def bounce_by_source(spark, root):
-    return engagement.bounce_by_source(load_tables(spark, root))
-
-
-def bounce_count_by_source(spark, root):
-    return engagement.bounce_count_by_source(load_tables(spark, root))
-
-
-def bounce_by_source_campaign(spark, root):
-    return engagement.bounce_by_source_campaign(load_tables(spark, root))
-
-
-def bounce_by_source_content(spark, root):
-    return engagement.bounce_by_source_content(load_tables(spark, root))
-
-
-def duration_by_device(spark, root):
-    return engagement.duration_by_device(load_tables(spark, root))
-
-
-def visitors_by_quarter_type(spark, root):
-    return engagement.visitors_by_quarter_type(load_tables(spark, root))
-
-
-def funnel_stage_users(spark, root):
-    return engagement.funnel_stage_users(load_tables(spark, root))
+bounce_by_page = _over_tables(engagement.bounce_by_page)
+bounce_by_quarter = _over_tables(engagement.bounce_by_quarter)
+bounce_by_source = _over_tables(engagement.bounce_by_source)
+bounce_count_by_source = _over_tables(engagement.bounce_count_by_source)
+bounce_by_source_campaign = _over_tables(engagement.bounce_by_source_campaign)
+bounce_by_source_content = _over_tables(engagement.bounce_by_source_content)
+duration_by_device = _over_tables(engagement.duration_by_device)
+visitors_by_quarter_type = _over_tables(engagement.visitors_by_quarter_type)
+funnel_stage_users = _over_tables(engagement.funnel_stage_users)
 
 
 # --- traffic ---------------------------------------------------------------------------
 
-def sessions_by_month(spark, root):
-    return traffic.sessions_by_month(load_tables(spark, root))
-
-
-def session_share_by_source(spark, root):
-    return traffic.session_share_by_source(load_tables(spark, root))
-
-
-def sessions_by_source(spark, root):
-    return traffic.sessions_by_source(load_tables(spark, root))
-
-
-def sessions_by_quarter_source(spark, root):
-    return traffic.sessions_by_quarter_source(load_tables(spark, root))
-
-
-def sessions_by_source_device(spark, root):
-    return traffic.sessions_by_source_device(load_tables(spark, root))
-
-
-def sessions_by_source_campaign(spark, root):
-    return traffic.sessions_by_source_campaign(load_tables(spark, root))
-
-
-def sessions_by_source_content(spark, root):
-    return traffic.sessions_by_source_content(load_tables(spark, root))
-
-
-def users_by_device(spark, root):
-    return traffic.users_by_device(load_tables(spark, root))
-
-
-def buyers_by_device(spark, root):
-    return traffic.buyers_by_device(load_tables(spark, root))
-
-
-def converted_sessions_by_source(spark, root):
-    return traffic.converted_sessions_by_source(load_tables(spark, root))
-
-
-def orders_by_source(spark, root):
-    return traffic.orders_by_source(load_tables(spark, root))
+sessions_by_month = _over_tables(traffic.sessions_by_month)
+session_share_by_source = _over_tables(traffic.session_share_by_source)
+sessions_by_source = _over_tables(traffic.sessions_by_source)
+sessions_by_quarter_source = _over_tables(traffic.sessions_by_quarter_source)
+sessions_by_source_device = _over_tables(traffic.sessions_by_source_device)
+sessions_by_source_campaign = _over_tables(traffic.sessions_by_source_campaign)
+sessions_by_source_content = _over_tables(traffic.sessions_by_source_content)
+users_by_device = _over_tables(traffic.users_by_device)
+buyers_by_device = _over_tables(traffic.buyers_by_device)
+converted_sessions_by_source = _over_tables(traffic.converted_sessions_by_source)
+orders_by_source = _over_tables(traffic.orders_by_source)
 
 
 # --- conversion and attribution --------------------------------------------------------
 
-def conversion_by_month(spark, root):
-    return conversion.conversion_by_month(load_tables(spark, root))
-
-
-def conversion_by_month_product(spark, root):
-    return conversion.conversion_by_month_product(load_tables(spark, root))
-
-
-def conversion_by_source(spark, root):
-    return conversion.conversion_by_source(load_tables(spark, root))
-
-
-def sessions_vs_orders_by_source(spark, root):
-    return conversion.sessions_vs_orders_by_source(load_tables(spark, root))
-
-
-def conversion_by_source_campaign(spark, root):
-    return conversion.conversion_by_source_campaign(load_tables(spark, root))
-
-
-def conversion_by_source_content(spark, root):
-    return conversion.conversion_by_source_content(load_tables(spark, root))
-
-
-def channel_kpi_matrix(spark, root):
-    return conversion.channel_kpi_matrix(load_tables(spark, root))
-
-
-def channel_kpi_zscores(spark, root):
-    return conversion.channel_kpi_zscores(load_tables(spark, root))
-
-
-def channel_kpi_matrix_items(spark, root):
-    return conversion.channel_kpi_matrix_items(load_tables(spark, root))
+conversion_by_month = _over_tables(conversion.conversion_by_month)
+conversion_by_month_product = _over_tables(conversion.conversion_by_month_product)
+conversion_by_source = _over_tables(conversion.conversion_by_source)
+sessions_vs_orders_by_source = _over_tables(conversion.sessions_vs_orders_by_source)
+conversion_by_source_campaign = _over_tables(conversion.conversion_by_source_campaign)
+conversion_by_source_content = _over_tables(conversion.conversion_by_source_content)
+channel_kpi_matrix = _over_tables(conversion.channel_kpi_matrix)
+channel_kpi_zscores = _over_tables(conversion.channel_kpi_zscores)
+channel_kpi_matrix_items = _over_tables(conversion.channel_kpi_matrix_items)
 
 
 # --- orders, revenue, products -------------------------------------------------------
 
-def orders_by_month(spark, root):
-    return revenue.orders_by_month(load_tables(spark, root))
-
-
-def first_vs_repeat_orders(spark, root):
-    return revenue.first_vs_repeat_orders(load_tables(spark, root))
-
-
-def revenue_by_source(spark, root):
-    return revenue.revenue_by_source(load_tables(spark, root))
-
-
-def revenue_by_month(spark, root):
-    return revenue.revenue_by_month(load_tables(spark, root))
-
-
-def revenue_vs_cogs_by_month(spark, root):
-    return revenue.revenue_vs_cogs_by_month(load_tables(spark, root))
-
-
-def revenue_by_quarter(spark, root):
-    return revenue.revenue_by_quarter(load_tables(spark, root))
-
-
-def product_revenue_by_month(spark, root):
-    return revenue.product_revenue_by_month(load_tables(spark, root))
-
-
-def units_by_product(spark, root):
-    return revenue.units_by_product(load_tables(spark, root))
-
-
-def refund_amount_by_product(spark, root):
-    return revenue.refund_amount_by_product(load_tables(spark, root))
-
-
-def refund_count_by_product(spark, root):
-    return products.refund_count_by_product(load_tables(spark, root))
-
-
-def refund_delay_by_product(spark, root):
-    return products.refund_delay_by_product(load_tables(spark, root))
-
-
-def cross_sell_pairs(spark, root):
-    return products.cross_sell_pairs(load_tables(spark, root))
-
-
-def product_top_channels(spark, root):
-    return products.product_top_channels(load_tables(spark, root))
+orders_by_month = _over_tables(revenue.orders_by_month)
+first_vs_repeat_orders = _over_tables(revenue.first_vs_repeat_orders)
+revenue_by_source = _over_tables(revenue.revenue_by_source)
+revenue_by_month = _over_tables(revenue.revenue_by_month)
+revenue_vs_cogs_by_month = _over_tables(revenue.revenue_vs_cogs_by_month)
+revenue_by_quarter = _over_tables(revenue.revenue_by_quarter)
+product_revenue_by_month = _over_tables(revenue.product_revenue_by_month)
+units_by_product = _over_tables(revenue.units_by_product)
+refund_amount_by_product = _over_tables(revenue.refund_amount_by_product)
+refund_count_by_product = _over_tables(products.refund_count_by_product)
+refund_delay_by_product = _over_tables(products.refund_delay_by_product)
+cross_sell_pairs = _over_tables(products.cross_sell_pairs)
+product_top_channels = _over_tables(products.product_top_channels)
 
 
 # --- filters and building blocks ------------------------------------------------------
 
-def order_segment_filter(spark, root):
-    return filters.order_segment_filter(load_tables(spark, root))
-
-
-def date_segment_filter(spark, root):
-    return filters.date_segment_filter(load_tables(spark, root))
-
-
-def session_slice(spark, root):
-    return filters.session_slice(load_tables(spark, root))
-
-
-def filter_domains(spark, root):
-    return filters.filter_domains(load_tables(spark, root))
-
-
-def channel_others_cleanup(spark, root):
-    return filters.channel_others_cleanup(load_tables(spark, root))
-
-
-def channel_unknown_cleanup(spark, root):
-    return filters.channel_unknown_cleanup(load_tables(spark, root))
-
-
-def attributed_sessions(spark, root):
-    return filters.attributed_sessions(load_tables(spark, root))
-
-
-def calendar_enrichment(spark, root):
-    return filters.calendar_enrichment(load_tables(spark, root))
-
-
-def kpi_display_labels(spark, root):
-    return filters.kpi_display_labels(load_tables(spark, root))
+order_segment_filter = _over_tables(filters.order_segment_filter)
+date_segment_filter = _over_tables(filters.date_segment_filter)
+session_slice = _over_tables(filters.session_slice)
+filter_domains = _over_tables(filters.filter_domains)
+channel_others_cleanup = _over_tables(filters.channel_others_cleanup)
+channel_unknown_cleanup = _over_tables(filters.channel_unknown_cleanup)
+attributed_sessions = _over_tables(filters.attributed_sessions)
+calendar_enrichment = _over_tables(filters.calendar_enrichment)
+kpi_display_labels = _over_tables(filters.kpi_display_labels)
 
 
 # --- approximate counts --------------------------------------------------------------
 
-def approx_users_by_month(spark, root):
-    return approx.approx_users_by_month(load_tables(spark, root))
-
-
-def approx_buyers_by_source(spark, root):
-    return approx.approx_buyers_by_source(load_tables(spark, root))
+approx_users_by_month = _over_tables(approx.approx_users_by_month)
+approx_buyers_by_source = _over_tables(approx.approx_buyers_by_source)
 
 
 # --- sources, checks and exports ---------------------------------------------------
@@ -406,49 +214,15 @@ def investor_report(spark, root):
 
 # --- further shop analyses ------------------------------------------------------------
 
-def landing_page_conversion(spark, root):
-    return pages.landing_page_conversion(load_tables(spark, root))
-
-
-def repeat_purchase_interval(spark, root):
-    return revenue.repeat_purchase_interval(load_tables(spark, root))
-
-
-def launch_sales_curve(spark, root):
-    return products.launch_sales_curve(load_tables(spark, root))
-
-
-def sessions_by_weekday_hour(spark, root):
-    return traffic.sessions_by_weekday_hour(load_tables(spark, root))
-
-
-def funnel_by_source(spark, root):
-    return engagement.funnel_by_source(load_tables(spark, root))
-
-
-def refund_rate_by_month(spark, root):
-    return products.refund_rate_by_month(load_tables(spark, root))
-
-
-def visitor_cohorts(spark, root):
-    return customers.visitor_cohorts(load_tables(spark, root))
-
-
-def multi_touch_attribution(spark, root):
-    return customers.multi_touch_attribution(load_tables(spark, root))
-
-
-def page_transitions(spark, root):
-    return pages.page_transitions(load_tables(spark, root))
-
-
-def product_page_funnel(spark, root):
-    return products.product_page_funnel(load_tables(spark, root))
-
-
-def channel_kpi_heatmap(spark, root):
-    return conversion.channel_kpi_heatmap(load_tables(spark, root))
-
-
-def ceo_metric_tiles(spark, root):
-    return filters.ceo_metric_tiles(load_tables(spark, root))
+landing_page_conversion = _over_tables(pages.landing_page_conversion)
+repeat_purchase_interval = _over_tables(revenue.repeat_purchase_interval)
+launch_sales_curve = _over_tables(products.launch_sales_curve)
+sessions_by_weekday_hour = _over_tables(traffic.sessions_by_weekday_hour)
+funnel_by_source = _over_tables(engagement.funnel_by_source)
+refund_rate_by_month = _over_tables(products.refund_rate_by_month)
+visitor_cohorts = _over_tables(customers.visitor_cohorts)
+multi_touch_attribution = _over_tables(customers.multi_touch_attribution)
+page_transitions = _over_tables(pages.page_transitions)
+product_page_funnel = _over_tables(products.product_page_funnel)
+channel_kpi_heatmap = _over_tables(conversion.channel_kpi_heatmap)
+ceo_metric_tiles = _over_tables(filters.ceo_metric_tiles)

@@ -4,9 +4,9 @@ A single session can hold a large share of all pageviews (a crawler that never
 leaves). Sorting all of its views in one task would make that task the job's
 tail, so the path is built in two levels:
 
-1. group by (session, hour of the view): each group sorts and joins its own
-   views; a crawler session is split over as many groups as hours it spans;
-2. group by session: join the already built pieces in hour order.
+1. group by (session, five minutes of the view): each group sorts and joins its
+   own views, so a crawler session is split over the whole time it spans;
+2. group by session: join the already built pieces in time order.
 
 Views with no time sort after all timed views, in pageview id order. Identical
 repeated rows are removed after the sort in level 1 (copies share their id,
@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import PATH_SEPARATOR, epoch_seconds, minutes_between
 
-# Views without a time go into a bucket that sorts after every real hour.
+# Views without a time go into a bucket that sorts after every real time.
 _UNTIMED_BUCKET = 2 ** 62
 
 
-def session_paths(pageviews: DataFrame, bucket_seconds: int = 3600,
+def session_paths(pageviews: DataFrame, bucket_seconds: int = 300,
                   separator: str = PATH_SEPARATOR, only: DataFrame | None = None,
                   longest: int | None = None) -> DataFrame:
     """One row per session id in ``pageviews``.
 
     Columns: website_session_id, pageview_url (the path), session_start,
     session_end, session_duration_min. ``only`` (a frame of session ids) keeps
-    just those sessions; it is applied to the per-hour pieces, where a crawler
+    just those sessions; it is applied to the pieces, where a crawler
     session is already spread over many rows, not to the raw pageviews. With
     ``longest``, only that many first characters of a path are sure to be right:
-    each hour's piece is cut to them before the pieces are joined.
+    each piece is cut to them before the pieces are joined.
     """
     pv = pageviews.select("website_session_id", "website_pageview_id", "created_at", "pageview_url")
     bucket = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED_BUCKET)).otherwise(

@@ -3,7 +3,7 @@
 The library never picks a machine-local folder on its own: checkpoints, result
 tables and streaming state go under the folder named by ``spark.checkpoint.dir``,
 which on a cluster points at shared storage, or else under the session's
-warehouse folder. Only local runs (tests, notebooks) name a folder themselves,
+warehouse folder, unless that is on the disk of one machine of a cluster. Only local runs (tests, notebooks) name a folder themselves,
 through :func:`create_session`.
 """
 
@@ -78,10 +78,14 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     the session's warehouse folder. The folder name is stable across sessions,
     so a restarted job finds its earlier state. The context's checkpoint folder
     is pointed there too when it has none, so ``DataFrame.checkpoint()`` works.
+    On a cluster, a warehouse folder on a local disk is refused: other machines
+    could not read what is written there.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = default or spark.conf.get("spark.sql.warehouse.dir")
+        if not default and not folder_is_shared(folder, spark.sparkContext.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {folder} is on a local disk")
         if default:
             spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():
@@ -89,6 +93,12 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     return folder
 
 
+def folder_is_shared(folder: str, master: str) -> bool:
+    """Whether all processes of a session see ``folder``: any does for a local master, else one not on a local disk."""
+    one_machine = master.split("[")[0] == "local"
+    return one_machine or ("://" in folder and not folder.startswith("file:"))
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for written tables and stream state."""
     root = ensure_checkpoint_dir(spark)

@@ -18,7 +18,7 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import ORDERS360
@@ -135,15 +135,20 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def export_lines_from_files(spark, path: str) -> DataFrame:
     """Lines of CSV export files under ``path`` as (export_file, line_number, line_text).
 
-    Each file is read whole by one task (an export holds one month of orders), so
-    line numbers are exact; files are spread over tasks. The result feeds
-    ``classify_lines`` like the stored line table does.
+    Large files are read in splits by several tasks. A line's number is its place
+    in its split plus the lines of the splits before it, which are counted first.
+    The result feeds ``classify_lines`` like the stored line table does.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("export_file"), F.col("value"))
-    lines = files.select("export_file", F.posexplode(F.split("value", "\n")).alias("pos", "line_text"))
-    return lines.select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_number"),
-                        "line_text")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("export_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line_text"))
+    # Places grow by one from line to line of a split, and both reads of the files see the same splits.
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(splits, ["file", "split"]).select(
+        "export_file", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_number"), "line_text")
 
 
 def load_order_exports(lines: DataFrame, out_dir: str) -> DataFrame:

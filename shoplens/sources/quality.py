@@ -3,7 +3,7 @@
 ``load_source_tables`` writes one de-duplicated copy per table (identical rows
 kept once, nothing else touched) and reports rows read and written.
 ``quality_report`` counts repeated keys, missing required values and references
-that point nowhere. Every count is a global aggregate or an anti join on
+that point nowhere. Every count is an aggregate by key or an anti join on
 pre-aggregated keys, so the checks scale with the tables.
 """
 
@@ -34,65 +34,47 @@ def load_source_tables(spark: SparkSession, root: str, out_dir: str) -> DataFram
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def _check(table: str, check: str, failing: DataFrame) -> DataFrame:
-    return failing.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                          F.col("n").cast("bigint").alias("failing_rows"))
+def _key_checks(table: str, df: DataFrame, key: str, missing: tuple[str, ...]) -> DataFrame:
+    """Repeated keys, and keys with a null in each column of ``missing``, from one aggregation by key."""
+    keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
+                               *[F.max(F.col(c).isNull()).alias(f"no_{c}") for c in missing])
+    known = F.col(key).isNotNull()
+    failing = keys.agg((F.sum("n") - F.count(key)).alias("duplicate_key"),
+                       *[F.count_if(known & F.col(f"no_{c}")).alias(f"null_{c}") for c in missing])
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
+                     F.coalesce(name, F.lit(0)).cast("bigint").alias("failing_rows")) for name in failing.columns]
+    return failing.select(F.inline(F.array(*rows)))
 
 
-def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("n"))
-
-
-def _keys_where(df: DataFrame, key: str, cond) -> DataFrame:
-    return df.where(cond).agg(F.countDistinct(key).alias("n"))
-
-
-def _orphans(df: DataFrame, key: str, ref_col: str, parent: DataFrame, parent_key: str
-             ) -> DataFrame:
-    """Distinct ``key`` values whose non-null ``ref_col`` has no row in ``parent``.
+def _orphan_check(table: str, check: str, df: DataFrame, key: str, parent: DataFrame, ref: str) -> DataFrame:
+    """Distinct ``key`` values whose non-null ``ref`` has no row in ``parent``.
 
     Keys are first counted per reference (each key carries one reference, as
     rows equal in the key are copies), so a very common reference is a single
     row when it meets the anti join; the distinct count itself spreads that
     reference's rows over (reference, key).
     """
-    per_ref = (df.where(F.col(ref_col).isNotNull()).groupBy(ref_col)
-               .agg(F.countDistinct(key).alias("keys")))
-    parents = parent.select(F.col(parent_key).alias(ref_col)).distinct()
-    return (per_ref.join(parents, ref_col, "left_anti")
-            .agg(F.coalesce(F.sum("keys"), F.lit(0)).alias("n")))
+    per_ref = df.where(F.col(ref).isNotNull()).groupBy(ref).agg(F.countDistinct(key).alias("keys"))
+    return (per_ref.join(parent.select(ref).distinct(), ref, "left_anti")
+            .agg(F.coalesce(F.sum("keys"), F.lit(0)).cast("bigint").alias("failing_rows"))
+            .select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing_rows"))
 
 
 def quality_report(t: ShopTables) -> DataFrame:
-    s, pv, o, it, r, p = t.sessions, t.pageviews, t.orders, t.items, t.refunds, t.products
+    """Failing keys per table and check: one pass per table for its own columns, one per reference."""
     checks = [
-        _check("website_sessions", "duplicate_key", _duplicate_keys(s, "website_session_id")),
-        _check("website_sessions", "null_user_id",
-               _keys_where(s, "website_session_id", F.col("user_id").isNull())),
-        _check("website_pageviews", "duplicate_key", _duplicate_keys(pv, "website_pageview_id")),
-        _check("website_pageviews", "null_created_at",
-               _keys_where(pv, "website_pageview_id", F.col("created_at").isNull())),
-        _check("website_pageviews", "null_pageview_url",
-               _keys_where(pv, "website_pageview_id", F.col("pageview_url").isNull())),
-        _check("website_pageviews", "orphan_session",
-               _orphans(pv, "website_pageview_id", "website_session_id", s, "website_session_id")),
-        _check("shop_orders", "duplicate_key", _duplicate_keys(o, "order_id")),
-        _check("shop_orders", "null_user_id", _keys_where(o, "order_id", F.col("user_id").isNull())),
-        _check("shop_orders", "null_website_session_id",
-               _keys_where(o, "order_id", F.col("website_session_id").isNull())),
-        _check("shop_orders", "orphan_session",
-               _orphans(o, "order_id", "website_session_id", s, "website_session_id")),
-        _check("order_items", "duplicate_key", _duplicate_keys(it, "order_item_id")),
-        _check("order_items", "null_price_usd",
-               _keys_where(it, "order_item_id", F.col("price_usd").isNull())),
-        _check("order_items", "orphan_order", _orphans(it, "order_item_id", "order_id", o, "order_id")),
-        _check("order_items", "orphan_product",
-               _orphans(it, "order_item_id", "product_id", p, "product_id")),
-        _check("order_item_refunds", "duplicate_key", _duplicate_keys(r, "order_item_refund_id")),
-        _check("order_item_refunds", "null_refund_amount_usd",
-               _keys_where(r, "order_item_refund_id", F.col("refund_amount_usd").isNull())),
-        _check("order_item_refunds", "orphan_item",
-               _orphans(r, "order_item_refund_id", "order_item_id", it, "order_item_id")),
+        _key_checks("website_sessions", t.sessions, "website_session_id", ("user_id",)),
+        _key_checks("website_pageviews", t.pageviews, "website_pageview_id", ("created_at", "pageview_url")),
+        _key_checks("shop_orders", t.orders, "order_id", ("user_id", "website_session_id")),
+        _key_checks("order_items", t.items, "order_item_id", ("price_usd",)),
+        _key_checks("order_item_refunds", t.refunds, "order_item_refund_id", ("refund_amount_usd",)),
+        _orphan_check("website_pageviews", "orphan_session", t.pageviews, "website_pageview_id", t.sessions,
+                      "website_session_id"),
+        _orphan_check("shop_orders", "orphan_session", t.orders, "order_id", t.sessions, "website_session_id"),
+        _orphan_check("order_items", "orphan_order", t.items, "order_item_id", t.orders, "order_id"),
+        _orphan_check("order_items", "orphan_product", t.items, "order_item_id", t.products, "product_id"),
+        _orphan_check("order_item_refunds", "orphan_item", t.refunds, "order_item_refund_id", t.items,
+                      "order_item_id"),
     ]
     return reduce(DataFrame.unionByName, checks)
 

@@ -137,3 +137,19 @@ def test_export_files_round_trip_to_the_line_table(spark, tmp_path):
         sorted(map(tuple, csv_exports.rejected_lines(b).collect()))
     assert sorted(map(tuple, csv_exports.parsed_orders(a).collect())) == \
         sorted(map(tuple, csv_exports.parsed_orders(b).collect()))
+
+
+def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
+    # Made-up lines of uneven length; the second file ends without a line break.
+    files = {"a.csv": [f"{i},{'x' * (i % 37)}" for i in range(1, 2001)], "b.csv": ["head", "", "one\r", "two"]}
+    (tmp_path / "a.csv").write_text("\n".join(files["a.csv"]) + "\n")
+    (tmp_path / "b.csv").write_bytes("\n".join(files["b.csv"]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        found = csv_exports.export_lines_from_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted(
+        (name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))

@@ -5,6 +5,7 @@ import pytest
 from compare import data_root
 from shoplens import jobs
 from shoplens.plans import filters, traffic
+from shoplens.sources import quality
 from shoplens.sources.tables import load_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -41,3 +42,8 @@ def test_slice_filters_are_pushed_to_the_scan(spark):
     text = plan_text(filters.session_slice(t))
     assert "EqualTo(device_type,mobile)" in text
     assert "PushedFilters: [IsNotNull(created_at), EqualTo(device_type,mobile)" in text
+
+
+def test_quality_report_reads_pageviews_twice(spark):
+    report = quality.quality_report(load_tables(spark, data_root("sf0.001")))
+    assert plan_text(report).count("website_pageviews.parquet") == 2

@@ -1,6 +1,6 @@
 """Session helpers: cluster sizing and the shared folder."""
 
-from shoplens.session import cluster_conf, ensure_checkpoint_dir, input_tag, shared_path
+from shoplens.session import cluster_conf, ensure_checkpoint_dir, folder_is_shared, input_tag, shared_path
 
 
 def test_cluster_conf_sizes_partitions_from_input():
@@ -21,3 +21,10 @@ def test_input_tag_is_stable_and_distinct():
     assert input_tag("/data/a") == input_tag("/data/a/")
     assert input_tag("/data/a") != input_tag("/data/b")
     assert input_tag("s3a://bucket/shop") == input_tag("s3a://bucket/shop/")
+
+
+def test_a_local_disk_is_shared_by_one_machine_only():
+    assert folder_is_shared("/tmp/warehouse", "local[8]")
+    assert not folder_is_shared("file:/tmp/warehouse", "yarn")
+    assert not folder_is_shared("/tmp/warehouse", "local-cluster[3,2,1024]")
+    assert folder_is_shared("s3a://bucket/warehouse", "spark://host:7077")
