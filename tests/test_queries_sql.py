@@ -12,6 +12,7 @@ from compare import assert_same_rows, data_root
 from shoplens import jobs
 from shoplens.plans import (conversion, customers, engagement, features, filters, kpis, pages, products,
                             revenue, traffic)
+from shoplens.sources import quality
 
 CASES = {
     "build_orders360": (jobs.build_orders360, features.ORDERS360_SQL),
@@ -117,6 +118,8 @@ CASES = {
     "product_page_funnel": (jobs.product_page_funnel, products.PRODUCT_PAGE_FUNNEL_SQL),
     "channel_kpi_heatmap": (jobs.channel_kpi_heatmap, conversion.CHANNEL_KPI_HEATMAP_SQL),
     "refund_rate_by_month": (jobs.refund_rate_by_month, products.REFUND_RATE_BY_MONTH_SQL),
+    "load_source_tables": (jobs.load_source_tables, quality.LOAD_SOURCE_TABLES_SQL),
+    "source_quality_report": (jobs.source_quality_report, quality.QUALITY_REPORT_SQL),
 }
 
 SCALES = [s for s in ("sf0.01", "odd")

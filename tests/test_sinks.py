@@ -6,6 +6,9 @@ import pathlib
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from compare import assert_same_rows, data_root
+from shoplens.sources import quality
+from shoplens.sources.schemas import RAW_TABLES
 from shoplens.sources.sinks import current_version, export_table, read_current, write_table
 from shoplens.streaming.keyed_table import KeyedTable
 
@@ -63,3 +66,9 @@ def test_unfinished_versions_are_passed_over(spark, scratch_dir):
     write_table(spark.range(3), path)
     os.makedirs(os.path.join(path, "version=99990101T000000-unfinished"))
     assert read_current(spark, path).count() == 3
+
+
+def test_clean_copies_hold_each_source_row_once(spark, tmp_path):
+    quality.load_source_tables(spark, data_root("odd"), str(tmp_path))
+    for name in RAW_TABLES:
+        assert_same_rows(read_current(spark, str(tmp_path / name)), data_root("odd"), f"SELECT DISTINCT * FROM {name}")
