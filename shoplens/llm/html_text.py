@@ -36,6 +36,8 @@ _NAMES = frozenset("""ad ads adv advert adverts advertisement advertising sponso
     cookie cookies consent gdpr notice notices notification alert disclaimer popup modal overlay newsletter subscribe
     subscription signup login search share sharing social related recommended recommendations trending comment comments
     commentlist discussion disqus replies reply respond toolbar skip""".split())
+#: A class name that begins with one of these words tells how a page is laid out, such as ``has-sidebar``.
+_LAYOUT = frozenset("has no with without".split())
 _ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert alertdialog menu menubar".split())
 _BASE_POINTS = {"article": 25.0, "main": 15.0, "div": 5.0, "section": 5.0, "td": 3.0, "blockquote": 3.0, "pre": 3.0,
                 "ul": -3.0, "ol": -3.0, "dl": -3.0}
@@ -46,6 +48,9 @@ _TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^"'>]++|"[^"]*"|'[^']*')*+|[^>]*)>"""
     r"|<[!?/][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style|aria-hidden)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: A form with one of these inside is wrapped around the whole page.
+_FORM_END = re.compile(r"</form\b|<(?P<part>article|main|nav|header|footer)\b", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)""", re.I)
 
 
@@ -72,6 +77,15 @@ class Block:
     text: str = ""
 
 
+def _is_named(value: str) -> bool:
+    """Whether a class or id attribute names something around an article, as in ``related-posts`` or ``navBar``."""
+    for name in value.split():
+        words = [word.lower() for word in _WORDS.findall(name)]
+        if not _NAMES.isdisjoint(words) and words[0] not in _LAYOUT:
+            return True
+    return False
+
+
 def _left_out(tag: str, rest: str, inside: Element) -> bool:
     if inside.left_out or tag in _LEFT_OUT:
         return True
@@ -83,9 +97,10 @@ def _left_out(tag: str, rest: str, inside: Element) -> bool:
     if not rest or tag in ("html", "body", "main"):
         return False
     for name, value in _ATTRIBUTE.findall(rest):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("class", "id") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id") and _is_named(value):
             return True
+        value = value.lower()
         if name == "role" and value in _ROLES or name == "aria-hidden" and value == "true":
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
@@ -131,7 +146,8 @@ def read_blocks(page: str) -> list[Block]:
             if target.tag in closing and target.parent:
                 here = target.parent
             if tag not in _VOID and not token["rest"].endswith("/") or tag in ("div", "p"):
-                here = Element(tag, here, _left_out(tag, token["rest"], here))
+                around_page = tag == "form" and (inside := _FORM_END.search(page, at)) and inside["part"]
+                here = Element(tag, here, _left_out("div" if around_page else tag, token["rest"], here))
         if tag not in _INLINE:
             links = 0 if tag in _CONTAINERS else links
             block = Block(here)

@@ -55,6 +55,16 @@ def test_page_text(spark):
     assert [r.text for r in extract_text(rows).collect()] == ["", "", main_text("<p"), "just text"]
 
 
+def test_page_wide_wrappers_do_not_hide_the_article():
+    # Made-up pages whose wrappers are named like, or are, elements that are otherwise left out.
+    text = "A sentence of the article, long enough to count, stands here."
+    inner = f"<nav>Menu</nav><article><p>{text}</p></article><div class='relatedPosts'>More, and more, to read.</div>"
+    for start, end in (("<div class='page has-sidebar'>", "</div>"), ("<form id='f'>", "</form>"),
+                       ("<div class='no-ads wide'>", "</div>")):
+        assert main_text(f"<body>{start}{inner}{end}<footer>Contact</footer></body>") == text
+    assert main_text(f"<p>{text}</p><form><p>Your name, please.</p></form>") == text
+
+
 def test_alignment_covers_changed_notices(spark):
     # Made-up texts around real notices.
     rows = [("Intro. Licensed under the Apache License, Version 2.0. And more.", ["Apache-2.0"]),
