@@ -8,16 +8,17 @@ coverage. Changed, missing and added words lower the coverage but do not hide
 the notice.
 
 A template can occur in a long text next to anything else, and more than once.
-Places worth aligning are those that hold a word pair that few templates have;
-each is aligned within a window around it.
+Places worth aligning are those that hold a word pair of a template and, in a
+window around it, enough of its words.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,11 +40,114 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+_BSD_2 = (TEMPLATES["BSD"] + ": Redistributions of source code must retain the above copyright notice, this list of "
+          "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+          "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+          "provided with the distribution.")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted")
+
+
+def _gnu(kind: str, version: str, short: str) -> tuple[str, ...]:
+    """Notices of a GNU license: the standard header, its form for one version only, short ones, and the text's title."""
+    name = f"GNU {kind} Public License"
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version",
+            f"under the terms of the {name} version {version} as published by the Free Software Foundation",
+            f"This work is licensed under the {name}, version {version}", f"Licensed under the {name} v{version}",
+            f"Licensed under the GNU {short} version {version}", f"Licensed under the {short} version {version}",
+            f"Licensed under the {short}v{version}",
+            f"{name} Version {version} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+            "distribute verbatim copies of this license document, but changing it is not allowed")
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    """Notices of all Creative Commons licenses that ask for attribution."""
+    kinds = {"BY": ("Attribution",), "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+             "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"),
+             "BY-NC": ("Attribution-NonCommercial", "Attribution-Non-Commercial"),
+             "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike",
+                          "Attribution-Non-Commercial-Share Alike", "Attribution-Non-Commercial-ShareAlike"),
+             "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs",
+                          "Attribution-Noncommercial-No Derivative Works", "Attribution-Non-Commercial-NoDerivs")}
+    forms = ("Licensed under Creative Commons {} {}",
+             "This work is licensed under a Creative Commons {} {} International License",
+             "This work is licensed under a Creative Commons {} {} Unported License")
+    return {f"CC-{kind}-{version}": (f"Licensed under CC {kind} {version}",
+                                     *(form.format(name, version) for name in names for form in forms))
+            for kind, names in kinds.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")}
+
+
+#: Standard headers, further short notices, and texts of licenses. Long texts are known by their title and opening.
+WORDINGS = {
+    "0BSD": (_ISC,),
+    "AGPL-3.0": _gnu("Affero General", "3", "AGPL"),
+    "Apache-1.1": ("Licensed under the Apache License, Version 1.1", "Apache Software License, Version 1.1"),
+    "Apache-2.0": ("Apache License Version 2.0, Terms and conditions for use, reproduction, and distribution",),
+    "Artistic-2.0": ("Licensed under the Artistic License 2.0",
+                     "The Artistic License 2.0 Everyone is permitted to copy and distribute verbatim copies of this "
+                     "license document, but changing it is not allowed"),
+    "Artistic-1.0": ("The Artistic License Preamble The intent of this document is to state the conditions under which a "
+                     "Package may be copied",),
+    "BSD": ("Released under the BSD License",),
+    "BSD-2-Clause": (_BSD_2, "Licensed under the BSD 2-Clause License"),
+    "BSD-3-Clause": (_BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior written permission",
+                     "Licensed under the BSD 3-Clause License"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",
+                "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work", "Licensed under CC0 1.0", "Creative Commons Legal Code CC0 1.0 Universal",
+                "Released under the CC0 1.0 Universal Public Domain Dedication"),
+    **_creative_commons(),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0",
+                "Licensed under the Eclipse Public License, version 1.0"),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0",
+                "Licensed under the Eclipse Public License, version 2.0"),
+    **{f"GFDL-{version}": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        f"Documentation License, Version {version} or any later version published by the Free Software Foundation",
+        f"Licensed under the GNU Free Documentation License, version {version}",
+        f"GNU Free Documentation License Version {version} Copyright (C) Free Software Foundation, Inc. Everyone is "
+        "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed")
+       for version in ("1.1", "1.2", "1.3")},
+    "GPL-1.0": _gnu("General", "1", "GPL"),
+    "GPL-2.0": _gnu("General", "2", "GPL"),
+    "GPL-3.0": _gnu("General", "3", "GPL"),
+    "ISC": (_ISC + ", provided that the above copyright notice and this permission notice appear in all copies",
+            "Released under the ISC License"),
+    "LGPL-2.0": _gnu("Library General", "2", "LGPL"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "LGPL"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "LGPL"),
+    "MIT": ("Licensed under the MIT License",),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1",
+                "Licensed under the Mozilla Public License, version 1.1"),
+    "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0",),
+    "OFL-1.1": ("This Font Software is licensed under the SIL Open Font License, Version 1.1",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",
+                  "Released under the Unlicense"),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software", "Released under the zlib License"),
+}
+
+
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """All notices by license, with the tag that source files carry for each SPDX identifier."""
+    return {name: (*([TEMPLATES[name]] if name in TEMPLATES else []), *WORDINGS.get(name, ()),
+                   *([] if name in ("BSD", "MIT-text") else [f"SPDX-License-Identifier: {name}"]))
+            for name in sorted({*TEMPLATES, *WORDINGS})}
+
+
 NOTICES = T.ArrayType(T.StructType([
     T.StructField("license", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
     T.StructField("coverage", T.DoubleType())]))
 
-_WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_WORD = re.compile(r"[vV](?=[0-9])|[^\W_]+(?:\.[0-9]+)*")
+_VERSION = re.compile(r"[0-9]{1,2}(?:\.[0-9]+)*")
+_SAME = {"v": "version", "licence": "license", "licenced": "licensed"}
 
 Pair = tuple[int, int]
 
@@ -90,19 +194,67 @@ def align(text: list[str], template: list[str]) -> list[Pair]:
     return sorted(found)
 
 
+def _normal(word: str) -> str:
+    """One form for spellings of a word that mean the same, such as version 2 and v2.0."""
+    word = word.lower()
+    while word.endswith(".0"):
+        word = word[:-2]
+    return _SAME.get(word, word)
+
+
+class Template:
+    """The words of a notice, and what a text needs to hold of them."""
+
+    def __init__(self, license: str, text: str, coverage: float):
+        self.license = license
+        self.words = [_normal(w) for w in _WORD.findall(text)]
+        self.distinct = frozenset(self.words)
+        self.least = math.ceil(coverage * len(self.words) - 1e-9)
+        self.may_lack = len(self.words) - self.least
+        self.versions = frozenset(w for w in self.words if _VERSION.fullmatch(w))
+        #: Positions of the words that tell the notice from a similar one of another license, a set for each.
+        self.telling: set[frozenset[int]] = {frozenset([i]) for i, w in enumerate(self.words) if w in self.versions}
+
+    def tell_from(self, other: Template) -> None:
+        """Ask for the words that ``other`` lacks, if it would else be taken for this notice."""
+        if len(self.distinct - other.distinct) <= self.may_lack:
+            shared = {b for _, b in align(other.words, self.words)}
+            if self.least <= len(shared) < len(self.words):
+                self.telling.add(frozenset(range(len(self.words))) - shared)
+
+    def possible(self, words: set[str]) -> bool:
+        """Whether a text of these words can hold the notice."""
+        return self.versions <= words and len(self.distinct - words) <= self.may_lack
+
+    def covered(self, pairs: list[Pair]) -> bool:
+        """Whether enough words are aligned, and of each telling set more than half."""
+        places = {b for _, b in pairs}
+        return len(pairs) >= self.least and all(2 * len(told & places) > len(told) for told in self.telling)
+
+
 class Scanner:
-    """Finds the notices of ``templates`` of which at least ``coverage`` of the words are there."""
-
-    def __init__(self, templates: dict[str, str], coverage: float):
-        self.coverage = coverage
-        self.templates = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
-        self.pairs: defaultdict[Pair | tuple[str, str], list[tuple[str, int]]] = defaultdict(list)
-        for name, words in self.templates.items():
-            for i, pair in enumerate(zip(words, words[1:])):
-                self.pairs[pair].append((name, i))
-        firsts = sorted({re.escape(first) for first, _ in self.pairs})
-        self.quick = re.compile(rf"(?<![^\W_])(?:{'|'.join(firsts)})(?![^\W_])") if firsts else None
+    """Finds the notices of ``templates`` of which at least ``coverage`` of the words are there.
+
+    Similar notices of different licenses are told apart: a version number has to
+    be there, and so do the words that a similar notice lacks.
+    """
+
+    def __init__(self, templates: Mapping[str, str | Sequence[str]], coverage: float):
+        wordings = [(name, text) for name, texts in templates.items()
+                    for text in ([texts] if isinstance(texts, str) else texts)]
+        self.templates = [t for name, text in wordings if (t := Template(name, text, coverage)).words]
         self.licensing = re.compile(r"licen[sc]|permi|redistrib")
+        self.pairs: defaultdict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
+        #: Of so many words of a template as may be missing and one more, a text with the notice holds at least one.
+        self.signs: defaultdict[str, list[int]] = defaultdict(list)
+        for k, template in enumerate(self.templates):
+            for other in self.templates:
+                if other.license != template.license:
+                    template.tell_from(other)
+            for i, pair in enumerate(zip(template.words, template.words[1:])):
+                self.pairs[pair].append((k, i))
+            for word in sorted(template.distinct, key=lambda w: (-len(w), w))[:template.may_lack + 1]:
+                self.signs[word].append(k)
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """(license, start, end, coverage) of every notice, by start; positions count code points.
@@ -110,28 +262,35 @@ class Scanner:
         Of notices that overlap, the one with the most aligned words counts, then
         the one with the higher coverage, then the first by name.
         """
-        if not text or not self.quick or not self.licensing.search(text.lower()):
+        if not text or not self.licensing.search(text.lower()):
+            return []
+        held = {_normal(w) for w in set(_WORD.findall(text or ""))}
+        likely = {k for word in held & self.signs.keys() for k in self.signs[word]}
+        likely = {k for k in likely if self.templates[k].possible(held)}
+        if not likely:
             return []
         tokens = list(_WORD.finditer(text))
-        words = [t.group().lower() for t in tokens]
-        starts: defaultdict[str, set[int]] = defaultdict(set)
+        words = [_normal(t.group()) for t in tokens]
+        starts: defaultdict[int, set[int]] = defaultdict(set)
         for i, pair in enumerate(zip(words, words[1:])):
-            for name, at in self.pairs.get(pair, ()):
-                starts[name].add(i - at)
+            for k, at in self.pairs.get(pair, ()):
+                if k in likely:
+                    starts[k].add(i - at)
         found = []
-        for name, places in starts.items():
-            template = self.templates[name]
-            slack = 2 + len(template) // 4
+        for k, places in starts.items():
+            template = self.templates[k]
+            length = len(template.words)
+            slack = 2 + length // 4
             done = -len(words)
             for place in sorted(places):
-                if place <= done:
+                low = max(0, place - slack)
+                window = words[low:place + length + slack]
+                if place <= done or not template.possible(set(window)):
                     continue
                 done = place + slack // 2
-                low = max(0, place - slack)
-                pairs = align(words[low:place + len(template) + slack], template)
-                share = len(pairs) / len(template)
-                if share >= self.coverage:
-                    found.append((-len(pairs), -share, name, tokens[low + pairs[0][0]].start(),
+                pairs = align(window, template.words)
+                if template.covered(pairs):
+                    found.append((-len(pairs), -len(pairs) / length, template.license, tokens[low + pairs[0][0]].start(),
                                   tokens[low + pairs[-1][0]].end()))
         kept: list[tuple[str, int, int, float]] = []
         for _, share, name, start, end in sorted(set(found)):
@@ -140,15 +299,16 @@ class Scanner:
         return sorted(kept, key=lambda n: n[1])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8,
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = 0.8,
                   text: str = "text") -> DataFrame:
     """Add ``licenses``, an array of (license, start, end, coverage), to every row of ``docs``.
 
-    Texts are scanned whole. Null and empty texts, and texts without a notice,
-    get an empty array. Repeated rows are scanned each by itself. A column named
-    ``licenses`` is replaced.
+    ``templates`` has one wording or several for each license; without it, all
+    known notices are looked for. Texts are scanned whole. Null and empty texts,
+    and texts without a notice, get an empty array. Repeated rows are scanned each
+    by itself. A column named ``licenses`` is replaced.
     """
-    scanner = Scanner(TEMPLATES if templates is None else templates, coverage)
+    scanner = Scanner(known_notices() if templates is None else templates, coverage)
 
     def scan(texts: pd.Series) -> pd.Series:
         fields = ("license", "start", "end", "coverage")

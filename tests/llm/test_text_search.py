@@ -78,6 +78,24 @@ def test_alignment_covers_changed_notices(spark):
     assert rows[0][0][found[0].licenses[0].start:found[0].licenses[0].end] == license_scan.TEMPLATES["Apache-2.0"]
 
 
+def test_similar_licenses_are_told_apart():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+              "any later version.")
+    scanner = license_scan.Scanner(license_scan.known_notices(), 0.8)
+    for text, expected in (
+            ("Licensed under CC BY 4.0", ["CC-BY-4.0"]), ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+            ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+             ["CC-BY-SA-4.0"]),
+            ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+            ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+            (header.format("General", "3"), ["GPL-3.0"]), (header.format("Lesser General", "2.1"), ["LGPL-2.1"]),
+            ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+            ("SPDX-License-Identifier: OFL-1.1", ["OFL-1.1"]), ("Released under the Example License", [])):
+        assert [n[0] for n in scanner.scan(text)] == expected, text
+
+
 def test_alignment_is_a_common_subsequence():
     pick = random.Random(10)
     for _ in range(500):
