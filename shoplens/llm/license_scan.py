@@ -243,7 +243,6 @@ class Scanner:
         wordings = [(name, text) for name, texts in templates.items()
                     for text in ([texts] if isinstance(texts, str) else texts)]
         self.templates = [t for name, text in wordings if (t := Template(name, text, coverage)).words]
-        self.licensing = re.compile(r"licen[sc]|permi|redistrib")
         self.pairs: defaultdict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
         #: Of so many words of a template as may be missing and one more, a text with the notice holds at least one.
         self.signs: defaultdict[str, list[int]] = defaultdict(list)
@@ -262,8 +261,6 @@ class Scanner:
         Of notices that overlap, the one with the most aligned words counts, then
         the one with the higher coverage, then the first by name.
         """
-        if not text or not self.licensing.search(text.lower()):
-            return []
         held = {_normal(w) for w in set(_WORD.findall(text or ""))}
         likely = {k for word in held & self.signs.keys() for k in self.signs[word]}
         likely = {k for k in likely if self.templates[k].possible(held)}

@@ -96,6 +96,15 @@ def test_similar_licenses_are_told_apart():
         assert [n[0] for n in scanner.scan(text)] == expected, text
 
 
+def test_notices_need_no_word_about_licensing():
+    unlicense = "This is free and unencumbered software released into the public domain"
+    own = license_scan.Scanner({"own": unlicense}, 0.8)
+    assert own.scan(f"Note. {unlicense}.") == [("own", 6, 6 + len(unlicense), 1.0)]
+    assert own.scan("This software is free") == []
+    found = license_scan.Scanner(license_scan.known_notices(), 0.8).scan("Released under the MIT terms")
+    assert found == [("MIT", 0, 22, 0.8)]
+
+
 def test_alignment_is_a_common_subsequence():
     pick = random.Random(10)
     for _ in range(500):
