@@ -34,7 +34,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates; of equal rows, one."""
-    linked = link_documents(docs)
+    linked = link_documents(docs, count=False)
     first = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
     unnamed = docs.where("doc_id is null")

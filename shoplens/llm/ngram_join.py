@@ -17,6 +17,10 @@ most similar pairs that join its nodes (one pair fewer than nodes). A second
 round takes the tiles of which pairs were held back and passes on every pair
 whose ends are still in different components. No link between components is lost, and a group of thousands of near
 copies does not turn into all its pairs.
+
+Every link lies inside a component. To count them, the sets of a component are
+brought together and all its pairs are decided by exact overlap, each pair in
+one place. Only a number for each node leaves that place, never the pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ COUNTED_AT_ONCE = 4_000_000
 FREQUENT, MOST_FREQUENT = 20, 200_000
 #: Larger groups of nodes are compared block by block.
 BLOCK = 1024
+#: Links of larger components are counted block by block.
+COUNTED_BLOCK = 256
 #: Size of the bit filter that spares most sets that no pair needs from being shuffled.
 FILTER_BITS = 2**24
 
@@ -311,27 +317,89 @@ def _similar(percent: int) -> Callable:
     return similar
 
 
-def _true_links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs of nodes whose sets are similar enough, by exact intersection."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+def _sets_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The sets of ``nodes``, as rows (node, shingles); a few other nodes may be among them."""
     bit = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
-    marks = (ends.groupBy(F.shiftright(bit, 5).alias("word"))
+    marks = (nodes.groupBy(F.shiftright(bit, 5).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(node & 31 as int))")).alias("mark")).toArrow())
     wanted = np.zeros(FILTER_BITS // 32, "<u4")  # its size does not depend on the data
     wanted[marks["word"].to_numpy()] = marks["mark"].to_numpy().astype(np.uint32)
-    sets = (texts.select("text").mapInArrow(_needed_sets(wanted.view(np.uint8), words), "node bigint, shingles binary")
+    return (texts.select("text").mapInArrow(_needed_sets(wanted.view(np.uint8), words), "node bigint, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
+def _true_links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs of nodes whose sets are similar enough, by exact intersection."""
+    sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), words)
     with_left = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
     with_both = with_left.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
     return with_both.where(_similar(percent)("left", "right")).select("a", "b").checkpoint()
 
 
-def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Matrix of the number of shingles that each two sets share."""
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    several = times[column] > 1
+    row, column = row[several], (np.cumsum(times > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    result = np.zeros((len(sets), len(sets)))
+    width = 4_000_000 // len(sets)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        at, end = np.searchsorted(column, [first, first + width])
+        held = np.zeros((len(sets), min(width, int(column[-1]) + 1 - first)), np.float32)
+        held[row[at:end], column[at:end] - first] = 1
+        result += held @ held.T
+    return result
+
+
+def _count_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per node of a tile, the documents it links with there; nodes of one block (``side``) meet in a tile of their own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "tile"):
+            tiles, nodes, sides, copies = (table[c].to_numpy() for c in ("tile", "node", "side", "copies"))
+            starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
+            links = np.zeros(len(nodes), np.int64)
+            for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(tiles)]):
+                sets = [np.frombuffer(s, np.uint64) for s in table["shingles"][at:end].to_pylist()]
+                sizes, side = np.array([len(s) for s in sets]), sides[at:end]
+                shared = _overlaps(sets)
+                linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared)
+                linked &= (side[:, None] != side[None]) | (side == -1)
+                np.fill_diagonal(linked, False)
+                links[at:end] = linked @ copies[at:end]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links)], ["node", "links"])
+
+    return run
+
+
+def _links_of_nodes(texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per node that is not alone in its component, the documents of other nodes that it links with.
+
+    ``nodes`` has node, label (its component), copies (its documents) and
+    together (the component's nodes).
+    """
+    nodes = nodes.where("together > 1").select("node", "label", "copies", "together")
+    blocks = F.ceil(F.col("together") / COUNTED_BLOCK)
+    placed = nodes.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    placed = placed.select(
+        "node", "copies", F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+        F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"))
+    return (placed.join(_sets_of(texts, nodes, words), "node").repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(_count_links(percent), "node bigint, links bigint")
+            .groupBy("node").agg(F.sum("links").alias("links")))
+
+
+def link_documents(docs: DataFrame, words: int = 5, percent: int = 75, count: bool = True) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` percent or more.
 
     ``docs`` has doc_id and text; other columns are not used. Returns one row for
-    each row of ``docs``: ``doc_id``, ``n_shingles`` (size of the set) and
-    ``component_id``, the smallest doc_id that links lead to, itself included.
+    each row of ``docs``: ``doc_id``, ``n_shingles`` (size of the set),
+    ``component_id``, the smallest doc_id that links lead to, itself included, and
+    ``n_links``, the number of other rows it links with. Without ``count``, links
+    are not counted and ``n_links`` is left out.
 
     Words are runs of characters other than white space, with A-Z in lower case.
     A text with fewer than ``words`` words has its whole word sequence as its
@@ -374,10 +442,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
 
     linked = rows.where("node is not null").select("doc_id", "node", "n")
-    smallest = linked.groupBy("node").agg(F.min("doc_id").alias("first")).join(labels, "node", "left")
-    smallest = smallest.withColumn("label", F.coalesce("label", "node"))
-    groups = smallest.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = smallest.join(groups, "label").select("node", "component_id")
+    smallest = (linked.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    groups = smallest.groupBy("label").agg(F.min("first").alias("component_id"), F.count("*").alias("together"))
+    named = smallest.join(groups, "label")
     alone = rows.where("node is null").select("doc_id", F.col("n").alias("n_shingles"),
                                               F.col("doc_id").alias("component_id"))
-    return linked.join(named, "node").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+    columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
+    if count:
+        named = named.checkpoint()
+        named = named.join(_links_of_nodes(texts, named, words, percent), "node", "left")
+        columns.append((F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        alone = alone.withColumn("n_links", F.lit(0).cast("bigint"))
+    return linked.join(named, "node").select(*columns).union(alone)

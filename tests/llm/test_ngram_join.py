@@ -24,7 +24,7 @@ def brute_force(rows):
             i = parent[i]
         return i
 
-    where = {}
+    where, links = {}, [0] * len(rows)
     for i, s in enumerate(sets):
         for x in s:
             where.setdefault(x, []).append(i)
@@ -33,11 +33,13 @@ def brute_force(rows):
             shared = len(s & sets[j])
             if 100 * shared >= 75 * (len(s) + len(sets[j]) - shared):
                 parent[root(i)] = root(j)
+                links[i] += 1
+                links[j] += 1
     smallest = {}
     for i, (doc_id, _) in enumerate(rows):
         ids = [x for x in (smallest.get(root(i)), doc_id) if x is not None]
         smallest[root(i)] = min(ids, default=None)
-    return [(doc_id, len(sets[i]), smallest[root(i)]) for i, (doc_id, _) in enumerate(rows)]
+    return [(doc_id, len(sets[i]), smallest[root(i)], links[i]) for i, (doc_id, _) in enumerate(rows)]
 
 
 def order(rows):
@@ -67,7 +69,21 @@ def test_edited_copies_and_odd_rows(spark):
 
 def test_one_text_repeated_over_and_over(spark):
     rows = [(5, "x " * 3000), (4, "x " * 2000), (3, "y z " * 900)]
-    assert joined(spark, rows) == [(3, 2, 3), (4, 1, 4), (5, 1, 4)]
+    assert joined(spark, rows) == [(3, 2, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1)]
+
+
+def test_all_links_of_a_large_group_are_counted(spark):
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(600):  # near copies, more than are compared at once; some link and some do not
+        edited = list(words)
+        edited[pick.randrange(60)] = f"e{pick.randrange(200)}"
+        rows.append((i, " ".join(edited)))
+    found = joined(spark, rows)
+    assert found == order(brute_force(rows)) and sum(r[3] for r in found) > 100 * len(rows)
+    docs = spark.createDataFrame(rows[:3], "doc_id bigint, text string")
+    assert link_documents(docs, count=False).columns == ["doc_id", "n_shingles", "component_id"]
 
 
 def test_empty_table(spark):
