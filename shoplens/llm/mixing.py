@@ -4,7 +4,8 @@ A document need not belong to one domain only. A classifier learned from a table
 of labelled texts predicts how likely each domain is, and a document counts for
 every domain by that share. Rates are fitted so that the expected tokens of each
 domain meet its target: projected gradient descent on the squared gaps, starting
-from a rate of 1 for every document and never going below 0.
+from a rate of 1 for every document and never going below a least rate. Steps are
+scaled by the curvature, so that a rare domain moves as fast as a common one.
 
 A gradient step needs only the domains' totals, so each round is one pass that
 sums a few numbers per domain. All the driver keeps is one row of domain numbers
@@ -13,6 +14,7 @@ per round, from which every document's rate follows.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -99,65 +101,79 @@ def domain_memberships(docs: DataFrame, model: DomainModel, smoothing: float = 3
     return docs.mapInArrow(partial(_memberships, model=model, smoothing=smoothing), schema)
 
 
-def _rate(memberships: Column, steps: list[np.ndarray]) -> Column:
-    """Rate after all gradient steps so far: each adds the step of every domain by its share, and 0 is the least."""
+def _rate(memberships: Column, steps: list[np.ndarray], least: float) -> Column:
+    """Rate after all gradient steps so far: each adds the step of every domain by its share, and none goes below ``least``."""
     if not steps:
         return F.lit(1.0)
     table = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
 
     def after(rate: Column, step: Column) -> Column:
         moved = F.aggregate(F.zip_with(memberships, step, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        return F.greatest(F.lit(0.0), rate + moved)
+        return F.greatest(F.lit(least), rate + moved)
 
     return F.aggregate(table, F.lit(1.0), after)
 
 
-def fit_rates(members: DataFrame, targets: tuple[float, ...], rounds: int = 40, tolerance: float = 0.002) -> DataFrame:
+def fit_rates(members: DataFrame, targets: tuple[float, ...], tolerance: float = 0.002,
+              keep_all: bool = False) -> DataFrame:
     """Add ``rate``, the number of times each row should be used, so that domains reach their ``targets``.
 
     ``members`` has ``memberships`` and ``tokens``. Targets are weights in the
     order of the memberships; they are scaled to the tokens that there are, so the
-    corpus keeps its size. Fitting stops after ``rounds`` rounds, or when all
-    domains are within ``tolerance`` of all tokens. Rows without words keep the
-    rate that their memberships give and count for nothing. If there are no
-    tokens at all, every rate is 1.
+    corpus keeps its size. With ``keep_all`` no rate is below 1, and the corpus
+    grows until its most overfull domain is no more than its target.
+
+    Fitting stops when all domains are within ``tolerance`` of all tokens. If
+    rounds no longer bring them closer, as when a domain has no texts, a warning
+    names the gaps that remain. Rows without words keep the rate that their
+    memberships give and count for nothing. If there are no tokens at all, every
+    rate is 1.
     """
     k = len(targets)
     weights = np.array(targets, float) / sum(targets)
+    least = 1.0 if keep_all else 0.0
     steps: list[np.ndarray] = []
-    curve = None
-    for _ in range(rounds):
+    curve, size, gaps_before = None, 0.0, []
+    while True:
         share = [F.get("memberships", F.lit(i)) for i in range(k)]
-        used = members.withColumn("rate", _rate(F.col("memberships"), steps)).select("memberships", "tokens", "rate")
+        used = members.withColumn("rate", _rate(F.col("memberships"), steps, least)).select("memberships", "tokens", "rate")
         sums = [F.sum(F.col("tokens") * F.col("rate") * share[i]) for i in range(k)]
         if curve is None:  # how much a step in one domain moves another; the same in every round
             sums += [F.sum(F.col("tokens") * share[i] * share[j]) for i in range(k) for j in range(k)]
             sums.append(F.sum("tokens"))
         found = np.array([x or 0.0 for x in used.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()], float)
         if curve is None:
-            curve, total = found[k:-1].reshape(k, k), found[-1]
-            if not total:
+            curve, size = found[k:-1].reshape(k, k), found[-1]
+            if not size:
                 break
-        gaps = weights * total - found[:k]
-        if np.abs(gaps).max() <= tolerance * total:
+        if keep_all:
+            size = max(size, (found[:k][weights > 0] / weights[weights > 0]).max())
+        gaps = weights * size - found[:k]
+        worst = np.abs(gaps).max() / size
+        if worst <= tolerance:
             break
-        steps.append(gaps / np.linalg.eigvalsh(curve)[-1])  # the largest step that cannot overshoot
-    return members.withColumn("rate", _rate(F.col("memberships"), steps))
+        if len(gaps_before) >= 5 and worst > 0.99 * gaps_before[-5]:
+            warnings.warn(f"domains miss their targets by {np.round(gaps / size, 4).tolist()} of all tokens", stacklevel=2)
+            break
+        gaps_before.append(worst)
+        steps.append(np.linalg.pinv(curve, rcond=1e-6, hermitian=True) @ gaps)
+    return members.withColumn("rate", _rate(F.col("memberships"), steps, least))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+                 keep_all: bool = False) -> DataFrame:
     """Domain memberships, words and sampling rate of every document.
 
     ``docs`` needs ``text``, which is not returned; all other columns are, but
     for ones named memberships, tokens or rate. ``labelled`` has text and domain,
     ``targets`` the weight of each domain. Null and empty texts belong to all
     domains alike. Repeated rows are rated each by itself, with the same result.
-    An empty table gives no rows.
+    An empty table gives no rows. ``keep_all`` is as for ``fit_rates``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     domains = tuple(sorted(targets))
     members = domain_memberships(docs.drop("rate"), learn_domains(labelled, domains)).checkpoint()
-    return fit_rates(members, tuple(targets[d] for d in domains))
+    return fit_rates(members, tuple(targets[d] for d in domains), keep_all=keep_all)
 
 
 def copies(rate: Column, *key: Column) -> Column:

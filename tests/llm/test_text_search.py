@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import license_scan, mixing, personal_data, quality_model
@@ -160,6 +161,25 @@ def test_rates_reach_targets(spark):
     assert mixing.mixing_rates(docs.select("doc_id", "text").limit(0), docs.limit(0), {"a": 1, "b": 3}).collect() == []
 
 
+def domain_shares(rated, k):
+    sums = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("memberships")[i]) for i in range(k)]).first()
+    return np.array(sums) / sum(sums)
+
+
+def test_rare_domains_reach_their_targets(spark):
+    targets = (0.2, 0.5, 0.15, 0.15)
+    for leak in (0.0, 0.02):  # share of each text that counts for every other domain
+        rows = [([1 - 3 * leak if i == d else leak for i in range(4)], 100)
+                for d, n in enumerate((30, 950, 10, 10)) for _ in range(n)]
+        members = spark.createDataFrame(rows, "memberships array<double>, tokens bigint")
+        assert np.abs(domain_shares(mixing.fit_rates(members, targets), 4) - targets).max() < 0.005
+        grown = mixing.fit_rates(members, targets, keep_all=True)
+        assert np.abs(domain_shares(grown, 4) - targets).max() < 0.005
+        assert grown.agg(F.min("rate")).first()[0] == 1
+    with pytest.warns(UserWarning, match="miss their targets"):
+        mixing.fit_rates(spark.createDataFrame([([1.0, 0.0], 5)], members.schema), (1, 1))
+
+
 def test_copies_are_right_on_average(spark):
     used = spark.range(20_000).select(mixing.copies(F.lit(1.3), F.col("id")).alias("n"))
     low, high, mean = used.agg(F.min("n"), F.max("n"), F.avg("n")).first()
