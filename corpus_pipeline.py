@@ -50,13 +50,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Use documents as often as their rates say, so that languages reach their target weights.
 
-    Rates are scaled up, at most twofold, until the smallest is 1. So no document
-    is lost, and those of scarce languages are repeated.
+    No rate is below 1. So no document is lost, and those of scarce languages are
+    repeated as often as it takes.
     """
-    rated = jobs.rate_documents(docs.select("doc_id", "text", F.col("lang").alias("domain")))
-    least = rated.agg(F.min("rate")).first()[0]
-    scale = 1 / min(1.0, max(0.5, 1.0 if least is None else least))
-    rates = rated.groupBy("doc_id").agg((F.max("rate") * scale).alias("rate"))
+    rated = jobs.rate_documents(docs.select("doc_id", "text", F.col("lang").alias("domain")), keep_all=True)
+    rates = rated.groupBy("doc_id").agg(F.max("rate").alias("rate"))
     used = docs.join(rates, "doc_id", "left")
     times = F.greatest(F.lit(1), F.coalesce(mixing.copies(F.col("rate"), F.col("doc_id")), F.lit(1)))
     return used.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)

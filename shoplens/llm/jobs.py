@@ -51,9 +51,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.link_documents(documents(spark, sf_dir))
 
 
-def rate_documents(docs: DataFrame) -> DataFrame:
+def rate_documents(docs: DataFrame, keep_all: bool = False) -> DataFrame:
     """Language memberships and sampling rates of (doc_id, text, domain); the domains are the labels to learn from."""
-    return mixing.mixing_rates(docs.select("doc_id", "text"), docs, LANGUAGE_WEIGHTS)
+    return mixing.mixing_rates(docs.select("doc_id", "text"), docs, LANGUAGE_WEIGHTS, keep_all)
 
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
