@@ -4,8 +4,9 @@ A page is read into a tree of elements. Elements that are no article text by
 their tag, role or name (menus, adverts, forms, comments and so on) are left
 out. Every text block passes points for its length and commas to the elements
 around it, fewer the further out; an element's points are discounted by the
-share of its text that stands in links. The best container is the article,
-together with those of its siblings that also read like text.
+share of its text that stands in links. The best container is the article. On
+pages that mark no article it is widened to the outermost element around it whose
+text is not mostly links; lists and boxes that are mostly links are left out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 #: Elements whose content is never article text.
 _LEFT_OUT = frozenset("""head script style noscript template nav footer aside form button select option textarea
     input label iframe object svg canvas audio video map dialog menu""".split())
+#: Elements that a page's head can hold; any other ends it.
+_IN_HEAD = frozenset("head base link meta title style script noscript template".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby
@@ -139,6 +142,11 @@ def read_blocks(page: str) -> list[Block]:
             if target.parent:
                 here = target.parent
         else:
+            if here.left_out and tag not in _IN_HEAD:
+                target = here
+                while target.parent and target.tag != "head":
+                    target = target.parent
+                here = target.parent or here
             closing = _CLOSES.get(tag, () if tag in _INLINE else ("p",))
             target = here
             while target.parent and target.tag not in _CONTAINERS and target.tag not in closing:
@@ -189,6 +197,12 @@ def main_text(page: str | None) -> str:
         outer = outer.parent
         if outer.tag in ("article", "main") and best.tag != "article":
             best = outer
+    if best.tag not in ("article", "main"):
+        outer = best
+        while outer.parent:
+            outer = outer.parent
+            if outer.density() <= 0.5:
+                best = outer
     siblings = {id(e) for e in scored.values() if e.parent is best.parent and e is not best
                 and value(e) >= max(5.0, 0.2 * value(best)) and e.density() < 0.3}
 

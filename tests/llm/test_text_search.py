@@ -66,6 +66,15 @@ def test_page_wide_wrappers_do_not_hide_the_article():
     assert main_text(f"<p>{text}</p><form><p>Your name, please.</p></form>") == text
 
 
+def test_pages_without_an_article_element_are_kept_whole():
+    # A made-up page whose text stands in several plain elements, without the optional end of its head.
+    long = "A long sentence of the text, with commas, that goes on, and on, for quite a while. " * 20
+    page = f"""<html><head><title>Name</title><body><ul><li><a href="/">Home</a></li><li><a href="/b">Shop</a></li></ul>
+        <div><section><p>{long}</p></section><section><p>The end.</p></section></div><ul><li>A point</li></ul>
+        <blockquote>A quote</blockquote><p>See <a href="/c">this</a> too.</p><nav>Menu</nav></body></html>"""
+    assert main_text(page) == f"{long}The end. A point A quote See this too."
+
+
 def test_alignment_covers_changed_notices(spark):
     # Made-up texts around real notices.
     rows = [("Intro. Licensed under the Apache License, Version 2.0. And more.", ["Apache-2.0"]),
