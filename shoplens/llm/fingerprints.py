@@ -9,9 +9,10 @@ The vector has two parts:
 
 * IDENTITY_LANES numbers modulo 2^32 expanded from the paragraph's SHA-256:
   texts with equal sums have equal paragraphs.
-* LIKENESS_LANES packed counters. Each run of up to RUN_WORDS words inside the
-  paragraph adds one random bit to every counter. Differences of these sums
-  measure how many runs two texts share, without comparing the texts.
+* LIKENESS_LANES packed counters. At every word of the paragraph starts a run of
+  up to RUN_WORDS words, which adds one random bit to every counter. Differences
+  of these sums measure how many runs two texts share, without comparing the
+  texts. Runs overlap, so an edit changes only the few around it.
 
 The fingerprint is an ``array<bigint>``; everything here is a Spark expression.
 """
@@ -34,8 +35,8 @@ _COUNTERS = 5
 _IDENTITY_MASK = 2**32 - 1
 _ONES = sum(1 << (LIKENESS_LANES * k) for k in range(_COUNTERS))
 _LIKENESS_MASK = 2**(LIKENESS_LANES * _COUNTERS) - 1
-#: Non-space characters with the spaces after them, up to RUN_WORDS times; runs end with their line.
-_RUN = r"(?:[^ \n]+ *){1,%d}" % RUN_WORDS
+#: Matches one word; its group is the run of up to RUN_WORDS words that starts there. Runs end with their line.
+_RUN = r"(?=([^ \n]++(?: ++[^ \n]++){0,%d}))[^ \n]++" % (RUN_WORDS - 1)
 
 
 def _sum(values: Column, part: Callable[[Column], Column], mask: int) -> Column:
@@ -50,7 +51,7 @@ def fingerprint(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n"), lambda p: F.sha2(p.cast("binary"), 256))
-    runs = F.transform(F.regexp_extract_all(text, F.lit(_RUN), F.lit(0)), lambda r: F.xxhash64(r))
+    runs = F.transform(F.regexp_extract_all(text, F.lit(_RUN), F.lit(1)), lambda r: F.xxhash64(r))
 
     def identity(k: int) -> Callable[[Column], Column]:
         return lambda p: F.xxhash64(p, F.lit(k)).bitwiseAND(F.lit(_IDENTITY_MASK))

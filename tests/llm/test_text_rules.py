@@ -35,6 +35,13 @@ def test_likeness_follows_shared_words(spark):
     assert same == 1 and 0.3 < near < 0.7 and far < 0.3
 
 
+def test_likeness_survives_a_word_put_in_near_the_start(spark):
+    words = [f"w{i}" for i in range(400)]
+    row = spark.createDataFrame([(" ".join(words), " ".join([*words[:2], "new", *words[2:]]))], "a string, b string")
+    near = row.select(fingerprints.likeness(*[fingerprints.fingerprint(F.col(c)) for c in "ab"])).first()[0]
+    assert near > 0.9
+
+
 def test_chats_read_back_whatever_they_say(spark):
     pick = random.Random(7)
     template = ChatTemplate()
