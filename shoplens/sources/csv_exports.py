@@ -25,8 +25,8 @@ from shoplens.sources.schemas import ORDERS360
 
 # Field texts that stand for a missing value in the exports.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "nan", "NaN", "None")
-# A comma that is followed by an even number of double quotes is outside any quoted field.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Commas between fields are turned into line feeds for splitting; a line holds none of its own.
+FIELD_BREAK = "\n"
 # Export times are day-first, dd-MM-yyyy HH:mm, with two-digit fields and a four-digit year.
 EXPORT_DATE_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
 INTEGER_SHAPE = r"^[+-]?\d+\z"
@@ -43,6 +43,18 @@ def _clean_text(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
+def _split_fields(text: Column) -> Column:
+    """The fields of a line: its parts between commas that lie outside double quotes.
+
+    A comma is outside when an even number of quotes follows it. Cut at the quotes
+    and counted from the line's end, the commas of every other part are. This takes
+    time in line with the length, whatever the line holds.
+    """
+    from_end = F.reverse(F.split(text, '"', -1))
+    marked = F.transform(from_end, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", FIELD_BREAK)).otherwise(part))
+    return F.split(F.array_join(F.reverse(marked), '"'), FIELD_BREAK, -1)
+
+
 def _unquote(f: Column) -> Column:
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
     return F.when(f.rlike('^".*"$') & (F.length(f) >= 2),
@@ -80,8 +92,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = _clean_text(F.col("line_text"))
     data = (lines.select("export_file", "line_number", "line_text", text.alias("text"))
             .where((F.col("line_number") != 1) & (F.col("text") != "")))
-    fields = F.transform(F.split(F.col("text"), FIELD_SPLIT, -1),
-                         lambda f: _null_token(_unquote(f)))
+    fields = F.transform(_split_fields(F.col("text")), lambda f: _null_token(_unquote(f)))
     data = data.withColumn("fields", fields)
     names = [f.name for f in ORDERS360.fields]
     field = {name: F.col("fields")[i] for i, name in enumerate(names)}

@@ -153,3 +153,16 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, found)) == sorted(
         (name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
+def test_lines_full_of_quotes_are_rejected_and_the_others_load(spark):
+    # Made up: a broken export that quotes every character, in several forms.
+    good = '7,1,2,05-03-2022 10:00,"1.50",1.00,1,,"Otter, small",,,,desktop,0'
+    broken = ['"' * 100_000, '"a",' * 50_000, '"' * 99_999 + ",", "," * 100_000]
+    lines = [("a.csv", i + 2, line) for i, line in enumerate([*broken, good])]
+    found = csv_exports.classify_lines(spark.createDataFrame(
+        lines, "export_file string, line_number bigint, line_text string"))
+    assert {(r.line_number, r.reason) for r in csv_exports.rejected_lines(found).collect()} == {
+        (i + 2, "field_count") for i in range(len(broken))}
+    orders = csv_exports.parsed_orders(found).collect()
+    assert [(o.order_id, o.price_usd, o.product_name) for o in orders] == [(7, Decimal("1.50"), "Otter, small")]
