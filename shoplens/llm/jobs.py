@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (html_text, license_scan, mixing, ngram_join, packing, personal_data, quality_model,
-                          quality_rules)
+from shoplens.llm import (filter_audit, html_text, license_scan, mixing, ngram_join, packing, personal_data,
+                          quality_model, quality_rules, sliced_search)
 
 #: Share of all words that each language should have in a training corpus.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
@@ -83,3 +83,15 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_model.score_documents(docs, model).select(
         "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return sliced_search.best_matches(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def audited_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document filter removes per language, at every step of every order."""
+    docs = documents(spark, sf_dir).select("doc_id", "text", F.col("lang").alias("part"))
+    return filter_audit.audit_filters(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
