@@ -14,13 +14,15 @@ threshold. The join finds them without comparing all pairs:
 
 Links only have to connect what belongs together, so a tile first passes on the
 most similar pairs that join its nodes (one pair fewer than nodes). A second
-round takes the tiles of which pairs were held back and passes on every pair
-whose ends are still in different components. No link between components is lost, and a group of thousands of near
-copies does not turn into all its pairs.
+round takes the tiles of which pairs were held back. Nodes that may still link
+with a node of another component are brought together with their sets, and all
+their pairs are decided by exact overlap. Only links that join components leave
+that place, again fewer than there are nodes. So no link between components is
+lost, and a group of thousands of near copies never turns into all its pairs.
 
 Every link lies inside a component. To count them, the sets of a component are
-brought together and all its pairs are decided by exact overlap, each pair in
-one place. Only a number for each node leaves that place, never the pairs.
+brought together in the same way, each pair in one place. Only a number for each
+node leaves it.
 """
 
 from __future__ import annotations
@@ -251,36 +253,43 @@ def _joining_pairs(cost: np.ndarray, most: int) -> list[tuple[int, int]]:
     return pairs
 
 
-def _compare(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a tile that the bitmaps do not rule out and whose labels differ: every one, or just enough to join.
+def _possible(sizes: np.ndarray, labels: np.ndarray, differing: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of the pairs with different labels that the bitmaps do not rule out, made in strips to save memory."""
+    possible = labels[:, None] != labels[None]
+    for i in range(0, len(sizes), 128):
+        strip = slice(i, i + 128)
+        possible[strip] &= ((100 + percent) * differing[strip].astype(np.int64)
+                            <= (100 - percent) * (sizes[strip, None] + sizes[None]))
+    return possible
+
+
+def _each_tile(table: pa.Table) -> Iterator[slice]:
+    """The rows of each tile of a table sorted by tile."""
+    tiles = table["tile"].to_numpy()
+    starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1])).tolist()
+    yield from map(slice, starts, [*starts[1:], len(tiles)])
+
+
+def _join_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a tile that the bitmaps do not rule out, just enough to join its nodes.
 
     Tiles of which pairs were held back are named in rows of their own.
     """
-    none = np.iinfo(np.int32).max
-
-    def pairs_of(sizes: np.ndarray, labels: np.ndarray, bitmaps: list[bytes]) -> tuple[list[tuple[int, int]], bool]:
-        both = sizes[:, None] + sizes[None]
-        differing = _differing_bits(bitmaps)
-        possible = (100 + percent) * differing.astype(np.int64) <= (100 - percent) * both
-        possible &= labels[:, None] != labels[None]
-        if every or possible.sum() <= 2:
-            return [(i, j) for i, j in np.argwhere(np.triu(possible, 1)).tolist()], True
-        joining = _joining_pairs(np.where(possible, differing, none), none - 1)
-        return joining, 2 * len(joining) == possible.sum()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "tile"):
-            tiles, nodes, sizes, labels = (table[c].to_numpy() for c in ("tile", "node", "n", "label"))
-            bits = table["bits"]
-            starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
+            nodes, sizes = table["node"].to_numpy(), table["n"].to_numpy()
             found, unfinished = [], []
-            for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(tiles)]):
-                if end - at > 1 and (labels[at:end] != labels[at]).any():
-                    own = nodes[at:end]
-                    pairs, complete = pairs_of(sizes[at:end], labels[at:end], bits[at:end].to_pylist())
-                    found += [sorted((int(own[i]), int(own[j]))) for i, j in pairs]
-                    if not complete:
-                        unfinished.append(int(tiles[at]))
+            for rows in _each_tile(table):
+                own = nodes[rows]
+                if len(own) < 2:
+                    continue
+                differing = _differing_bits(table["bits"][rows].to_pylist())
+                possible = _possible(sizes[rows], own, differing, percent)
+                differing[~possible] = np.iinfo(np.int32).max
+                joining = _joining_pairs(differing, np.iinfo(np.int32).max - 1)
+                found += [sorted((int(own[i]), int(own[j]))) for i, j in joining]
+                if 2 * len(joining) < np.count_nonzero(possible):
+                    unfinished.append(table["tile"][rows.start].as_py())
             blank = [None] * len(unfinished)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*(a for a, _ in found), *blank], pa.int64()),
@@ -290,6 +299,21 @@ def _compare(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def _still_apart(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Nodes of a tile that may link with a node of another component there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "tile"):
+            sizes, labels = table["n"].to_numpy(), table["label"].to_numpy()
+            keep = np.zeros(len(sizes), bool)
+            for rows in _each_tile(table):
+                if (labels[rows] != labels[rows.start]).any():
+                    differing = _differing_bits(table["bits"][rows].to_pylist())
+                    keep[rows] = _possible(sizes[rows], labels[rows], differing, percent).any(1)
+            yield from table.filter(pa.array(keep)).select(["tile", "node", "label"]).to_batches()
+
+    return run
+
+
 def _needed_sets(wanted: np.ndarray, words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The sets of nodes whose bit is set in ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,42 +378,63 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return result
 
 
+def _met(table: pa.Table, percent: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each meeting of a table, its rows and the matrix of links; nodes of one ``side`` meet elsewhere."""
+    sides = table["side"].to_numpy()
+    for rows in _each_tile(table):
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"][rows].to_pylist()]
+        sizes, side = np.array([len(s) for s in sets]), sides[rows]
+        shared = _overlaps(sets)
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared)
+        linked &= (side[:, None] != side[None]) | (side == -1)
+        np.fill_diagonal(linked, False)
+        yield rows, linked
+
+
 def _count_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per node of a tile, the documents it links with there; nodes of one block (``side``) meet in a tile of their own."""
+    """Per node of a meeting, the documents that it links with there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "tile"):
-            tiles, nodes, sides, copies = (table[c].to_numpy() for c in ("tile", "node", "side", "copies"))
-            starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
-            links = np.zeros(len(nodes), np.int64)
-            for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(tiles)]):
-                sets = [np.frombuffer(s, np.uint64) for s in table["shingles"][at:end].to_pylist()]
-                sizes, side = np.array([len(s) for s in sets]), sides[at:end]
-                shared = _overlaps(sets)
-                linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared)
-                linked &= (side[:, None] != side[None]) | (side == -1)
-                np.fill_diagonal(linked, False)
-                links[at:end] = linked @ copies[at:end]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links)], ["node", "links"])
+            copies, links = table["copies"].to_numpy(), np.zeros(table.num_rows, np.int64)
+            for rows, linked in _met(table, percent):
+                links[rows] = linked @ copies[rows]
+            yield pa.RecordBatch.from_arrays([table["node"].combine_chunks(), pa.array(links)], ["node", "links"])
 
     return run
 
 
-def _links_of_nodes(texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per node that is not alone in its component, the documents of other nodes that it links with.
+def _join_components(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links of a meeting that join components, one fewer than those that they make one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "tile"):
+            nodes, labels, found = table["node"].to_numpy(), table["label"].to_numpy(), []
+            for rows, linked in _met(table, percent):
+                own, component = nodes[rows], labels[rows].copy()
+                for i in np.flatnonzero((linked & (component[:, None] != component[None])).any(1)).tolist():
+                    for other in np.unique(component[linked[i]]).tolist():
+                        if other != component[i]:
+                            j = int(np.flatnonzero(linked[i] & (component == other))[0])
+                            found.append((int(own[i]), int(own[j])))
+                            component[component == other] = component[i]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
-    ``nodes`` has node, label (its component), copies (its documents) and
-    together (the component's nodes).
+    return run
+
+
+def _bring_together(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """Deal nodes with their sets so that every two nodes of a ``group`` meet in one tile.
+
+    ``together`` says how many nodes a group has. Large groups are cut into
+    blocks, and every two blocks have a tile, so its size does not grow with the
+    group. ``side`` is a node's block where two different ones meet, else -1.
     """
-    nodes = nodes.where("together > 1").select("node", "label", "copies", "together")
     blocks = F.ceil(F.col("together") / COUNTED_BLOCK)
     placed = nodes.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    placed = placed.select(
-        "node", "copies", F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-        F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"))
-    return (placed.join(_sets_of(texts, nodes, words), "node").repartition("tile").sortWithinPartitions("tile")
-            .mapInArrow(_count_links(percent), "node bigint, links bigint")
-            .groupBy("node").agg(F.sum("links").alias("links")))
+    placed = placed.withColumn("tile", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))).withColumn(
+        "side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))).drop("own", "other", "group", "together")
+    return placed.join(_sets_of(texts, nodes, words), "node").repartition("tile").sortWithinPartitions("tile")
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 75, count: bool = True) -> DataFrame:
@@ -425,20 +470,18 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75, count: bo
              .mapInArrow(_tiles(percent), "tile bigint, node bigint").distinct().checkpoint())
     bitmaps = rows.where("bits is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
-    def compared(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
-        known = (bitmaps.withColumn("label", F.col("node")) if labels is None else
-                 bitmaps.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-        return (tiles.join(known, "node").repartition("tile").sortWithinPartitions("tile", "n", "node")
-                .mapInArrow(_compare(percent, labels is not None), "a bigint, b bigint, tile bigint")
-                .distinct().checkpoint())
-
-    def true_links(found: DataFrame) -> DataFrame:
-        return _true_links(texts, found.where("a is not null").select("a", "b"), words, percent)
+    def described(tiles: DataFrame, known: DataFrame) -> DataFrame:
+        return tiles.join(known, "node").repartition("tile").sortWithinPartitions("tile", "n", "node")
 
-    first = compared(tiles, None)
-    labels = connected_components(true_links(first))
+    first = described(tiles, bitmaps).mapInArrow(_join_tiles(percent), "a bigint, b bigint, tile bigint").distinct().checkpoint()
+    labels = connected_components(
+        _true_links(texts, first.where("a is not null").select("a", "b"), words, percent))
     unfinished = tiles.join(first.where("tile is not null").select("tile"), "tile", "left_semi")
-    more = true_links(compared(unfinished, labels))
+    labelled = bitmaps.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = described(unfinished, labelled).mapInArrow(
+        _still_apart(percent), "tile bigint, node bigint, label bigint").checkpoint()
+    apart = apart.join(apart.groupBy("tile").agg(F.count("*").alias("together")), "tile").withColumnRenamed("tile", "group")
+    more = _bring_together(texts, apart, words).mapInArrow(_join_components(percent), "a bigint, b bigint").checkpoint()
     labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
 
     linked = rows.where("node is not null").select("doc_id", "node", "n")
@@ -451,7 +494,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75, count: bo
     columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
     if count:
         named = named.checkpoint()
-        named = named.join(_links_of_nodes(texts, named, words, percent), "node", "left")
+        several = named.where("together > 1").select("node", F.col("label").alias("group"), "copies", "together")
+        links = (_bring_together(texts, several, words).mapInArrow(_count_links(percent), "node bigint, links bigint")
+                 .groupBy("node").agg(F.sum("links").alias("links")))
+        named = named.join(links, "node", "left")
         columns.append((F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
         alone = alone.withColumn("n_links", F.lit(0).cast("bigint"))
     return linked.join(named, "node").select(*columns).union(alone)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import word_tokenizer
+from shoplens.llm.tokens import WordTokenizer
 from shoplens.session import ensure_checkpoint_dir
 
 #: A combination of lengths (in grains) with how often each occurs in it, and how many sequences use it.
@@ -114,7 +114,7 @@ def plan_sequences(histogram: dict[int, int], full: int) -> list[Use]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Tokenize documents and cut them into pieces of at most ``length`` ids."""
-    tokenizer = word_tokenizer(path)
+    tokenizer = WordTokenizer(path)  # of this task alone, so its memory is free again afterwards
     for batch in batches:
         rows, starts, lengths, sums, totals = [], [], [], [], []
         row = 0

@@ -24,6 +24,8 @@ from shoplens.llm.text_arrays import text_slices, word_hashes, word_places
 
 #: Words per passage; the last passage of a text may be shorter.
 PASSAGE_WORDS = 100
+#: Passages that a model learns from in one document.
+MOST_PASSAGES = 40
 
 _SYMBOLS = b"#*$%&|<>@_=+~^\\/{}[]"
 _ENDS = b".!?"
@@ -157,22 +159,26 @@ def train(passages: np.ndarray, bounds: np.ndarray, labels: np.ndarray, width: i
     return AttentionModel(tuple(weights), mean, scale)
 
 
-def train_on(labelled: DataFrame, passages: int = 60_000) -> AttentionModel:
-    """Train on a table of (text, label) of bounded size; rows without a label are left out.
+def train_on(labelled: DataFrame, documents: int = 12_000, passages: int = 60_000) -> AttentionModel:
+    """Train on a table of (text, label); rows without a label are left out.
 
-    Documents are used until they have so many ``passages``, which bounds the
-    driver's memory; a longer one is passed over. Without any label the model
-    gives 0.5 for every text.
+    Texts are encoded where they are. At most ``documents`` of them, chosen by a
+    hash of the text, reach the driver, and of these as many as have so many
+    ``passages`` in all. A long document gives MOST_PASSAGES of its passages,
+    evenly spaced. Without any label the model gives 0.5 for every text.
     """
-    known = labelled.where("label is not null").select("text", F.col("label").cast("double").alias("label"))
-    encoded = known.mapInArrow(_encode_labelled, "label double, passages binary").toArrow()
+    known = labelled.where("label is not null").select(
+        F.xxhash64("text").alias("key"), "text", F.col("label").cast("double").alias("label"))
+    encoded = (known.mapInArrow(_encode_labelled, "key bigint, label double, passages binary")
+               .orderBy("key", "label", "passages").limit(documents).toArrow())
     parts, labels, total = [], [], 0
-    for own, label in sorted(zip(encoded["passages"].to_pylist(), encoded["label"].to_pylist())):
+    for own, label in zip(encoded["passages"].to_pylist(), encoded["label"].to_pylist()):
         part = np.frombuffer(own, np.float32).reshape(-1, N_FEATURES)
-        if total + len(part) <= passages:
-            parts.append(part)
-            labels.append(label)
-            total += len(part)
+        total += len(part)
+        if total > passages:
+            break
+        parts.append(part)
+        labels.append(label)
     if not parts:
         parts, labels = [np.zeros((1, N_FEATURES), np.float32)], [0.5]
     bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -184,8 +190,11 @@ def _encode_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         found = []
         for _, data, offsets in text_slices(batch["text"]):
             passages, bounds = encode_passages(data, offsets)
-            found += [passages[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(found, pa.binary())], ["label", "passages"])
+            for at, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                taken = np.linspace(at, end - 1, min(end - at, MOST_PASSAGES)).astype(np.int64)
+                found.append(passages[taken].tobytes())
+        yield pa.RecordBatch.from_arrays([batch["key"], batch["label"], pa.array(found, pa.binary())],
+                                         ["key", "label", "passages"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel, text: str) -> Iterator[pa.RecordBatch]:
@@ -214,9 +223,9 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> AttentionModel:
     """Train on at most ``sample`` labels outside the held-out fold, chosen by a hash of doc_id.
 
-    ``labels`` has doc_id and quality; only the texts of chosen documents are moved.
+    ``labels`` has doc_id and quality; no texts are moved.
     """
     doc_id = F.col("doc_id")
     known = labels.where(F.col("quality").isNotNull() & doc_id.isNotNull() & ~held_out(doc_id))
     chosen = known.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(sample)
-    return train_on(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(2 * sample))
+    return train_on(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), 2 * sample)

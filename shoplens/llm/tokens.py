@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +87,3 @@ class WordTokenizer:
             total = int(ends[-1]) if len(ends) else 0
             places = np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
             yield self._ids[places], np.concatenate([[0], ends])[word_starts]
-
-
-@cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The process's tokenizer for a file; tasks that follow each other share its known words."""
-    return WordTokenizer(path)

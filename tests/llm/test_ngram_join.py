@@ -3,9 +3,13 @@
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from shoplens.llm import ngram_join
 from shoplens.llm.components import connected_components
 from shoplens.llm.ngram_join import link_documents
 
@@ -86,6 +90,24 @@ def test_all_links_of_a_large_group_are_counted(spark):
     assert link_documents(docs, count=False).columns == ["doc_id", "n_shingles", "component_id"]
 
 
+def test_memory_of_a_full_tile():
+    """2,048 sets that the bitmaps all let pass, each in a component of its own."""
+    pick = np.random.default_rng(5)
+    common = pick.integers(0, 2**63, 400).astype(np.uint64)
+    sets = [np.unique(np.append(common, pick.integers(0, 2**63, 60).astype(np.uint64))) for _ in range(2048)]
+    nodes = np.arange(len(sets))
+    tile = pa.RecordBatch.from_pydict({
+        "tile": np.zeros(len(sets), np.int64), "node": nodes, "n": [len(s) for s in sets], "label": nodes,
+        "bits": [ngram_join._bitmap(s) for s in sets]})
+    tracemalloc.start()
+    joining = pa.Table.from_batches(ngram_join._join_tiles(75)(iter([tile])))
+    apart = pa.Table.from_batches(ngram_join._still_apart(75)(iter([tile])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    assert joining.num_rows == len(sets) and apart.num_rows == len(sets)
+
+
 def test_empty_table(spark):
     assert joined(spark, []) == []
 
