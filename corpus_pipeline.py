@@ -24,21 +24,33 @@ from shoplens.session import shared_path
 LEAST_QUALITY = 0.3
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """Put all columns but doc_id and text into one, ``others``, so that a stage's own columns never clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _as_in(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """Bring the columns that ``_aside`` put away back to their places in ``docs``."""
+    return held.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality_model.train_on_labels(jobs.documents(spark, sf_dir), labels)
-    scored = quality_model.score_documents(docs, model)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return _as_in(docs, quality_model.score_documents(_aside(docs), model).where(F.col("score") >= LEAST_QUALITY))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates; of equal rows, one."""
+    """Keep the document with the smallest doc_id of each group of near duplicates; of equal rows, one.
+
+    Documents without an id cannot be told apart by it; of those, one of each text stays.
+    """
     linked = link_documents(docs, count=False)
     first = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
-    unnamed = docs.where("doc_id is null")
-    return known.dropDuplicates(["doc_id", "text"]).select(*docs.columns).unionByName(unnamed)
+    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    return known.select(*docs.columns).unionByName(unnamed)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +67,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     rated = jobs.rate_documents(docs.select("doc_id", "text", F.col("lang").alias("domain")), keep_all=True)
     rates = rated.groupBy("doc_id").agg(F.max("rate").alias("rate"))
-    used = docs.join(rates, "doc_id", "left")
+    used = _aside(docs).join(rates, "doc_id", "left")
     times = F.greatest(F.lit(1), F.coalesce(mixing.copies(F.col("rate"), F.col("doc_id")), F.lit(1)))
-    return used.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    return _as_in(docs, used.withColumn("copy", F.explode(F.sequence(F.lit(1), times))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
