@@ -19,8 +19,9 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     p = {c: fingerprints.fingerprint(F.col(c)) for c in row.columns}
     found = row.select(
         (p["a"] == p["b"]).alias("turned"), (p["a"] == p["c"]).alias("other"),
-        (fingerprints.add(p["c"], p["d"]) == p["a"]).alias("added"),
-        (fingerprints.remove(p["a"], p["d"]) == p["c"]).alias("removed"), (p["e"] == p["f"]).alias("null")).first()
+        fingerprints.same_paragraphs(fingerprints.add(p["c"], p["d"]), p["a"]).alias("added"),
+        fingerprints.same_paragraphs(fingerprints.remove(p["a"], p["d"]), p["c"]).alias("removed"),
+        (p["e"] == p["f"]).alias("null")).first()
     assert tuple(found) == (True, False, True, True, True)
 
 
@@ -42,6 +43,38 @@ def test_likeness_survives_a_word_put_in_near_the_start(spark):
     assert near > 0.9
 
 
+def shared_runs(left, right):
+    """Exact share of runs of up to four words that two texts have in common, repeats counted."""
+    def runs(text):
+        lines = [[w for w in line.split(" ") if w] for line in text.split("\n")]
+        return Counter(tuple(line[i:i + 4]) for line in lines for i in range(len(line)))
+
+    a, b = runs(left), runs(right)
+    return 2 * (a & b).total() / (a.total() + b.total())
+
+
+def test_likeness_counts_repeats_as_often_as_they_occur(spark):
+    pick = random.Random(16)
+
+    def fresh(n):
+        return " ".join(f"w{pick.randrange(10 ** 6)}" for _ in range(n))
+
+    lines = "\n".join(["an equal line in both of them"] * 30)
+    base = fresh(900)
+    pairs = [(f"{fresh(500)}\n{lines}", f"{lines}\n{fresh(500)}"), ("x " * 8195, "x " * 8100), ("x " * 8195, "y " * 8195),
+             (base, base + " " + fresh(300)), (fresh(700), fresh(700)), (lines, f"{lines}\n{lines}")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    near = rows.select("a", "b", fingerprints.likeness(*[fingerprints.fingerprint(F.col(c)) for c in "ab"]).alias("near"))
+    for r in near.collect():
+        exact = shared_runs(r.a, r.b)
+        assert abs(r.near - exact) < 0.03 + 3 * (1 - exact ** 2) / 60 ** 0.5
+
+
+def test_fingerprints_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "text string")
+    assert empty.select(fingerprints.fingerprint(F.col("text"))).collect() == []
+
+
 def test_chats_read_back_whatever_they_say(spark):
     pick = random.Random(7)
     template = ChatTemplate()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -75,6 +76,34 @@ def test_pages_without_an_article_element_are_kept_whole():
     assert main_text(page) == f"{long}The end. A point A quote See this too."
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post comments-open'>{}</article><p>Imprint</p>", "<div class='post alert-free'>{}</div>",
+    "<div class='banner-wrapper'><article>{}</article></div><p>Imprint</p>",
+    "<article>{}</article><div class='related-posts'><article><p>Another one, to read as well.</p></article></div>",
+    "<article>{}<div class='share-buttons'>Share this</div><section class='comments'><article class='comment'><p>Well said, and "
+    "so true, all of it.</p></article></section></article>"])
+def test_names_hide_only_what_is_around_the_article(page):
+    # Made-up pages whose class names hold words such as comments and alert.
+    inside = ("<h2 class='related-work'>Related work</h2><p class='share-price'>The share price rose, a little.</p>"
+              "<svg class='i'/><p>After the picture, more text.</p><ul><li><a href='/a'>First source</a></li>"
+              "<li><a href='/b'>Second source</a></li></ul>")
+    text = "Related work The share price rose, a little. After the picture, more text. First source Second source"
+    if "<article" not in page:  # elsewhere a list of links may be a menu
+        inside, text = inside[:inside.index("<ul>")], text[:text.index(" First")]
+    assert main_text(page.format(inside)) == text
+
+
+@pytest.mark.parametrize("page", ["<form>a " * 20_000, "<div>" * 3000 + "</b>x" * 20_000, "<b>" * 20_000 + "<i>x</i>" * 20_000])
+def test_time_grows_with_the_page(page):
+    started = time.process_time()
+    main_text(page)
+    assert time.process_time() - started < 4
+
+
+def test_pages_of_an_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "html string")).collect() == []
+
+
 def test_alignment_covers_changed_notices(spark):
     # Made-up texts around real notices.
     rows = [("Intro. Licensed under the Apache License, Version 2.0. And more.", ["Apache-2.0"]),
