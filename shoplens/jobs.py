@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (approx, conversion, customers, engagement, filters, kpis, pages, products,
-                            revenue, traffic)
+from shoplens.plans import (activity, approx, conversion, customers, engagement, filters, journeys, kpis, pages,
+                            products, revenue, traffic)
 from shoplens.functions.columns import year_month
 from shoplens.plans import features, reports
 from shoplens.session import input_tag, shared_path
@@ -226,3 +226,22 @@ page_transitions = _over_tables(pages.page_transitions)
 product_page_funnel = _over_tables(products.product_page_funnel)
 channel_kpi_heatmap = _over_tables(conversion.channel_kpi_heatmap)
 ceo_metric_tiles = _over_tables(filters.ceo_metric_tiles)
+rebuilt_sessions = _over_tables(journeys.rebuilt_sessions)
+removal_effect_attribution = _over_tables(journeys.removal_effect_attribution)
+frequent_page_sequences = _over_tables(journeys.frequent_page_sequences)
+rolling_active_visitors = _over_tables(activity.rolling_active_visitors)
+peak_concurrent_sessions = _over_tables(activity.peak_concurrent_sessions)
+refund_survival_curve = _over_tables(products.refund_survival_curve)
+kpi_cube = _over_tables(kpis.kpi_cube)
+
+
+def duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Write one duration summary per day; answer all months and years from them."""
+    summaries = activity.daily_duration_summaries(load_tables(spark, root))
+    return activity.duration_percentiles(write_table(summaries, _out(spark, root, "daily_durations")))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Write one visitor summary per source and month; compare all pairs by them."""
+    summaries = activity.visitor_summaries(load_tables(spark, root))
+    return activity.audience_overlap(write_table(summaries, _out(spark, root, "visitor_summaries")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (flag_if, minutes_between, money_sum, or_zero, pct, ratio,
@@ -389,3 +389,38 @@ SELECT l.utm_source,
        (SELECT COUNT(*) FROM s) AS total_sessions
 FROM listed l
 """, "orders360")
+
+
+def kpi_cube(t: ShopTables) -> DataFrame:
+    """Sessions, visitors, orders and revenue for every combination of source, device and campaign, subtotals included.
+
+    Rows are aggregated to one per visitor and set of values before Spark expands
+    them to the eight combinations. Orders have the values of their session.
+    """
+    by = ["utm_source", "device_type", "utm_campaign"]
+    sessions = distinct_sessions(t.sessions, "user_id", *by).groupBy("user_id", *by).agg(F.count(F.lit(1)).alias("sessions"))
+    orders = t.orders_traffic().groupBy(*by).agg(F.count(F.lit(1)).alias("orders"), money_sum("price_usd").alias("gross_revenue"))
+    both = sessions.unionByName(orders, allowMissingColumns=True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+    flags = {c: F.grouping(c) == 0 for c in by}
+    return both.cube(*by).agg(
+        *[flag.alias(f"by_{c.split('_')[1]}") for c, flag in flags.items()], total("sessions"),
+        F.countDistinct("user_id").alias("visitors"), total("orders"), money_sum("gross_revenue").alias("gross_revenue")).select(
+        "by_source", F.col("by_type").alias("by_device"), "by_campaign", *by, "sessions", "visitors", "orders", "gross_revenue")
+
+
+KPI_CUBE_SQL = """
+WITH s AS (SELECT DISTINCT website_session_id, user_id, utm_source, device_type, utm_campaign FROM website_sessions),
+o AS (SELECT DISTINCT order_id, website_session_id, price_usd FROM shop_orders),
+r AS (SELECT utm_source, device_type, utm_campaign, website_session_id, user_id, NULL AS order_id, NULL AS price_usd FROM s
+      UNION ALL SELECT utm_source, device_type, utm_campaign, NULL, NULL, order_id, price_usd
+      FROM o LEFT JOIN s USING (website_session_id))
+SELECT GROUPING(utm_source) = 0 AS by_source, GROUPING(device_type) = 0 AS by_device,
+       GROUPING(utm_campaign) = 0 AS by_campaign, utm_source, device_type, utm_campaign,
+       COUNT(website_session_id) AS sessions, COUNT(DISTINCT user_id) AS visitors, COUNT(order_id) AS orders,
+       COALESCE(SUM(price_usd), 0) AS gross_revenue
+FROM r GROUP BY CUBE (utm_source, device_type, utm_campaign)
+"""

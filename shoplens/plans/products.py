@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import days_between, page_of, pct, ratio, year_month
@@ -239,3 +239,39 @@ SELECT * EXCLUDE (pages), 100.0::DOUBLE * cart_sessions / NULLIF(page_sessions,
        pages::DOUBLE / NULLIF(order_sessions, 0) AS avg_pages_per_session
 FROM c
 """
+
+
+def refund_survival_curve(t: ShopTables) -> DataFrame:
+    """Per product and age in days, the chance that an item is still not refunded (a product-limit estimate).
+
+    Items without a refund count as long as they were observed. They are reduced
+    to one row per product and age first, so running products see few rows.
+    """
+    items = _distinct_items(t, "product_id", "created_at")
+    refunds = t.refunds.groupBy("order_item_id").agg(F.min("created_at").alias("refunded_at"))
+    end = t.items.select("created_at").union(t.refunds.select("created_at")).agg(F.max("created_at").alias("end"))
+    last = F.greatest("created_at", F.coalesce("refunded_at", "end"))
+    ages = (items.join(refunds, "order_item_id", "left").crossJoin(end)  # one row
+            .groupBy("product_id", F.floor(days_between("created_at", last)).cast("int").alias("age_days"))
+            .agg(F.count(F.lit(1)).alias("items"), F.count("refunded_at").alias("refunded")))
+    by_age = Window.partitionBy("product_id").orderBy("age_days")
+    at_risk = F.sum("items").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    left = ages.withColumn("at_risk", at_risk).withColumn(
+        "not_refunded_share", F.product(1 - F.col("refunded") / F.col("at_risk")).over(by_age))
+    return left.where("refunded > 0").select("product_id", "age_days", "at_risk", "refunded", "not_refunded_share")
+
+
+REFUND_SURVIVAL_CURVE_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, product_id, created_at FROM order_items),
+r AS (SELECT order_item_id, MIN(created_at) AS ts FROM order_item_refunds GROUP BY 1),
+e AS (SELECT MAX(created_at) AS z FROM (SELECT created_at FROM order_items UNION ALL
+                                        SELECT created_at FROM order_item_refunds)),
+a AS (SELECT product_id, ts IS NOT NULL AS back,
+             (epoch_us(GREATEST(i.created_at, COALESCE(ts, z))) - epoch_us(i.created_at)) // 86400000000 AS age
+      FROM i LEFT JOIN r USING (order_item_id), e),
+g AS (SELECT product_id, age, COUNT(*) AS n, COUNT(*) FILTER (WHERE back) AS refunded FROM a GROUP BY 1, 2),
+w AS (SELECT *, SUM(n) OVER (PARTITION BY product_id ORDER BY age DESC) AS at_risk FROM g)
+SELECT product_id, age::INT AS age_days, at_risk, refunded,
+       PRODUCT(1 - refunded / at_risk) OVER (PARTITION BY product_id ORDER BY age) AS not_refunded_share
+FROM w QUALIFY refunded > 0
+"""

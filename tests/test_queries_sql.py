@@ -10,8 +10,8 @@ import pytest
 
 from compare import assert_same_rows, data_root
 from shoplens import jobs
-from shoplens.plans import (conversion, customers, engagement, features, filters, kpis, pages, products,
-                            revenue, traffic)
+from shoplens.plans import (activity, conversion, customers, engagement, features, filters, journeys, kpis,
+                            pages, products, revenue, traffic)
 from shoplens.sources import quality
 
 CASES = {
@@ -118,6 +118,11 @@ CASES = {
     "product_page_funnel": (jobs.product_page_funnel, products.PRODUCT_PAGE_FUNNEL_SQL),
     "channel_kpi_heatmap": (jobs.channel_kpi_heatmap, conversion.CHANNEL_KPI_HEATMAP_SQL),
     "refund_rate_by_month": (jobs.refund_rate_by_month, products.REFUND_RATE_BY_MONTH_SQL),
+    "rebuilt_sessions": (jobs.rebuilt_sessions, journeys.REBUILT_SESSIONS_SQL),
+    "rolling_active_visitors": (jobs.rolling_active_visitors, activity.ROLLING_ACTIVE_VISITORS_SQL),
+    "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, activity.PEAK_CONCURRENT_SESSIONS_SQL),
+    "refund_survival_curve": (jobs.refund_survival_curve, products.REFUND_SURVIVAL_CURVE_SQL),
+    "kpi_cube": (jobs.kpi_cube, kpis.KPI_CUBE_SQL),
     "load_source_tables": (jobs.load_source_tables, quality.LOAD_SOURCE_TABLES_SQL),
     "source_quality_report": (jobs.source_quality_report, quality.QUALITY_REPORT_SQL),
 }
