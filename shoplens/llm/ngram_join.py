@@ -285,6 +285,9 @@ def _join_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     continue
                 differing = _differing_bits(table["bits"][rows].to_pylist())
                 possible = _possible(sizes[rows], own, differing, percent)
+                if np.count_nonzero(possible) <= 2:  # no pair or one, as in most tiles
+                    found += [sorted((int(own[i]), int(own[j]))) for i, j in np.argwhere(possible)[:1].tolist()]
+                    continue
                 differing[~possible] = np.iinfo(np.int32).max
                 joining = _joining_pairs(differing, np.iinfo(np.int32).max - 1)
                 found += [sorted((int(own[i]), int(own[j]))) for i, j in joining]
