@@ -9,7 +9,9 @@ the notice.
 
 A template can occur in a long text next to anything else, and more than once.
 Places worth aligning are those that hold a word pair of a template and, in a
-window around it, enough of its words.
+window around it, enough of its words. Whole licenses are templates too, from the
+files in ``licenses``. They are looked for by runs of four words, and only in texts
+that hold enough of their words.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,19 +31,19 @@ from pyspark.sql import types as T
 #: Short notices as they stand in files and web pages, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "provided that the following conditions are met",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
-_BSD_2 = (TEMPLATES["BSD"] + ": Redistributions of source code must retain the above copyright notice, this list of "
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files")
+_BSD_2 = (TEMPLATES["BSD-2-Clause"] + ": Redistributions of source code must retain the above copyright notice, this list of "
           "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
           "provided with the distribution.")
@@ -79,7 +82,7 @@ def _creative_commons() -> dict[str, tuple[str, ...]]:
             for kind, names in kinds.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")}
 
 
-#: Standard headers, further short notices, and texts of licenses. Long texts are known by their title and opening.
+#: Standard headers, further short notices, short texts of licenses, and the title and opening of long ones.
 WORDINGS = {
     "0BSD": (_ISC,),
     "AGPL-3.0": _gnu("Affero General", "3", "AGPL"),
@@ -90,8 +93,7 @@ WORDINGS = {
                      "license document, but changing it is not allowed"),
     "Artistic-1.0": ("The Artistic License Preamble The intent of this document is to state the conditions under which a "
                      "Package may be copied",),
-    "BSD": ("Released under the BSD License",),
-    "BSD-2-Clause": (_BSD_2, "Licensed under the BSD 2-Clause License"),
+    "BSD-2-Clause": (_BSD_2, "Released under the BSD License", "Licensed under the BSD 2-Clause License"),
     "BSD-3-Clause": (_BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used "
                      "to endorse or promote products derived from this software without specific prior written permission",
                      "Licensed under the BSD 3-Clause License"),
@@ -121,7 +123,7 @@ WORDINGS = {
     "LGPL-2.0": _gnu("Library General", "2", "LGPL"),
     "LGPL-2.1": _gnu("Lesser General", "2.1", "LGPL"),
     "LGPL-3.0": _gnu("Lesser General", "3", "LGPL"),
-    "MIT": ("Licensed under the MIT License",),
+    "MIT": (_MIT, "Licensed under the MIT License", "MIT License Copyright"),
     "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",
                 "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1",
                 "Licensed under the Mozilla Public License, version 1.1"),
@@ -135,10 +137,12 @@ WORDINGS = {
 
 
 def known_notices() -> dict[str, tuple[str, ...]]:
-    """All notices by license, with the tag that source files carry for each SPDX identifier."""
+    """All notices by SPDX identifier: wordings, the tag of source files, the plain name, and whole texts."""
+    texts = {path.stem: path.read_text("utf-8") for path in (Path(__file__).parent / "licenses").glob("*.txt")}
     return {name: (*([TEMPLATES[name]] if name in TEMPLATES else []), *WORDINGS.get(name, ()),
-                   *([] if name in ("BSD", "MIT-text") else [f"SPDX-License-Identifier: {name}"]))
-            for name in sorted({*TEMPLATES, *WORDINGS})}
+                   f"SPDX-License-Identifier: {name}", *([f"{name} license"] if "-" in name else []),
+                   *([texts[name]] if name in texts else []))
+            for name in sorted({*TEMPLATES, *WORDINGS, *texts})}
 
 
 NOTICES = T.ArrayType(T.StructType([
@@ -148,6 +152,10 @@ NOTICES = T.ArrayType(T.StructType([
 _WORD = re.compile(r"[vV](?=[0-9])|[^\W_]+(?:\.[0-9]+)*")
 _VERSION = re.compile(r"[0-9]{1,2}(?:\.[0-9]+)*")
 _SAME = {"v": "version", "licence": "license", "licenced": "licensed"}
+#: Words that a notice may have or lack; they are not compared and always count as there.
+_SMALL = frozenset(["the", "a", "an"])
+#: A template of more words is a whole license.
+LONG = 300
 
 Pair = tuple[int, int]
 
@@ -202,29 +210,49 @@ def _normal(word: str) -> str:
     return _SAME.get(word, word)
 
 
+def _read(text: str) -> tuple[list[re.Match], list[str]]:
+    """The words of a text that are compared, as they stand there and in their normal form."""
+    tokens = [t for t in _WORD.finditer(text) if t.group().lower() not in _SMALL]
+    return tokens, [_normal(t.group()) for t in tokens]
+
+
 class Template:
     """The words of a notice, and what a text needs to hold of them."""
 
     def __init__(self, license: str, text: str, coverage: float):
         self.license = license
-        self.words = [_normal(w) for w in _WORD.findall(text)]
+        self.words = _read(text)[1]
+        self.long = len(self.words) > LONG
         self.distinct = frozenset(self.words)
-        self.least = math.ceil(coverage * len(self.words) - 1e-9)
+        #: How often the template has each word; telling ones first, so that other texts are soon ruled out.
+        self.times = sorted(Counter(self.words).items(), key=lambda x: (-x[1] * (len(x[0]) > 6), -x[1]))
+        self.all_words = len(_WORD.findall(text))
+        small = self.all_words - len(self.words)
+        self.least = max(1, math.ceil(coverage * self.all_words - 1e-9) - small)
         self.may_lack = len(self.words) - self.least
-        self.versions = frozenset(w for w in self.words if _VERSION.fullmatch(w))
+        self.versions = frozenset(w for w in self.words if _VERSION.fullmatch(w) and not self.long)
         #: Positions of the words that tell the notice from a similar one of another license, a set for each.
         self.telling: set[frozenset[int]] = {frozenset([i]) for i, w in enumerate(self.words) if w in self.versions}
 
     def tell_from(self, other: Template) -> None:
         """Ask for the words that ``other`` lacks, if it would else be taken for this notice."""
-        if len(self.distinct - other.distinct) <= self.may_lack:
+        if len(other.words) >= self.least and self.possible(other.distinct | self.versions):
             shared = {b for _, b in align(other.words, self.words)}
             if self.least <= len(shared) < len(self.words):
                 self.telling.add(frozenset(range(len(self.words))) - shared)
 
     def possible(self, words: set[str]) -> bool:
         """Whether a text of these words can hold the notice."""
-        return self.versions <= words and len(self.distinct - words) <= self.may_lack
+        lacking = 0
+        for word, times in self.times:
+            if word not in words:
+                lacking += times
+                if lacking > self.may_lack:
+                    return False
+        return self.versions <= words
+
+    def coverage(self, aligned: int) -> float:
+        return (self.all_words - len(self.words) + aligned) / self.all_words
 
     def covered(self, pairs: list[Pair]) -> bool:
         """Whether enough words are aligned, and of each telling set more than half."""
@@ -246,10 +274,19 @@ class Scanner:
         self.pairs: defaultdict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
         #: Of so many words of a template as may be missing and one more, a text with the notice holds at least one.
         self.signs: defaultdict[str, list[int]] = defaultdict(list)
+        #: Runs of four words that a long template has once, with their places.
+        self.runs: defaultdict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for k, template in enumerate(self.templates):
             for other in self.templates:
                 if other.license != template.license:
                     template.tell_from(other)
+            if template.long:
+                runs = list(zip(*(template.words[i:] for i in range(4))))
+                once = Counter(runs)
+                for i, run in enumerate(runs):
+                    if once[run] == 1:
+                        self.runs[run].append((k, i))
+                continue
             for i, pair in enumerate(zip(template.words, template.words[1:])):
                 self.pairs[pair].append((k, i))
             for word in sorted(template.distinct, key=lambda w: (-len(w), w))[:template.may_lack + 1]:
@@ -261,33 +298,34 @@ class Scanner:
         Of notices that overlap, the one with the most aligned words counts, then
         the one with the higher coverage, then the first by name.
         """
-        held = {_normal(w) for w in set(_WORD.findall(text or ""))}
+        found_words = _WORD.findall(text or "")
+        held = {_normal(w) for w in set(found_words)}
         likely = {k for word in held & self.signs.keys() for k in self.signs[word]}
+        likely |= {k for k, t in enumerate(self.templates) if t.long and t.least <= len(found_words)}
         likely = {k for k in likely if self.templates[k].possible(held)}
         if not likely:
             return []
-        tokens = list(_WORD.finditer(text))
-        words = [_normal(t.group()) for t in tokens]
+        tokens, words = _read(text)
         starts: defaultdict[int, set[int]] = defaultdict(set)
         for i, pair in enumerate(zip(words, words[1:])):
             for k, at in self.pairs.get(pair, ()):
                 if k in likely:
                     starts[k].add(i - at)
+        if any(self.templates[k].long for k in likely):
+            for i, run in enumerate(zip(*(words[i:] for i in range(4)))):
+                for k, at in self.runs.get(run, ()):
+                    if k in likely:
+                        starts[k].add(i - at)
         found = []
         for k, places in starts.items():
             template = self.templates[k]
-            length = len(template.words)
-            slack = 2 + length // 4
-            done = -len(words)
-            for place in sorted(places):
-                low = max(0, place - slack)
-                window = words[low:place + length + slack]
-                if place <= done or not template.possible(set(window)):
+            for low, high in self._windows(template, sorted(places)):
+                window = words[low:high]
+                if not template.possible(set(window)):
                     continue
-                done = place + slack // 2
                 pairs = align(window, template.words)
                 if template.covered(pairs):
-                    found.append((-len(pairs), -len(pairs) / length, template.license, tokens[low + pairs[0][0]].start(),
+                    found.append((-len(pairs), -template.coverage(len(pairs)), template.license, tokens[low + pairs[0][0]].start(),
                                   tokens[low + pairs[-1][0]].end()))
         kept: list[tuple[str, int, int, float]] = []
         for _, share, name, start, end in sorted(set(found)):
@@ -296,6 +334,23 @@ class Scanner:
         return sorted(kept, key=lambda n: n[1])
 
 
+    @staticmethod
+    def _windows(template: Template, places: list[int]) -> Iterator[tuple[int, int]]:
+        """Parts of a text, as word numbers, that may hold a template which seems to start at ``places``.
+
+        Changes in a long text move its later parts, so starts that are near each other are taken together.
+        """
+        length = len(template.words)
+        slack = 2 + length // 4
+        margin = length // 50 if template.long else slack  # places of a long text tell its beginning and its end
+        first = 0
+        for i, place in enumerate(places):
+            if i + 1 == len(places) or (places[i + 1] - place > slack if template.long
+                                        else places[i + 1] - places[first] > slack // 2):
+                yield max(0, places[first] - margin), place + length + margin
+                first = i + 1
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = 0.8,
                   text: str = "text") -> DataFrame:
     """Add ``licenses``, an array of (license, start, end, coverage), to every row of ``docs``.

@@ -89,7 +89,7 @@ def measures(text: Column, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
                 F.size(found).cast("bigint").alias("n"),
                 (F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("dup"))).alias("lines"),
             repeated_window_words(tokens).alias("n_repeat_words"),
-            F.size(F.filter(tokens, lambda w: w.isin(*sorted(set(stop_words))))).cast("bigint").alias("n_stop_words"))
+            F.size(F.filter(tokens, lambda w: F.lower(w).isin(*sorted(set(stop_words))))).cast("bigint").alias("n_stop_words"))
 
     return let(words(text), of)
 
@@ -115,11 +115,11 @@ def rate_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words:
     name of a result column are replaced.
     """
     results = (*MEASURES, "base_failed", "failed_rules", "kept")
-    own = [docs[c] for c in docs.columns if c not in results]
-    rated = docs.select(*own, measures(docs[text]).alias("_m"))
-    m = F.col("_m")
+    own = [c for c in docs.columns if c not in results]
+    rated = docs.select(F.struct(*own).alias("own"), measures(docs[text]).alias("measured"))
+    m = F.col("measured")
     flat = rated.select(
-        *[c for c in rated.columns if c != "_m"],
+        *[F.col("own")[c].alias(c) for c in own],
         *[m["lines"]["n"].alias(c) if c == "n_lines" else m["lines"]["dup"].alias(c) if c == "n_dup_lines"
           else m[c].alias(c) for c in MEASURES])
     measured = F.struct(*[F.col(c) for c in MEASURES])

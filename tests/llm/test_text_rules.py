@@ -70,6 +70,15 @@ def test_likeness_counts_repeats_as_often_as_they_occur(spark):
         assert abs(r.near - exact) < 0.03 + 3 * (1 - exact ** 2) / 60 ** 0.5
 
 
+def test_quality_of_capitals_and_columns_with_any_name(spark):
+    text = "THE CAT SAT ON THE MAT AND LOOKED AT EVERY BIRD THAT CAME TO SING IN A TREE BY THE OLD GREY BARN "
+    text += "WHILE WE WALKED PAST IT WITH OUR BAGS FULL OF BREAD, CHEESE, APPLES FROM A SHOP AND SOME MILK FOR HER TWO CHILDREN"
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id bigint, text string, _m string")
+    row = rate_documents(docs).first()
+    assert row._m == "own" and "stop_words" not in row.failed_rules
+    assert rate_documents(docs.limit(0)).collect() == []
+
+
 def test_fingerprints_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "text string")
     assert empty.select(fingerprints.fingerprint(F.col("text"))).collect() == []

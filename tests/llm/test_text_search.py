@@ -110,13 +110,58 @@ def test_alignment_covers_changed_notices(spark):
             ("LICENSED, under the apache\nlicense version 2.0", ["Apache-2.0"]),
             ("Released under the good MIT License; later: released under the MIT license", ["MIT", "MIT"]),
             ("We licensed the apache helicopter under version rules", []), ("", []), (None, []),
-            ("word " * 5000 + license_scan.TEMPLATES["MIT-text"], ["MIT-text"])]
+            ("word " * 5000 + license_scan.WORDINGS["MIT"][0], ["MIT"])]
     docs = spark.createDataFrame([(t,) for t, _ in rows], "text string").withColumn("licenses", F.lit(0))
     found = license_scan.find_licenses(docs).collect()
     assert [[n.license for n in r.licenses] for r in found] == [expected for _, expected in rows]
     assert rows[0][0][found[0].licenses[0].start:found[0].licenses[0].end] == license_scan.TEMPLATES["Apache-2.0"]
 
 
+@pytest.fixture(scope="module")
+def scanner():
+    return license_scan.Scanner(license_scan.known_notices(), 0.8)
+
+
+def test_whole_licenses_are_aligned(scanner):
+    pick = random.Random(13)
+    texts = {name: wordings[-1] for name, wordings in license_scan.known_notices().items()
+             if len(wordings[-1].split()) > license_scan.LONG}
+    assert len(texts) > 10
+    for name, text in texts.items():
+        words = text.split()
+        rest = words[len(words) // 10:]  # without its opening
+        changed = [w for w in words if pick.random() > 0.05]
+        found = scanner.scan("Some words before. " + " ".join(rest) + " And after. " + " ".join(changed))
+        assert [n[0] for n in found] == [name, name]
+        assert abs(found[0][3] - 0.9) < 0.02 and abs(found[1][3] - 0.95) < 0.02
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Licensed under GPLv2 or later", "GPL-2.0"), ("MIT License\n\nCopyright (c) 2020 J. Doe", "MIT"),
+    ("Apache-2.0 license", "Apache-2.0"), ("Redistribution and use in source and binary forms, with or without modification, "
+     "are permitted provided that the following conditions are met", "BSD-2-Clause")])
+def test_short_notices(scanner, text, name):
+    assert [n[0] for n in scanner.scan(text)] == [name]
+
+
+def test_equals_aligning_at_every_word():
+    """A notice is found wherever some stretch of the text covers enough of it, and nowhere else."""
+    pick = random.Random(14)
+    template = "permission is granted to copy and share this manual freely with everyone".split()
+    scanner = license_scan.Scanner({"own": " ".join(template)}, 0.75)
+    for _ in range(300):
+        words = [w for w in template if pick.random() > 0.2]
+        for _ in range(pick.randrange(3)):
+            words.insert(pick.randrange(len(words) + 1), pick.choice(["also", "surely"]))
+        text = ["x"] * pick.randrange(5) + words + ["y"] * pick.randrange(5)
+        best = max(len(license_scan.align(text[i:i + 20], template)) for i in range(len(text)))
+        assert bool(scanner.scan(" ".join(text))) == (best >= 9)
+
+
+def test_licenses_of_an_empty_table(spark):
+    assert license_scan.find_licenses(spark.createDataFrame([], "text string")).collect() == []
+
+
 def test_similar_licenses_are_told_apart():
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
               "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
