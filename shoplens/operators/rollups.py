@@ -40,16 +40,15 @@ def pageview_rollup(pageviews: DataFrame, checkout_pages: tuple[str, ...] = CHEC
         F.max(F.when(page_in(url, cart_pages), 1).otherwise(0)).alias("saw_cart")))
 
 
-def pageviews_per_session(pageviews: DataFrame) -> DataFrame:
-    """Per session id in pageviews: number of distinct pageview ids."""
-    return pageviews.groupBy("website_session_id").agg(
-        F.countDistinct("website_pageview_id").alias("pageviews"))
-
-
 def bounced_sessions(pageviews: DataFrame) -> DataFrame:
-    """Session ids with exactly one distinct pageview (a bounce recounted from pageviews)."""
-    return (pageviews_per_session(pageviews).where(F.col("pageviews") == 1)
-            .select("website_session_id"))
+    """Session ids with exactly one distinct pageview (a bounce recounted from pageviews).
+
+    That is where the smallest and the largest pageview id are the same, which
+    every task can tell in part before anything is shuffled.
+    """
+    ids = F.col("website_pageview_id")
+    return (pageviews.groupBy("website_session_id").agg(F.min(ids).alias("least"), F.max(ids).alias("most"))
+            .where("least = most").select("website_session_id"))
 
 
 def orders_per_session(orders: DataFrame) -> DataFrame:

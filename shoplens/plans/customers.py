@@ -105,13 +105,28 @@ GROUP BY 1, 2
 """
 
 
+_SPAN = ["user_id", "month"]
+
+
+def _from_other_months(events: DataFrame, later: bool, **totals: Column) -> DataFrame:
+    """Add what a buyer's earlier (or ``later``) months hold in all: each of ``totals``, aggregated again over months."""
+    order = F.desc("month") if later else F.asc("month")
+    before = Window.partitionBy("user_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    months = events.groupBy(*_SPAN).agg(*[total.alias(name) for name, total in totals.items()])
+    again = {"first": F.min, "last": F.max}
+    carried = months.select(*_SPAN, *[again.get(name, F.sum)(name).over(before).alias(f"other_{name}") for name in totals])
+    return events.join(carried, _SPAN)
+
+
 def multi_touch_attribution(t: ShopTables) -> DataFrame:
     """Credit of every order to the traffic sources of the buyer's visits up to it.
 
     An order's touches are the buyer's sessions until then, and the session that
     placed it. Orders and sessions are never paired: a buyer's events are sorted
     by time, running aggregates tell each order its touches, and running from the
-    end they tell each session how much the later orders credit it.
+    end they tell each session how much the later orders credit it. Events are
+    sorted within a month, and months pass on their totals, so that no task sorts
+    all events of one buyer.
     """
     touch = F.struct("created_at", "website_session_id", "label").alias("touch")
     sessions = distinct_sessions(t.sessions, "user_id", "created_at", "utm_source").select(
@@ -127,28 +142,36 @@ def multi_touch_attribution(t: ShopTables) -> DataFrame:
     known = F.col("user_id").isNotNull()
     events = (sessions.where(known).select("user_id", "created_at", F.col("website_session_id").alias("id"), touch)
               .unionByName(orders.where(known).withColumnRenamed("order_id", "id"), allowMissingColumns=True)
-              .withColumn("is_order", F.col("touch").isNull().cast("int")))
-    by_time = Window.partitionBy("user_id").orderBy("created_at", "is_order", "id").rowsBetween(
+              .withColumn("is_order", F.col("touch").isNull().cast("int"))
+              .withColumn("month", F.year("created_at") * 12 + F.month("created_at")))
+    by_time = Window.partitionBy(*_SPAN).orderBy("created_at", "is_order", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    from_end = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.desc("is_order"), F.desc("id")).rowsBetween(
+    from_end = Window.partitionBy(*_SPAN).orderBy(F.desc("created_at"), F.desc("is_order"), F.desc("id")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    events = events.select("*", F.count("touch").over(by_time).alias("visits"),
-                           F.first("touch", ignorenulls=True).over(by_time).alias("first"),
-                           F.last("touch", ignorenulls=True).over(by_time).alias("last"))
+    events = _from_other_months(events, False, visits=F.count("touch"), first=F.min("touch"), last=F.max("touch"))
+    events = events.select(
+        *_SPAN, "created_at", "id", "touch", "price_usd", "extra", "is_order",
+        (F.count("touch").over(by_time) + F.coalesce("other_visits", F.lit(0))).alias("visits"),
+        F.coalesce("other_first", F.min("touch").over(by_time)).alias("first"),
+        F.coalesce(F.max("touch").over(by_time), "other_last").alias("last"))
     nobody = orders.where(~known).select("*", F.lit(1).alias("is_order"), F.lit(0).cast("bigint").alias("visits"),
                                          F.lit(None).cast(events.schema["first"].dataType).alias("first"),
                                          F.lit(None).cast(events.schema["last"].dataType).alias("last"))
 
     touches = F.col("visits") + F.col("extra").isNotNull().cast("int")
     share = F.col("price_usd").cast("double") / F.greatest(touches, F.lit(1))
-    credited = events.withColumn("share", F.when(F.col("is_order") == 1, share)).select(
-        "*", F.sum("share").over(from_end).alias("credit"), F.sum("is_order").over(from_end).alias("later_orders"))
+    credited = _from_other_months(events.withColumn("share", F.when(F.col("is_order") == 1, share)), True,
+                                  share=F.sum("share"), orders=F.sum("is_order"))
+    credited = credited.select(
+        "user_id", "touch", "is_order",
+        (F.coalesce(F.sum("share").over(from_end), F.lit(0.0)) + F.coalesce("other_share", F.lit(0.0))).alias("credit"),
+        (F.sum("is_order").over(from_end) + F.coalesce("other_orders", F.lit(0))).alias("later_orders"))
     visits = (credited.where("is_order = 0").groupBy("user_id", F.col("touch.label").alias("source_label"))
               .agg(F.max("later_orders").alias("touched_orders"), F.sum("credit").alias("linear_revenue"),
                    F.min("touch.created_at").alias("since"))
               .where("touched_orders > 0"))
 
-    bought = events.where("is_order = 1").drop("touch", "id").unionByName(nobody.drop("order_id"))
+    bought = events.where("is_order = 1").drop("touch", "id", "month").unionByName(nobody.drop("order_id"))
 
     def source(of: Column) -> Column:
         return F.coalesce(of["label"], F.lit(OTHERS_LABEL)).alias("source_label")

@@ -136,9 +136,10 @@ class ShopTables:
 
     def bounced_sessions(self) -> DataFrame:
         """Session ids with exactly one distinct pageview (bounces recounted from pageviews)."""
-        from pyspark.sql import functions as F
-        return (self.pageview_rollup().where(F.col("total_pageviews") == 1)
-                .select("website_session_id"))
+        if self.pageview_rollup_override is not None:
+            return self.pageview_rollup_override.where("total_pageviews = 1").select("website_session_id")
+        from shoplens.operators.rollups import bounced_sessions
+        return bounced_sessions(self.pageviews)
 
     def session360(self) -> DataFrame:
         """One row per stored session with pageview, duration, order and funnel facts."""

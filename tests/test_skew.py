@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_root
 from shoplens import jobs
-from shoplens.plans import activity, engagement, features, journeys, kpis, pages, products, revenue
+from shoplens.plans import activity, customers, engagement, features, journeys, kpis, pages, products, revenue
 from shoplens.sources import quality
 from shoplens.sources.tables import read_table
 
@@ -83,6 +83,7 @@ CASES = {
     "bounce_by_page": (jobs.bounce_by_page, engagement.BOUNCE_BY_PAGE_SQL),
     "landing_pages": (jobs.landing_pages, pages.LANDING_PAGES_SQL),
     "product_top_channels": (jobs.product_top_channels, products.PRODUCT_TOP_CHANNELS_SQL),
+    "multi_touch_attribution": (jobs.multi_touch_attribution, customers.MULTI_TOUCH_ATTRIBUTION_SQL),
     "rebuilt_sessions": (jobs.rebuilt_sessions, journeys.REBUILT_SESSIONS_SQL),
     "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, activity.PEAK_CONCURRENT_SESSIONS_SQL),
     "kpi_cube": (jobs.kpi_cube, kpis.KPI_CUBE_SQL),
