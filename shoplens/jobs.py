@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans import (activity, approx, conversion, customers, engagement, filters, journeys, kpis, pages,
                             products, revenue, traffic)
 from shoplens.functions.columns import year_month
-from shoplens.plans import features, reports
+from shoplens.plans import features, refresh, reports
 from shoplens.session import input_tag, shared_path
 from shoplens.sources import csv_exports, quality
 from shoplens.sources.sinks import export_table, write_table
@@ -233,6 +233,13 @@ rolling_active_visitors = _over_tables(activity.rolling_active_visitors)
 peak_concurrent_sessions = _over_tables(activity.peak_concurrent_sessions)
 refund_survival_curve = _over_tables(products.refund_survival_curve)
 kpi_cube = _over_tables(kpis.kpi_cube)
+abandoned_carts = _over_tables(customers.abandoned_carts)
+daily_kpi_alerts = _over_tables(activity.daily_kpi_alerts)
+
+
+def refresh_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the session, order, product and customer tables and publish them together."""
+    return refresh.refresh_tables(load_tables(spark, root), _out(spark, root, "refreshed"))
 
 
 def duration_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,13 @@ comes in, -1 where it leaves. So nobody is counted again for every day.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import epoch_seconds, minutes_between, others_label, year_month
+from shoplens.functions.columns import epoch_seconds, minutes_between, money_sum, others_label, year_month
+from shoplens.operators.rollups import distinct_orders
 from shoplens.sources.tables import ShopTables
 
 #: Size of quantile summaries; ranks are right within 0.3 percent.
@@ -162,3 +164,53 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
         F.theta_sketch_estimate("v2").alias("visitors_2"),
         F.theta_sketch_estimate(F.theta_union("v1", "v2", VISITOR_SKETCH)).alias("all_visitors"),
         F.theta_sketch_estimate(F.theta_intersection("v1", "v2")).alias("shared_visitors"))
+
+
+def daily_kpi_alerts(t: ShopTables, limit: int = 5, weeks: int = 8) -> DataFrame:
+    """Days on which sessions, orders or revenue depart from the usual level of their weekday.
+
+    The usual level is the median of the same weekday in the last ``weeks`` weeks
+    (an even number), and the usual departure the median of those days' distances
+    from it. A day is marked if it is off by more than ``limit`` times that.
+    """
+    amount = "decimal(18,2)"
+    starts = t.sessions.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.countDistinct("website_session_id").cast(amount).alias("sessions"))
+    orders = distinct_orders(t.orders, "created_at", "price_usd").groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).cast(amount).alias("orders"), money_sum("price_usd").alias("gross_revenue"))
+    both = t.sessions.select("created_at").union(t.orders.select("created_at"))
+    kpis = ["sessions", "orders", "gross_revenue"]
+    days = (_each_day(both, F.col("created_at"), F.col("created_at")).join(starts, "day", "left").join(orders, "day", "left")
+            .select("day", *[F.coalesce(c, F.lit(0)).cast(amount).alias(c) for c in kpis])
+            .unpivot("day", kpis, "kpi", "value"))
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        middle = F.get(ordered, F.lit(weeks // 2 - 1)) + F.get(ordered, F.lit(weeks // 2))
+        return (middle * F.lit(Decimal("0.5"))).cast("decimal(20,4)")
+
+    by_day = Window.partitionBy("kpi").orderBy("day")  # one row for each calendar day
+    earlier = days.withColumn("earlier", F.array(*[F.lag("value", 7 * k).over(by_day) for k in range(1, weeks + 1)]))
+    usual = earlier.withColumn("expected", F.when(F.get("earlier", F.lit(weeks - 1)).isNotNull(), median(F.col("earlier"))))
+    usual = usual.withColumn("spread", F.when(F.col("expected").isNotNull(), median(
+        F.transform("earlier", lambda x: F.abs(x - F.col("expected"))))))
+    return usual.select("day", "kpi", "value", "expected", "spread",
+                        (F.abs(F.col("value") - F.col("expected")) > limit * F.col("spread")).alias("is_alert"))
+
+
+DAILY_KPI_ALERTS_SQL = """
+WITH s AS (SELECT created_at::DATE AS day, COUNT(DISTINCT website_session_id) AS sessions FROM website_sessions GROUP BY 1),
+o AS (SELECT created_at::DATE AS day, COUNT(*) AS orders, SUM(price_usd) AS usd
+      FROM (SELECT DISTINCT order_id, created_at, price_usd FROM shop_orders) GROUP BY 1),
+d AS (SELECT unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY))::DATE AS day
+      FROM (SELECT day FROM s UNION ALL SELECT day FROM o)),
+v AS (SELECT day, unnest(['sessions', 'orders', 'gross_revenue']) AS kpi,
+             unnest([COALESCE(sessions, 0), COALESCE(orders, 0), COALESCE(usd, 0)]::DECIMAL(18, 2)[]) AS value
+      FROM d LEFT JOIN s USING (day) LEFT JOIN o USING (day)),
+e AS (SELECT v.day, v.kpi, ANY_VALUE(v.value) AS value, COUNT(w.value) AS n, MEDIAN(w.value::DOUBLE) AS expected,
+             list(w.value::DOUBLE) AS earlier
+      FROM v LEFT JOIN v w ON w.kpi = v.kpi AND w.day BETWEEN v.day - 56 AND v.day - 7 AND (v.day - w.day) % 7 = 0 GROUP BY 1, 2),
+r AS (SELECT day, kpi, value, CASE WHEN n = 8 THEN expected END AS expected,
+             CASE WHEN n = 8 THEN list_median(list_transform(earlier, lambda x: ABS(x - expected))) END AS spread FROM e)
+SELECT *, ABS(value - expected) > 5 * spread AS is_alert FROM r
+"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import OTHERS_LABEL, money, money_sum, others_label, pct
+from shoplens.functions.columns import OTHERS_LABEL, minutes_between, money, money_sum, others_label, page_of, pct
 from shoplens.operators.joins import left_join_nulls_apart
-from shoplens.operators.rollups import distinct_orders, distinct_sessions
+from shoplens.operators.rollups import CART_PAGE, distinct_orders, distinct_sessions
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
 
@@ -220,3 +220,51 @@ SELECT label AS source_label, COUNT(DISTINCT CASE WHEN sid IS NOT NULL THEN orde
        SUM(price_usd::DOUBLE / n) AS linear_revenue
 FROM r GROUP BY 1
 """
+
+
+def abandoned_carts(t: ShopTables) -> DataFrame:
+    """Sessions that saw the cart but ordered nothing, the products they viewed, and the visitor's next order.
+
+    Carts and orders of a visitor are never paired: sorted by time, each cart
+    looks ahead to the first order after it, within its month and then in the
+    first later month that has one.
+    """
+    views = t.pageviews.where(F.col("created_at").isNotNull() & F.col("pageview_url").isNotNull()).select(
+        "website_session_id", "created_at", page_of("pageview_url").alias("page"))
+    shown = t.product_pages.select(page_of("pageview_url").alias("page"), "product_id").distinct()
+    carts = (views.join(shown, "page", "left").groupBy("website_session_id").agg(
+                F.max(F.when(F.col("page") == CART_PAGE, F.col("created_at"))).alias("last_cart_at"),
+                F.array_sort(F.collect_set("product_id")).alias("viewed_product_ids"))  # no more than there are products
+             .where(F.col("last_cart_at").isNotNull())
+             .join(t.orders.select("website_session_id").where("website_session_id is not null").distinct(),
+                   "website_session_id", "left_anti")
+             .join(distinct_sessions(t.sessions, "user_id"), "website_session_id", "left"))
+    known = F.col("user_id").isNotNull()
+    orders = distinct_orders(t.orders, "user_id", "created_at").where(known).select(
+        "user_id", F.col("created_at").alias("at"), F.struct("created_at", "order_id").alias("order"))
+    events = (carts.where(known).withColumn("at", F.col("last_cart_at")).unionByName(orders, allowMissingColumns=True)
+              .withColumn("month", F.year("at") * 12 + F.month("at")))
+    ahead = Window.partitionBy(*_SPAN).orderBy("at", F.col("order").isNull()).rowsBetween(1, Window.unboundedFollowing)
+    events = _from_other_months(events, True, first=F.min("order")).withColumn(
+        "next", F.coalesce(F.min("order").over(ahead), "other_first"))
+    every = events.where(F.col("order").isNull()).select(*carts.columns, "next").unionByName(
+        carts.where(~known), allowMissingColumns=True)
+    return every.select(
+        "website_session_id", "user_id", "last_cart_at", "viewed_product_ids", F.col("next.order_id").alias("next_order_id"),
+        (minutes_between("last_cart_at", F.col("next.created_at")) / 60).alias("hours_to_next_order"))
+
+
+ABANDONED_CARTS_SQL = r"""
+WITH v AS (SELECT website_session_id AS sid, created_at, regexp_replace(lower(split_part(pageview_url, '?', 1)), '(.)/$', '\1') AS page
+           FROM website_pageviews WHERE created_at IS NOT NULL AND pageview_url IS NOT NULL),
+c AS (SELECT sid, MAX(created_at) AS cart FROM v WHERE page = '/cart'
+      AND sid NOT IN (SELECT website_session_id FROM shop_orders WHERE website_session_id IS NOT NULL) GROUP BY 1),
+p AS (SELECT sid, list_sort(list(DISTINCT product_id)) AS ids
+      FROM v JOIN product_pages q ON page = regexp_replace(lower(split_part(q.pageview_url, '?', 1)), '(.)/$', '\1') GROUP BY 1),
+u AS (SELECT DISTINCT website_session_id AS sid, user_id FROM website_sessions),
+o AS (SELECT DISTINCT order_id, user_id, created_at FROM shop_orders),
+n AS (SELECT sid, MIN((created_at, order_id)) AS o FROM c JOIN u USING (sid) JOIN o USING (user_id) WHERE created_at > cart GROUP BY 1)
+SELECT c.sid AS website_session_id, user_id, cart AS last_cart_at, COALESCE(ids, []) AS viewed_product_ids,
+       n.o[2] AS next_order_id, (epoch_us(n.o[1]) - epoch_us(cart)) / 3.6e9 AS hours_to_next_order
+FROM c LEFT JOIN u USING (sid) LEFT JOIN p USING (sid) LEFT JOIN n USING (sid)
+"""

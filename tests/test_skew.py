@@ -66,7 +66,7 @@ def skewed_root(spark):
         "order_id", F.col("order_id") + 960_000_000_000)
     orders.unionByName(extra_orders.select(*orders.columns)).unionByName(null_session).write.parquet(
         os.path.join(root, "shop_orders.parquet"))
-    for name in ("order_items", "order_item_refunds", "products", "csv_export_lines"):
+    for name in ("order_items", "order_item_refunds", "products", "product_pages", "csv_export_lines"):
         read_table(spark, base, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
@@ -84,6 +84,7 @@ CASES = {
     "landing_pages": (jobs.landing_pages, pages.LANDING_PAGES_SQL),
     "product_top_channels": (jobs.product_top_channels, products.PRODUCT_TOP_CHANNELS_SQL),
     "multi_touch_attribution": (jobs.multi_touch_attribution, customers.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, customers.ABANDONED_CARTS_SQL),
     "rebuilt_sessions": (jobs.rebuilt_sessions, journeys.REBUILT_SESSIONS_SQL),
     "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, activity.PEAK_CONCURRENT_SESSIONS_SQL),
     "kpi_cube": (jobs.kpi_cube, kpis.KPI_CUBE_SQL),
