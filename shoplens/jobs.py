@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (activity, approx, conversion, customers, engagement, filters, journeys, kpis, pages,
-                            products, revenue, traffic)
+from shoplens.plans import (activity, approx, conversion, customers, engagement, filters, journeys, kpis, likelihood,
+                            pages, products, revenue, traffic)
 from shoplens.functions.columns import year_month
 from shoplens.plans import features, refresh, reports
 from shoplens.session import input_tag, shared_path
@@ -234,6 +234,8 @@ peak_concurrent_sessions = _over_tables(activity.peak_concurrent_sessions)
 refund_survival_curve = _over_tables(products.refund_survival_curve)
 kpi_cube = _over_tables(kpis.kpi_cube)
 abandoned_carts = _over_tables(customers.abandoned_carts)
+customer_rfm_scores = _over_tables(customers.customer_rfm_scores)
+purchase_likelihood = _over_tables(likelihood.purchase_likelihood)
 daily_kpi_alerts = _over_tables(activity.daily_kpi_alerts)
 
 

@@ -268,3 +268,46 @@ SELECT c.sid AS website_session_id, user_id, cart AS last_cart_at, COALESCE(ids,
        n.o[2] AS next_order_id, (epoch_us(n.o[1]) - epoch_us(cart)) / 3.6e9 AS hours_to_next_order
 FROM c LEFT JOIN u USING (sid) LEFT JOIN p USING (sid) LEFT JOIN n USING (sid)
 """
+
+
+def _score(customers: DataFrame, value: str, span: Column) -> Column:
+    """1 to 5 for each customer: 1 + the whole fifths of all customers that have a strictly lower ``value``.
+
+    Equal values are counted first. Each is then ranked within its ``span``, a
+    coarser value in the same order, so no task sorts more than the values of one
+    span, or the list of spans. Customers then only meet the least value of each score.
+    """
+    counts = customers.groupBy(F.col(value).alias("value"), span.alias("span")).agg(F.count(F.lit(1)).alias("n"))
+    before = (Window.unboundedPreceding, -1)
+    spans = counts.groupBy("span").agg(F.sum("n").alias("n"))
+    spans = spans.select("span", F.coalesce(F.sum("n").over(Window.orderBy("span").rowsBetween(*before)), F.lit(0)).alias("below"),
+                         F.sum("n").over(Window.partitionBy()).alias("everyone"))
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("span").orderBy("value").rowsBetween(*before)), F.lit(0))
+    ranked = counts.withColumn("within", within).join(spans, "span").select(
+        "value", F.expr("1 + 5 * (below + within) div everyone").cast("int").alias("score"))
+    higher = range(2, 6)
+    least = ranked.agg(F.struct(*[F.min(F.when(F.col("score") >= s, F.col("value"))).alias(f"of_{s}") for s in higher])).scalar()
+    return sum((F.when(F.col(value) >= least[f"of_{s}"], 1).otherwise(0) for s in higher), F.lit(1))
+
+
+def customer_rfm_scores(t: ShopTables) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought; equal values score alike."""
+    customers = (distinct_orders(t.orders, "user_id", "created_at", "price_usd").where(F.col("user_id").isNotNull())
+                 .groupBy("user_id").agg(F.max("created_at").alias("last_order_at"), F.count(F.lit(1)).alias("orders"),
+                                         money_sum("price_usd").alias("gross_revenue")))
+    scores = {"recency_score": _score(customers, "last_order_at", F.to_date("last_order_at")),
+              "frequency_score": _score(customers, "orders", F.floor(F.col("orders") / 1000)),
+              "monetary_score": _score(customers, "gross_revenue", F.floor(F.col("gross_revenue") / 100))}
+    return customers.withColumns(scores).withColumn("rfm_score", F.concat(*[F.col(c).cast("string") for c in scores]))
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (SELECT user_id, MAX(created_at) AS last_order_at, COUNT(*) AS orders, SUM(price_usd) AS gross_revenue
+           FROM (SELECT DISTINCT order_id, user_id, created_at, price_usd FROM shop_orders WHERE user_id IS NOT NULL) GROUP BY 1),
+r AS (SELECT *, 1 + 5 * (RANK() OVER (ORDER BY last_order_at) - 1) // COUNT(*) OVER () AS r,
+             1 + 5 * (RANK() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS f,
+             1 + 5 * (RANK() OVER (ORDER BY gross_revenue) - 1) // COUNT(*) OVER () AS m FROM c)
+SELECT user_id, last_order_at, orders, gross_revenue, r AS recency_score, f AS frequency_score, m AS monetary_score,
+       concat(r, f, m) AS rfm_score
+FROM r
+"""

@@ -118,6 +118,7 @@ CASES = {
     "product_page_funnel": (jobs.product_page_funnel, products.PRODUCT_PAGE_FUNNEL_SQL),
     "channel_kpi_heatmap": (jobs.channel_kpi_heatmap, conversion.CHANNEL_KPI_HEATMAP_SQL),
     "refund_rate_by_month": (jobs.refund_rate_by_month, products.REFUND_RATE_BY_MONTH_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     "abandoned_carts": (jobs.abandoned_carts, customers.ABANDONED_CARTS_SQL),
     "daily_kpi_alerts": (jobs.daily_kpi_alerts, activity.DAILY_KPI_ALERTS_SQL),
     "rebuilt_sessions": (jobs.rebuilt_sessions, journeys.REBUILT_SESSIONS_SQL),

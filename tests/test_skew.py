@@ -84,6 +84,7 @@ CASES = {
     "landing_pages": (jobs.landing_pages, pages.LANDING_PAGES_SQL),
     "product_top_channels": (jobs.product_top_channels, products.PRODUCT_TOP_CHANNELS_SQL),
     "multi_touch_attribution": (jobs.multi_touch_attribution, customers.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     "abandoned_carts": (jobs.abandoned_carts, customers.ABANDONED_CARTS_SQL),
     "rebuilt_sessions": (jobs.rebuilt_sessions, journeys.REBUILT_SESSIONS_SQL),
     "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, activity.PEAK_CONCURRENT_SESSIONS_SQL),
