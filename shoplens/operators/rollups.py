@@ -24,20 +24,28 @@ def page_in(url, pages: tuple[str, ...]):
     return F.lower(url).isin(*variants)
 
 
+def page_flag(pages: tuple[str, ...], name: str):
+    """1 where a pageview's URL is one of ``pages``, else 0."""
+    return F.when(page_in(F.col("pageview_url"), pages), 1).otherwise(0).alias(name)
+
+
 def pageview_rollup(pageviews: DataFrame, checkout_pages: tuple[str, ...] = CHECKOUT_PAGES,
                     cart_pages: tuple[str, ...] = (CART_PAGE,)) -> DataFrame:
     """Per session id in pageviews: distinct pageviews, first and last view, checkout/cart visits.
 
-    The page sets that mark a checkout or a cart visit are parameters, so a shop
-    with other page names can keep the funnel rule.
+    ``one_view`` tells whether a session has one distinct pageview. It needs no
+    distinct count: queries that read only it keep one entry per session in
+    memory, not one per pageview. The page sets that mark a checkout or a cart
+    visit are parameters, so a shop with other page names can keep the funnel rule.
     """
-    url = F.col("pageview_url")
+    ids = F.col("website_pageview_id")
     return (pageviews.groupBy("website_session_id").agg(
-        F.countDistinct("website_pageview_id").alias("total_pageviews"),
+        F.countDistinct(ids).alias("total_pageviews"),
+        (F.min(ids) == F.max(ids)).alias("one_view"),
         F.min("created_at").alias("first_view_at"),
         F.max("created_at").alias("last_view_at"),
-        F.max(F.when(page_in(url, checkout_pages), 1).otherwise(0)).alias("saw_checkout"),
-        F.max(F.when(page_in(url, cart_pages), 1).otherwise(0)).alias("saw_cart")))
+        F.max(page_flag(checkout_pages, "flag")).alias("saw_checkout"),
+        F.max(page_flag(cart_pages, "flag")).alias("saw_cart")))
 
 
 def bounced_sessions(pageviews: DataFrame) -> DataFrame:

@@ -102,9 +102,9 @@ def orders360(orders: DataFrame, refunds: DataFrame, products: DataFrame,
     return build(base.where(sid.isNotNull()), True).unionByName(build(base.where(sid.isNull()), False))
 
 
-def funnel_stage(total_pageviews, orders_in_session, saw_checkout, saw_cart):
+def funnel_stage(one_view, orders_in_session, saw_checkout, saw_cart):
     return (F.when(orders_in_session >= 1, F.lit("Converted Session"))
-            .when(total_pageviews == 1, F.lit("Landing Bounce"))
+            .when(one_view, F.lit("Landing Bounce"))
             .when(saw_checkout == 1, F.lit("Dropped at Checkout"))
             .when(saw_cart == 1, F.lit("Dropped at Cart"))
             .otherwise(F.lit("Dropped at Product")))
@@ -125,8 +125,8 @@ def session360(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
         minutes_between("first_view_at", "last_view_at").alias("session_duration_min"),
         views.alias("total_pageviews"),
         n_orders.alias("orders_in_session"),
-        F.when(views == 1, 1).otherwise(0).alias("is_bounce"),
-        funnel_stage(views, n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
+        F.when(F.col("one_view"), 1).otherwise(0).alias("is_bounce"),
+        funnel_stage(F.col("one_view"), n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
 
 
 def product360(products: DataFrame, items: DataFrame, refunds: DataFrame,

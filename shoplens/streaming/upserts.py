@@ -216,7 +216,7 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
             minutes_between("first_view_at", "last_view_at").alias("session_duration_min"),
             n_views.alias("total_pageviews"), n_orders.alias("orders_in_session"),
             F.when(n_views == 1, 1).otherwise(0).alias("is_bounce"),
-            funnel_stage(n_views, n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
+            funnel_stage(n_views == 1, n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
         table.replace(rows, ranges, batch_id)
 
     return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
