@@ -6,15 +6,18 @@
 * ``run_conversion_by_month``: monthly sessions and converted sessions from two
   streams, late rows updating past months.
 
-There is no lateness cut-off: every row counts however late, so de-duplication
-state keeps every key seen (RocksDB state store, spread over the shuffle
-partitions by key). Progress and state live in the checkpoint folder, so a
+There is no lateness cut-off: every row counts however late, so every key seen is
+kept. The session rollup keeps them in a table by ranges of the key (see
+``keyed_table``), of which a batch reads what it touches; the other jobs keep them
+in the state store, spread over the shuffle partitions by key. Progress and state live in the checkpoint folder, so a
 restarted query resumes after the last committed batch; sinks are idempotent per
 batch id, so a batch re-run after a failure writes the same result again.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,13 @@ ROLLUP_SCHEMA = T.StructType([
     T.StructField("is_bounce", T.IntegerType()),
 ])
 
+# What is kept of every pageview that has been counted.
+VIEWS_SCHEMA = T.StructType([
+    T.StructField("website_pageview_id", T.LongType()),
+    T.StructField("website_session_id", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year_month", T.StringType()),
     T.StructField("sessions", T.LongType()),
@@ -42,34 +52,22 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def session_rollup(pageviews: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct pageviews and first/last view per session."""
-    return (pageviews.select("website_pageview_id", "website_session_id", "created_at")
-            .dropDuplicates(["website_pageview_id"])
-            .groupBy("website_session_id")
-            .agg(F.count(F.lit(1)).alias("total_pageviews"),
-                 F.min("created_at").alias("first_view_at"),
-                 F.max("created_at").alias("last_view_at")))
-
-
 def run_session_rollup(spark: SparkSession, location: str, table_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                       state_partitions: int | None = None):
-    stream = session_rollup(table_stream(spark, location, "website_pageviews",
-                                         max_files_per_trigger))
-
-    # Counts only grow, so the larger one is the newer.
-    views = F.max("total_pageviews")
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Count each arriving pageview once, and add it to its session's row."""
+    stream = table_stream(spark, location, "website_pageviews", max_files_per_trigger).select(*VIEWS_SCHEMA.names)
+    seen = KeyedTable(spark, os.path.join(table_path, "seen"), VIEWS_SCHEMA, "website_pageview_id")
+    views = F.sum("total_pageviews")
     columns = [views.alias("total_pageviews"), F.min("first_view_at").alias("first_view_at"),
                F.max("last_view_at").alias("last_view_at"), F.when(views == 1, 1).otherwise(0).alias("is_bounce")]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist(StorageLevel.DISK_ONLY)  # computed once, though its ranges are looked up first
-        rollup_table(spark, table_path).merge(rows, batch_id, *columns)
-        rows.unpersist()
+        new = seen.add_new(batch, batch_id).select(
+            "website_session_id", F.lit(1).cast("bigint").alias("total_pageviews"),
+            F.col("created_at").alias("first_view_at"), F.col("created_at").alias("last_view_at"))
+        rollup_table(spark, table_path).merge(new, batch_id, *columns)
 
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(merge), spark,
-                       checkpoint, available_now, state_partitions)
+    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now)
 
 
 def rollup_table(spark: SparkSession, table_path: str) -> KeyedTable:
