@@ -1,9 +1,9 @@
 """Keeping the order and session tables current as raw rows arrive, late or repeated.
 
-Both jobs read their raw tables as file streams, tag each row with its table
-and key, and drop keys already seen with the stream's own de-duplication state
-(RocksDB, spread by key, versioned with the checkpoint). Each micro-batch
-therefore holds only new orders, refunds, sessions or pageviews.
+Both jobs read their raw tables as file streams. Rows that have arrived before are
+told by their key and dropped: each raw table has a table of the rows seen, of which
+a micro-batch reads only the key ranges that it falls into (see ``keyed_table``).
+Each micro-batch therefore adds only new orders, refunds, sessions or pageviews.
 
 What is known of every order or session so far is kept in a table of facts.
 A batch merges its rows into the ranges of that table which they touch, and then
@@ -15,6 +15,7 @@ touches, however many batches came before.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import minutes_between
-from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_in
+from shoplens.operators.rollups import CART_PAGE, CHECKOUT_PAGES, page_flag
 from shoplens.plans.features import ORDER_TRAFFIC_ATTRIBUTES, SESSION_ATTRIBUTES, funnel_stage
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.streaming.keyed_table import KEYS_PER_RANGE, KeyedTable
@@ -74,45 +75,36 @@ SESSION_ORDERS_SCHEMA = T.StructType([
 
 SESSION_FACTS_SCHEMA = T.StructType([
     T.StructField("website_session_id", T.LongType()),
-    T.StructField("session", _part(SESSION360_SCHEMA, "session_created_at", *SESSION_ATTRIBUTES)),
     T.StructField("views", T.LongType()), T.StructField("orders", T.LongType()),
     T.StructField("first_view_at", T.TimestampNTZType()), T.StructField("last_view_at", T.TimestampNTZType()),
     T.StructField("saw_checkout", T.IntegerType()), T.StructField("saw_cart", T.IntegerType()),
 ])
 
 
-def new_keys_stream(streams: dict[str, DataFrame]) -> DataFrame:
-    """One stream of (kind, key, <table struct columns>), each (kind, key) once ever.
-
-    Rows equal in a table's key are copies, so keeping the first row of each key
-    keeps every distinct row; repeats arriving later, or read again after a
-    restart, are dropped by the de-duplication state.
-    """
+def rows_stream(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of (kind, <table struct columns>), in which a row fills only the column of its table."""
     parts = []
     for kind, df in streams.items():
-        key = RAW_TABLES[kind][1]
-        cols = [F.lit(kind).alias("kind"), F.col(key).alias("key")]
-        for other, odf in streams.items():
-            value = F.struct(*df.columns) if other == kind else F.lit(None).cast(
-                T.StructType(odf.schema.fields))
-            cols.append(value.alias(other))
-        parts.append(df.select(*cols))
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["kind", "key"])
+        cols = [F.struct(*df.columns) if other == kind else F.lit(None).cast(odf.schema) for other, odf in streams.items()]
+        parts.append(df.select(F.lit(kind).alias("kind"), *[c.alias(name) for c, name in zip(cols, streams)]))
+    return reduce(DataFrame.unionByName, parts)
+
 
+def _land(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write the micro-batch once and return the written copy, from which each table's rows can be read alone."""
+    landed = os.path.join(folder, "landing", f"{batch_id:012d}-{uuid.uuid4().hex}")
+    batch.write.mode("errorifexists").parquet(landed)
+    return spark.read.schema(batch.schema).parquet(landed)
 
-def _rows(batch: DataFrame, kind: str) -> DataFrame:
-    return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
+def _seen(spark: SparkSession, folder: str, kind: str, schema: T.StructType, keys_per_range: int) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(folder, "seen", kind), schema, RAW_TABLES[kind][1], keys_per_range)
 
-def _land(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Write the micro-batch once and return the written copy.
 
-    Every later step reads the copy, so the stream's stateful plan runs exactly
-    once per batch, and the merge has a short lineage if an executor is lost.
-    """
-    landed = KeyedTable(batch.sparkSession, os.path.join(folder, "landing"), batch.schema, "kind")
-    landed.replace(batch, [0], batch_id)
-    return landed.read(before=batch_id + 1)
+def _new_rows(batch: DataFrame, kind: str, folder: str, batch_id: int, keys_per_range: int) -> DataFrame:
+    """The batch's rows of one raw table that never arrived before, each once."""
+    seen = _seen(batch.sparkSession, folder, kind, batch.schema[kind].dataType, keys_per_range)
+    return seen.add_new(batch.where(F.col("kind") == kind).select(f"{kind}.*"), batch_id)
 
 
 # --- orders ------------------------------------------------------------------------------
@@ -123,12 +115,14 @@ def orders360_table(spark: SparkSession, folder: str, keys_per_range: int = KEYS
 
 def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame, folder: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, state_partitions: int | None = None,
-                         keys_per_range: int = KEYS_PER_RANGE):
+                         available_now: bool = True, keys_per_range: int = KEYS_PER_RANGE):
     """Merge arriving orders, refunds and sessions into the order table by order_id."""
-    names = ("shop_orders", "order_item_refunds", "website_sessions")
-    stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
-                              for n in names})
+    used = {"shop_orders": ("order_id", "user_id", "website_session_id", "created_at", "price_usd", "cogs_usd",
+                            "items_purchased", "primary_product_id"),
+            "order_item_refunds": ("order_item_refund_id", "order_id", "refund_amount_usd"),
+            "website_sessions": ("website_session_id", *ORDER_TRAFFIC_ATTRIBUTES)}
+    stream = rows_stream({n: table_stream(spark, location, n, max_files_per_trigger).select(*columns)
+                          for n, columns in used.items()})
 
     def state(name: str, schema: T.StructType, key: str) -> KeyedTable:
         return KeyedTable(spark, os.path.join(folder, "state", name), schema, key, keys_per_range)
@@ -141,12 +135,13 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
         ["primary_product_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = _land(batch, folder, batch_id)
-        orders = (_rows(batch, "shop_orders").withColumnRenamed("created_at", "order_date")
+        batch = _land(spark, batch, folder, batch_id)
+        new = {kind: _new_rows(batch, kind, folder, batch_id, keys_per_range) for kind in used}
+        orders = (new["shop_orders"].withColumnRenamed("created_at", "order_date")
                   .join(product_names, "primary_product_id", "left"))
-        refunds = (_rows(batch, "order_item_refunds").groupBy("order_id")
+        refunds = (new["order_item_refunds"].groupBy("order_id")
                    .agg(F.sum("refund_amount_usd").cast("decimal(28,2)").alias("refund")))
-        sessions = _rows(batch, "website_sessions").select(
+        sessions = new["website_sessions"].select(
             "website_session_id", F.struct(*ORDER_TRAFFIC_ATTRIBUTES).alias("traffic"))
         placed = orders.where(F.col("website_session_id").isNotNull()).select("website_session_id", "order_id")
 
@@ -166,8 +161,7 @@ def run_orders360_upsert(spark: SparkSession, location: str, products: DataFrame
         table.replace(facts.read(ranges, batch_id + 1).where(F.col("order").isNotNull())
                       .select("order_id", "order.*", refund, "traffic.*"), ranges, batch_id)
 
-    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
-                       state_partitions)
+    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now)
 
 
 def read_orders360(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,42 +179,42 @@ def run_session360_upsert(spark: SparkSession, location: str, folder: str, check
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           state_partitions: int | None = None, keys_per_range: int = KEYS_PER_RANGE):
     """Merge arriving sessions, pageviews and orders into the session table by session id."""
-    names = ("website_sessions", "website_pageviews", "shop_orders")
-    stream = new_keys_stream({n: table_stream(spark, location, n, max_files_per_trigger)
-                              for n in names})
+    used = {"website_sessions": ("website_session_id", "created_at", *SESSION_ATTRIBUTES),
+            "website_pageviews": ("website_pageview_id", "website_session_id", "created_at",
+                                  page_flag(CHECKOUT_PAGES, "saw_checkout"), page_flag((CART_PAGE,), "saw_cart")),
+            "shop_orders": ("order_id", "website_session_id")}
+    stream = rows_stream({n: table_stream(spark, location, n, max_files_per_trigger).select(*columns)
+                          for n, columns in used.items()})
     table = session360_table(spark, folder, keys_per_range)
     facts = KeyedTable(spark, os.path.join(folder, "state", "session_facts"), SESSION_FACTS_SCHEMA,
                        "website_session_id", keys_per_range)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = _land(batch, folder, batch_id)
-        url = F.col("pageview_url")
-        views = _rows(batch, "website_pageviews").groupBy("website_session_id").agg(
-            F.count(F.lit(1)).alias("views"),
-            F.min("created_at").alias("first_view_at"), F.max("created_at").alias("last_view_at"),
-            F.max(F.when(page_in(url, CHECKOUT_PAGES), 1).otherwise(0)).alias("saw_checkout"),
-            F.max(F.when(page_in(url, (CART_PAGE,)), 1).otherwise(0)).alias("saw_cart"))
-        orders = (_rows(batch, "shop_orders").where(F.col("website_session_id").isNotNull())
-                  .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders")))
-        sessions = _rows(batch, "website_sessions").select("website_session_id", F.struct(
-            F.col("created_at").alias("session_created_at"), *SESSION_ATTRIBUTES).alias("session"))
-        news = (sessions.unionByName(views, allowMissingColumns=True)
-                .unionByName(orders, allowMissingColumns=True))
-        ranges = facts.merge(
-            news, batch_id, F.first("session", ignorenulls=True).alias("session"),
+        batch = _land(spark, batch, folder, batch_id)
+        new = {kind: _new_rows(batch, kind, folder, batch_id, keys_per_range) for kind in used}
+        one = F.lit(1).cast("bigint")
+        views = new["website_pageviews"].select(
+            "website_session_id", one.alias("views"),
+            F.col("created_at").alias("first_view_at"), F.col("created_at").alias("last_view_at"),
+            "saw_checkout", "saw_cart")
+        orders = new["shop_orders"].where(F.col("website_session_id").isNotNull()).select(
+            "website_session_id", one.alias("orders"))
+        touched = facts.merge(
+            views.unionByName(orders, allowMissingColumns=True), batch_id,
             *[F.sum(c).alias(c) for c in ("views", "orders")], F.min("first_view_at").alias("first_view_at"),
             *[F.max(c).alias(c) for c in ("last_view_at", "saw_checkout", "saw_cart")])
+        sessions = _seen(spark, folder, "website_sessions", new["website_sessions"].schema, keys_per_range)
+        ranges = sorted({*touched, *sessions.ranges_of(new["website_sessions"])})
         n_views, n_orders = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("views", "orders"))
-        rows = facts.read(ranges, batch_id + 1).where(F.col("session").isNotNull()).select(
-            "website_session_id", "session.*",
+        rows = sessions.read(ranges, batch_id + 1).join(facts.read(ranges, batch_id + 1), "website_session_id", "left").select(
+            "website_session_id", F.col("created_at").alias("session_created_at"), *SESSION_ATTRIBUTES,
             minutes_between("first_view_at", "last_view_at").alias("session_duration_min"),
             n_views.alias("total_pageviews"), n_orders.alias("orders_in_session"),
             F.when(n_views == 1, 1).otherwise(0).alias("is_bounce"),
             funnel_stage(n_views == 1, n_orders, F.col("saw_checkout"), F.col("saw_cart")).alias("funnel_stage"))
         table.replace(rows, ranges, batch_id)
 
-    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now,
-                       state_partitions)
+    return start_query(stream.writeStream.foreachBatch(merge), spark, checkpoint, available_now)
 
 
 def read_session360(spark: SparkSession, folder: str) -> DataFrame:
