@@ -9,6 +9,7 @@ from shoplens.functions.columns import OTHERS_LABEL, minutes_between, money, mon
 from shoplens.operators.joins import left_join_nulls_apart
 from shoplens.operators.rollups import CART_PAGE, distinct_orders, distinct_sessions
 from shoplens.plans.features import with_views
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import ShopTables
 
 
@@ -139,11 +140,19 @@ def multi_touch_attribution(t: ShopTables) -> DataFrame:
     # The placing session counts apart where the buyer's history does not hold it.
     orders = orders.select("order_id", "user_id", "created_at", "price_usd",
                            F.when(~F.coalesce(in_history, F.lit(False)), F.col("touch")).alias("extra"))
+    # Many steps read the orders and the buyers' events, which are few beside all sessions. They are worked out once.
+    ensure_checkpoint_dir(t.spark)
+    orders = orders.checkpoint()
     known = F.col("user_id").isNotNull()
-    events = (sessions.where(known).select("user_id", "created_at", F.col("website_session_id").alias("id"), touch)
-              .unionByName(orders.where(known).withColumnRenamed("order_id", "id"), allowMissingColumns=True)
-              .withColumn("is_order", F.col("touch").isNull().cast("int"))
-              .withColumn("month", F.year("created_at") * 12 + F.month("created_at")))
+    month = (F.year("created_at") * 12 + F.month("created_at")).alias("month")
+    # Most visitors never buy, and no order credits their visits. They are left out by month, as a buyer can have very many.
+    buyers = t.orders.where(known).select("user_id").distinct()
+    visited = t.sessions.where(known).select("user_id", month).distinct().join(buyers, "user_id", "left_semi")
+    history = (sessions.where(known).select("user_id", "created_at", F.col("website_session_id").alias("id"), touch, month)
+               .join(visited, _SPAN, "left_semi"))
+    events = (history.unionByName(orders.where(known).select("*", month).withColumnRenamed("order_id", "id"),
+                                  allowMissingColumns=True)
+              .withColumn("is_order", F.col("touch").isNull().cast("int"))).checkpoint()
     by_time = Window.partitionBy(*_SPAN).orderBy("created_at", "is_order", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     from_end = Window.partitionBy(*_SPAN).orderBy(F.desc("created_at"), F.desc("is_order"), F.desc("id")).rowsBetween(
