@@ -27,9 +27,13 @@ def rebuilt_sessions(t: ShopTables, gap_minutes: int = 30) -> DataFrame:
     are put in order.
     """
     gap = gap_minutes * 60
+    span = ["website_session_id", "span"]
+    # Copies of a pageview share its span, so pageviews are moved once for both steps.
     spans = (t.pageviews.where(F.col("created_at").isNotNull())
-             .groupBy("website_session_id", F.floor(epoch_seconds("created_at") / gap).alias("span"))
-             .agg(F.countDistinct("website_pageview_id").alias("pageviews"), F.max("created_at").alias("ended_at"),
+             .select("website_session_id", "website_pageview_id", "created_at",
+                     F.floor(epoch_seconds("created_at") / gap).alias("span"))
+             .repartition(*span).dropDuplicates([*span, "website_pageview_id"]).groupBy(*span)
+             .agg(F.count(F.lit(1)).alias("pageviews"), F.max("created_at").alias("ended_at"),
                   F.min(F.struct("created_at", "website_pageview_id")).alias("first")))
     owned = (spans.join(distinct_sessions(t.sessions, "user_id"), "website_session_id", "left")
              .withColumn("known", F.col("user_id").isNotNull())

@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_root
 from shoplens import jobs
-from shoplens.plans import filters, traffic
+from shoplens.plans import customers, engagement, filters, journeys, traffic
 from shoplens.sources import quality
 from shoplens.sources.tables import load_tables
 
@@ -47,3 +47,22 @@ def test_slice_filters_are_pushed_to_the_scan(spark):
 def test_quality_report_reads_pageviews_twice(spark):
     report = quality.quality_report(load_tables(spark, data_root("sf0.001")))
     assert plan_text(report).count("website_pageviews.parquet") == 2
+
+
+def test_single_views_are_told_without_listing_pageviews(spark):
+    t = load_tables(spark, data_root("sf0.001"))
+    for plan in (engagement.funnel_by_source, engagement.bounce_by_source):
+        text = plan_text(plan(t))
+        assert "keys=[website_session_id" in text
+        assert not [line for line in text.splitlines() if "keys=[" in line and "website_pageview_id" in line.split("functions=")[0]]
+
+
+def test_attribution_reads_sessions_once_for_all_its_steps(spark):
+    text = plan_text(customers.multi_touch_attribution(load_tables(spark, data_root("sf0.001"))))
+    assert "website_sessions.parquet" not in text  # the result is put together from buyers' events alone
+
+
+def test_rebuilt_sessions_move_pageviews_once(spark):
+    text = plan_text(journeys.rebuilt_sessions(load_tables(spark, data_root("sf0.001"))))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "website_pageview_id" in line]
