@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import PATH_SEPARATOR, epoch_seconds, minutes_between
+from shoplens.operators.partitions import spread
 
 # Views without a time go into a bucket that sorts after every real time.
 _UNTIMED_BUCKET = 2 ** 62
@@ -42,7 +43,7 @@ def session_paths(pageviews: DataFrame, bucket_seconds: int = 300,
     views = F.array_sort(F.collect_list(F.struct(
         F.col("created_at").alias("t"), F.col("website_pageview_id").alias("id"),
         F.col("pageview_url").alias("url"))))
-    level1 = (pv.withColumn("bucket", bucket)
+    level1 = (spread(pv.withColumn("bucket", bucket), "website_session_id", "bucket")
               .groupBy("website_session_id", "bucket")
               .agg(views.alias("views"),
                    F.min("created_at").alias("start"), F.max("created_at").alias("end")))
@@ -50,8 +51,8 @@ def session_paths(pageviews: DataFrame, bucket_seconds: int = 300,
     fresh = F.filter("views", lambda v, i: (i == 0) | ~v.eqNullSafe(F.get("views", i - 1)))
     urls = F.filter(F.transform(fresh, lambda v: v["url"]), lambda u: u.isNotNull())
     if only is not None:
-        level1 = level1.join(only.select("website_session_id").distinct(), "website_session_id",
-                             "left_semi")
+        kept = spread(only.select("website_session_id"), "website_session_id").distinct()
+        level1 = level1.join(kept, "website_session_id", "left_semi")
     piece = F.when(F.size(urls) > 0, F.array_join(urls, separator))
     pieces = level1.select("website_session_id", "bucket", "start", "end",
                            (piece if longest is None else F.substring(piece, 1, longest)).alias("piece"))

@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_root
 from shoplens import jobs
-from shoplens.plans import customers, engagement, filters, journeys, traffic
+from shoplens.plans import customers, engagement, filters, journeys, pages, traffic
 from shoplens.sources import quality
 from shoplens.sources.tables import load_tables
 
@@ -66,3 +66,14 @@ def test_rebuilt_sessions_move_pageviews_once(spark):
     text = plan_text(journeys.rebuilt_sessions(load_tables(spark, data_root("sf0.001"))))
     shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert not [line for line in shuffles if "website_pageview_id" in line]
+
+
+def shuffles_and_groupings(df):
+    """From the top of the plan down: its shuffles by key and its groupings."""
+    return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line or "keys=[" in line]
+
+
+def test_paths_are_collected_in_partitions_that_are_not_merged(spark):
+    steps = shuffles_and_groupings(pages.orders_by_path(load_tables(spark, data_root("sf0.001"))))
+    assert [line for line in steps if "hashpartitioning(website_session_id" in line and "bucket" in line
+            and "REPARTITION_BY_NUM" in line]
