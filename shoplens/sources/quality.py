@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.partitions import spread
 from shoplens.sources.schemas import RAW_TABLES
 from shoplens.sources.sinks import write_table
 from shoplens.sources.tables import ShopTables, read_table
@@ -24,12 +25,13 @@ def load_source_tables(spark: SparkSession, root: str, out_dir: str) -> DataFram
     """Write each raw table de-duplicated under ``out_dir``; one report row per table.
 
     Each table is written as a new version of ``out_dir/<table>`` (see
-    ``sinks.write_table``), so a rerun replaces the clean copies.
+    ``sinks.write_table``), so a rerun replaces the clean copies. It has up to as
+    many files as the session has shuffle partitions.
     """
     rows = []
     for name in RAW_TABLES:
         df = read_table(spark, root, name)
-        written = write_table(df.distinct(), os.path.join(out_dir, name))
+        written = write_table(spread(df, *df.columns).distinct(), os.path.join(out_dir, name))
         rows.append((name, df.count(), written.count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 

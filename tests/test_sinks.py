@@ -72,3 +72,9 @@ def test_clean_copies_hold_each_source_row_once(spark, tmp_path):
     quality.load_source_tables(spark, data_root("odd"), str(tmp_path))
     for name in RAW_TABLES:
         assert_same_rows(read_current(spark, str(tmp_path / name)), data_root("odd"), f"SELECT DISTINCT * FROM {name}")
+
+
+def test_clean_copies_are_made_in_partitions_that_are_not_merged(spark, tmp_path):
+    quality.load_source_tables(spark, data_root("sf0.001"), str(tmp_path))
+    files = read_current(spark, str(tmp_path / "website_pageviews")).inputFiles()
+    assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions"))
