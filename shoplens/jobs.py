@@ -38,7 +38,7 @@ def _over_tables(plan: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSess
 
 def build_session360(spark: SparkSession, root: str) -> DataFrame:
     """Write the session table partitioned by month of session start."""
-    df = load_tables(spark, root).session360()
+    df = load_tables(spark, root).session360(counts=True)
     return write_table(df.withColumn("session_month", year_month("session_created_at")),
                        _out(spark, root, "session360"), ["session_month"]).drop("session_month")
 

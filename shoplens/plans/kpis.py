@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import (flag_if, minutes_between, money_sum, or_zero, pct, ratio,
                                         year_month)
 from shoplens.operators.combine import side_by_side
+from shoplens.operators.partitions import spread
 from shoplens.operators.rollups import distinct_orders, distinct_sessions
 from shoplens.plans.features import with_views
 from shoplens.sources.tables import ShopTables
@@ -303,7 +304,7 @@ SELECT (SELECT COUNT(DISTINCT website_session_id) FROM website_sessions) AS tota
 
 
 def site_performance_kpis(t: ShopTables) -> DataFrame:
-    s = t.session360()
+    s = t.session360(counts=True)
     pack = s.agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.countDistinct("user_id").alias("total_users"),
@@ -345,8 +346,8 @@ FROM (SELECT user_id, COUNT(DISTINCT website_session_id) AS n FROM website_sessi
 
 
 def pageview_kpis(t: ShopTables) -> DataFrame:
-    stored = t.sessions.select("website_session_id")
-    per_session = t.pageview_rollup().join(stored, "website_session_id", "left_semi")
+    stored = spread(t.sessions.select("website_session_id"), "website_session_id")
+    per_session = t.pageview_rollup(counts=True).join(stored, "website_session_id", "left_semi")
     return per_session.agg(
         F.coalesce(F.sum("total_pageviews"), F.lit(0)).cast("bigint").alias("total_pageviews"),
         F.count(F.lit(1)).alias("unique_page_views"))

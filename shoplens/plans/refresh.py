@@ -27,7 +27,7 @@ def _one_state(t: ShopTables, folder: str) -> ShopTables:
 
     return t.replace(
         **{name: kept(name, getattr(t, name).distinct()) for name in ("sessions", "orders", "items", "refunds", "products")},
-        pageview_rollup_override=kept("pageview_rollup", t.pageview_rollup()))
+        pageview_rollup_override=kept("pageview_rollup", t.pageview_rollup(counts=True)))
 
 
 def refresh_tables(t: ShopTables, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def materialize(t: ShopTables, folder: str, filtered: bool = False) -> ShopTable
     if filtered:
         t = t.replace(sessions=write_table(t.sessions, os.path.join(folder, "_sessions")),
                       orders=write_table(t.orders, os.path.join(folder, "_orders")))
-    rollup = write_table(t.pageview_rollup(), os.path.join(folder, "_pageview_rollup"))
+    rollup = write_table(t.pageview_rollup(counts=True), os.path.join(folder, "_pageview_rollup"))
     t = t.replace(pageview_rollup_override=rollup)
     orders360 = write_table(t.orders360(), os.path.join(folder, "_orders360"))
     session360 = write_table(t.session360(), os.path.join(folder, "_session360"))

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators.partitions import spread
 from shoplens.sources import schemas
 from shoplens.sources.files import path_exists
 
@@ -122,17 +123,19 @@ class ShopTables:
         """Orders with their session's traffic attributes only (no refund or product join)."""
         return self.orders360(refunds=False, product=False)
 
-    def pageview_rollup(self) -> DataFrame:
+    def pageview_rollup(self, counts: bool = False) -> DataFrame:
         """Per session id seen in pageviews: distinct pageviews, first and last view, page flags.
 
         Sessions missing from the session table are included. A report writes
         this once and its sections share it, so the largest table is aggregated
-        once per report.
+        once per report. ``counts`` says that the caller reads the number of
+        pageviews; they are then dealt out first, so that no task lists many of them.
         """
         if self.pageview_rollup_override is not None:
             return self.pageview_rollup_override
         from shoplens.operators.rollups import pageview_rollup
-        return pageview_rollup(self.pageviews)
+        return pageview_rollup(spread(self.pageviews, "website_session_id", "website_pageview_id") if counts
+                               else self.pageviews)
 
     def bounced_sessions(self) -> DataFrame:
         """Session ids with exactly one distinct pageview (bounces recounted from pageviews)."""
@@ -141,12 +144,15 @@ class ShopTables:
         from shoplens.operators.rollups import bounced_sessions
         return bounced_sessions(self.pageviews)
 
-    def session360(self) -> DataFrame:
-        """One row per stored session with pageview, duration, order and funnel facts."""
+    def session360(self, counts: bool = False) -> DataFrame:
+        """One row per stored session with pageview, duration, order and funnel facts.
+
+        ``counts`` says that the caller reads the number of pageviews, see ``pageview_rollup``.
+        """
         if self.session360_override is not None:
             return self.session360_override
         from shoplens.plans.features import session360
-        return session360(self.sessions, self.pageviews, self.orders, self.pageview_rollup())
+        return session360(self.sessions, self.pageviews, self.orders, self.pageview_rollup(counts))
 
 
 def load_tables(spark: SparkSession, root: str) -> ShopTables:

@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_root
 from shoplens import jobs
-from shoplens.plans import customers, engagement, filters, journeys, pages, traffic
+from shoplens.plans import customers, engagement, filters, journeys, kpis, pages, traffic
 from shoplens.sources import quality
 from shoplens.sources.tables import load_tables
 
@@ -77,3 +77,10 @@ def test_paths_are_collected_in_partitions_that_are_not_merged(spark):
     steps = shuffles_and_groupings(pages.orders_by_path(load_tables(spark, data_root("sf0.001"))))
     assert [line for line in steps if "hashpartitioning(website_session_id" in line and "bucket" in line
             and "REPARTITION_BY_NUM" in line]
+
+
+def test_pageviews_are_dealt_out_before_they_are_counted(spark):
+    t = load_tables(spark, data_root("sf0.001"))
+    for plan in (kpis.pageview_kpis, kpis.site_performance_kpis):
+        by_view = [line for line in shuffles_and_groupings(plan(t)) if "website_pageview_id" in line]
+        assert "REPARTITION_BY_NUM" in by_view[-1]
