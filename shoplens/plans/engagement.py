@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import others_label, pct, quarter_of
 from shoplens.operators.combine import with_share
+from shoplens.operators.partitions import spread
 from shoplens.operators.rollups import distinct_sessions
 from shoplens.plans.features import FUNNEL_STAGES, with_views
 from shoplens.sources.tables import ShopTables
 
+# Over so many tasks at most the views of one session are counted.
+ID_PARTS = 256
+
 
 def bounce_by_page(t: ShopTables) -> DataFrame:
     """Mean session bounce flag over all views of each URL, in percent; zero rates dropped.
 
-    Views are first counted per (URL, session), so a session with very many views
-    is a handful of rows from then on. Unless a session table is supplied, the
+    Views are first counted per (URL, session, part of the pageview ids), so a session
+    with very many views is dealt out to many tasks, and few rows from then on. Unless a session table is supplied, the
     session's bounce flag comes from the same counts: a window per session over
     those rows sums its views (copies share one URL), so pageviews are read once.
     """
-    per_page_session = (t.pageviews.groupBy("pageview_url", "website_session_id")
+    views = t.pageviews.withColumn("part", F.pmod("website_pageview_id", F.lit(ID_PARTS)))
+    per_page_session = (spread(views, "website_session_id", "part")
+                        .groupBy("pageview_url", "website_session_id", "part")
                         .agg(F.countDistinct("website_pageview_id").alias("views")))
-    stored = t.sessions.select("website_session_id")
+    stored = spread(t.sessions.select("website_session_id"), "website_session_id")
     if t.session360_override is not None:
         flags = t.session360_override.select("website_session_id", "is_bounce")
         rows = per_page_session.join(flags, "website_session_id")

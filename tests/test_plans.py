@@ -84,3 +84,9 @@ def test_pageviews_are_dealt_out_before_they_are_counted(spark):
     for plan in (kpis.pageview_kpis, kpis.site_performance_kpis):
         by_view = [line for line in shuffles_and_groupings(plan(t)) if "website_pageview_id" in line]
         assert "REPARTITION_BY_NUM" in by_view[-1]
+
+
+def test_views_of_a_page_are_counted_after_one_shuffle(spark):
+    steps = shuffles_and_groupings(engagement.bounce_by_page(load_tables(spark, data_root("sf0.001"))))
+    assert not [line for line in steps if "Exchange" in line and "pageview_url" in line and "website_session_id" in line]
+    assert "REPARTITION_BY_NUM" in [line for line in steps if "part" in line.split("functions=")[0]][-1]
