@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import minutes_between, money_sum, pct
+from shoplens.operators.partitions import spread
 from shoplens.operators.rollups import (distinct_orders, distinct_sessions, orders_per_session,
                                         pageview_rollup)
 
@@ -113,7 +114,7 @@ def funnel_stage(one_view, orders_in_session, saw_checkout, saw_cart):
 def session360(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
                rollup: DataFrame | None = None) -> DataFrame:
     """``rollup`` is the per-session pageview rollup when the caller already has it."""
-    s = distinct_sessions(sessions, "created_at", *SESSION_ATTRIBUTES)
+    s = distinct_sessions(spread(sessions, "website_session_id"), "created_at", *SESSION_ATTRIBUTES)
     views = rollup if rollup is not None else pageview_rollup(pageviews)
     joined = (s.join(views, "website_session_id", "left")
               .join(orders_per_session(orders), "website_session_id", "left"))

@@ -90,3 +90,8 @@ def test_views_of_a_page_are_counted_after_one_shuffle(spark):
     steps = shuffles_and_groupings(engagement.bounce_by_page(load_tables(spark, data_root("sf0.001"))))
     assert not [line for line in steps if "Exchange" in line and "pageview_url" in line and "website_session_id" in line]
     assert "REPARTITION_BY_NUM" in [line for line in steps if "part" in line.split("functions=")[0]][-1]
+
+
+def test_sessions_meet_their_views_in_partitions_that_are_not_merged(spark):
+    steps = shuffles_and_groupings(engagement.bounce_by_source(load_tables(spark, data_root("sf0.001"))))
+    assert [line for line in steps if "hashpartitioning(website_session_id" in line and "REPARTITION_BY_NUM" in line]
